@@ -364,3 +364,11 @@ def model_extraction(documents: DataFrame, make_client: Callable[[], ModelCall])
 
     return documents.select("source_file", "text").filter(F.col("text").isNotNull()).mapInPandas(run, schema)
 
+
+
+DETECT_CURRENCY_SQL = """
+SELECT source_file,
+       CASE WHEN contains(t, '£') OR contains(t, 'Pound') THEN 'GBP'
+            WHEN contains(t, '$') OR contains(t, '(USD)') THEN 'USD'
+            ELSE 'unknown' END AS currency
+FROM (SELECT source_file, array_to_string(pages, chr(10)) AS t FROM report_files)"""

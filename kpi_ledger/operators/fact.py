@@ -123,3 +123,88 @@ def high_water_mark(fact: DataFrame):
     """Greatest ``max_loaded_at`` of a fact, or 1900-01-01 when it is empty (one scalar)."""
     value = fact.agg(F.max("max_loaded_at")).first()[0]
     return value if value is not None else EPOCH_MARK
+
+
+# ---------------------------------------------------------------------------------------
+# The fact as DuckDB SQL (row_number winner, grouped evidence), used to test the Spark plan.
+# ---------------------------------------------------------------------------------------
+
+def _fact_sql(observations_sql: str) -> str:
+    return f"""
+WITH obs AS ({observations_sql}),
+ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY canonical_company, period, canonical_metric
+      ORDER BY CASE provenance WHEN 'own_report' THEN 1 WHEN 'prior_column' THEN 2 WHEN 'snapshot' THEN 3 ELSE 4 END,
+               source_file NULLS FIRST, reported_company NULLS FIRST, reported_label NULLS FIRST,
+               value_raw NULLS FIRST, currency NULLS FIRST, verification NULLS FIRST, notes NULLS FIRST,
+               loaded_at NULLS FIRST) AS rn
+  FROM obs),
+ev AS (
+  SELECT canonical_company, period, canonical_metric, count(*) AS n_sources,
+         count(DISTINCT value_num) AS n_distinct, coalesce(bool_or(provenance = 'prior_column'), false) AS has_prior,
+         max(loaded_at) AS max_loaded_at
+  FROM obs GROUP BY canonical_company, period, canonical_metric)
+SELECT w.canonical_company, w.period, w.period_year, w.period_quarter, w.period_sort, w.canonical_metric,
+       w.currency, w.value_num, w.unit, w.value_raw, w.reported_label, w.source_file, w.source_type,
+       w.provenance, w.verification, ev.n_sources, ev.n_sources > 1 AS has_cross_source_check,
+       ev.n_distinct = 1 AS cross_source_agrees,
+       ev.n_sources > 1 AND ev.n_distinct > 1 AND ev.has_prior AS possible_restatement,
+       w.notes, ev.max_loaded_at,
+       w.canonical_company || '|' || w.period || '|' || w.canonical_metric AS metric_key
+FROM ranked w JOIN ev
+  ON w.canonical_company IS NOT DISTINCT FROM ev.canonical_company
+ AND w.period IS NOT DISTINCT FROM ev.period
+ AND w.canonical_metric IS NOT DISTINCT FROM ev.canonical_metric
+WHERE w.rn = 1"""
+
+
+def _observations_sql() -> str:
+    from kpi_ledger.operators.normalize import METRIC_OBSERVATIONS_SQL
+    return METRIC_OBSERVATIONS_SQL
+
+
+SNAPSHOT_FACT_SQL = _fact_sql(_observations_sql())
+
+SELECT_BY_PRECEDENCE_SQL = f"""
+SELECT canonical_company, period, canonical_metric, source_file, provenance, value_raw, value_num
+FROM ({SNAPSHOT_FACT_SQL})"""
+
+SOURCE_EVIDENCE_SQL = f"""
+SELECT canonical_company, period, canonical_metric, count(*) AS n_sources,
+       count(DISTINCT value_num) AS n_distinct_values,
+       coalesce(bool_or(provenance = 'prior_column'), false) AS has_prior_column_source,
+       max(loaded_at) AS max_loaded_at
+FROM ({_observations_sql()}) GROUP BY canonical_company, period, canonical_metric"""
+
+RESTATEMENT_FLAGS_SQL = f"""
+SELECT canonical_company, period, canonical_metric, has_cross_source_check, cross_source_agrees,
+       possible_restatement
+FROM ({SNAPSHOT_FACT_SQL})"""
+
+# Prior fact: rows loaded before 2025-01-01; mark: its latest load, or 1900-01-01.
+_CUTOFF_SQL = "TIMESTAMPTZ '2025-01-01 00:00:00+00'"
+_TOUCHED_KEYS_SQL = f"""
+SELECT DISTINCT canonical_company, period, canonical_metric FROM ({_observations_sql()}) o
+WHERE canonical_company IS NOT NULL AND period IS NOT NULL AND canonical_metric IS NOT NULL
+  AND loaded_at > (SELECT coalesce(max(loaded_at), TIMESTAMPTZ '1900-01-01 00:00:00+00')
+                   FROM raw_extractions WHERE loaded_at < {_CUTOFF_SQL})"""
+
+_TOUCHED_ROWS_SQL = f"""
+SELECT o.* FROM ({_observations_sql()}) o
+WHERE (o.canonical_company, o.period, o.canonical_metric) IN (SELECT * FROM ({_TOUCHED_KEYS_SQL}))"""
+
+TOUCHED_OBSERVATIONS_SQL = f"""
+SELECT source_file, canonical_company, period, canonical_metric, value_raw, value_num, provenance, loaded_at
+FROM ({_TOUCHED_ROWS_SQL})"""
+
+_PRIOR_FACT_SQL = _fact_sql(f"SELECT * FROM ({_observations_sql()}) WHERE loaded_at < {_CUTOFF_SQL}")
+
+UPSERT_FACT_SQL = f"""
+WITH touched AS ({_TOUCHED_KEYS_SQL}),
+prior AS ({_PRIOR_FACT_SQL}),
+rebuilt AS ({_fact_sql(_TOUCHED_ROWS_SQL)})
+SELECT * FROM prior p
+WHERE NOT EXISTS (SELECT 1 FROM touched t WHERE t.canonical_company = p.canonical_company
+                  AND t.period = p.period AND t.canonical_metric = p.canonical_metric)
+UNION ALL SELECT * FROM rebuilt"""

@@ -223,3 +223,27 @@ def harvest_counts(report_files: DataFrame) -> DataFrame:
     """Pairs per report file, zero for files without any (undecodable ones included)."""
     docs = documents(report_files)
     return docs.select("source_file", F.coalesce(F.size("pairs"), F.lit(0)).cast("bigint").alias("n_pairs"))
+
+
+# ---------------------------------------------------------------------------------------
+# File-level rules as DuckDB SQL over report_files, used to test the Spark plans.
+# ---------------------------------------------------------------------------------------
+
+_NAME_RE2 = "^(.+)_(Q[1-4]_[0-9]{4})\\.pdf$"
+
+FILE_METADATA_SQL = f"""
+SELECT source_file,
+       CASE WHEN regexp_matches(source_file, '{_NAME_RE2}')
+             AND replace(regexp_extract(source_file, '{_NAME_RE2}', 1), '_', ' ') <> 'Portfolio Snapshot'
+            THEN replace(regexp_extract(source_file, '{_NAME_RE2}', 1), '_', ' ') END AS file_company,
+       CASE WHEN regexp_matches(source_file, '{_NAME_RE2}')
+            THEN replace(regexp_extract(source_file, '{_NAME_RE2}', 2), '_', ' ') END AS file_period
+FROM report_files"""
+
+DOCUMENT_TEXT_SQL = """
+SELECT source_file, array_to_string(pages, chr(10)) AS text, CAST(len(pages) AS INTEGER) AS n_pages
+FROM report_files"""
+
+SCAN_DOCUMENTS_SQL = """
+SELECT source_file, CAST(row_number() OVER (ORDER BY source_file) AS INTEGER) AS file_no
+FROM report_files WHERE ends_with(source_file, '.pdf')"""

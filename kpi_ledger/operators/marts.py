@@ -173,3 +173,133 @@ def unmapped_labels(pairs: DataFrame, aliases: DataFrame) -> DataFrame:
                                                F.count_distinct("source_file").alias("n_files"),
                                                F.min("label_raw").alias("example"))
             .orderBy(F.col("n_pairs").desc(), F.col("label_key")))
+
+
+# ---------------------------------------------------------------------------------------
+# Marts and review queries as DuckDB SQL, used to test the Spark plans.
+# ---------------------------------------------------------------------------------------
+
+def _fact_sql() -> str:
+    from kpi_ledger.operators.fact import SNAPSHOT_FACT_SQL
+    return SNAPSHOT_FACT_SQL
+
+
+def _typed_sql() -> str:
+    from kpi_ledger.operators.normalize import TYPED_EXTRACTIONS_SQL
+    return TYPED_EXTRACTIONS_SQL
+
+
+def _observations_sql() -> str:
+    from kpi_ledger.operators.normalize import METRIC_OBSERVATIONS_SQL
+    return METRIC_OBSERVATIONS_SQL
+
+
+DIM_COMPANY_SQL = f"""
+SELECT canonical_company,
+       CASE WHEN len(names) > 0 THEN array_to_string(names, '; ') END AS former_names,
+       reporting_currency, n_source_documents, first_period_sort, last_period_sort
+FROM (
+  SELECT canonical_company,
+         list_sort(list_distinct(list(CASE WHEN reported_company <> canonical_company THEN reported_company END)))
+           AS names,
+         max(CASE WHEN currency <> 'unknown' THEN currency END) AS reporting_currency,
+         count(DISTINCT source_file) AS n_source_documents,
+         min(period_sort) AS first_period_sort, max(period_sort) AS last_period_sort
+  FROM ({_typed_sql()}) GROUP BY canonical_company)"""
+
+DIM_METRIC_SQL = "SELECT canonical_metric, metric_type, expected_unit FROM metric_dictionary"
+
+_PIVOT_METRICS_SQL = ",\n       ".join(
+    f"max(CASE WHEN canonical_metric = '{m}' THEN value_num END) AS {c}" for m, c in PIVOT_COLUMNS.items())
+_COUNTERS_SQL = """count(*) AS metrics_extracted,
+       count(*) FILTER (WHERE verification = 'none') AS unverified_count,
+       count(*) FILTER (WHERE verification = 'value_only') AS review_count,
+       count(*) FILTER (WHERE possible_restatement) AS possible_restatements,
+       count(*) FILTER (WHERE has_cross_source_check AND NOT cross_source_agrees) AS cross_source_conflicts"""
+
+METRIC_PIVOT_SQL = f"""
+SELECT canonical_company, period, max(currency) AS currency,
+       {_PIVOT_METRICS_SQL},
+       {_COUNTERS_SQL}
+FROM ({_fact_sql()}) GROUP BY canonical_company, period"""
+
+QUALITY_COUNTERS_SQL = f"""
+SELECT canonical_company, period, {_COUNTERS_SQL}
+FROM ({_fact_sql()}) GROUP BY canonical_company, period"""
+
+REVIEW_TABLE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY canonical_company NULLS LAST, group_sort NULLS LAST, period NULLS LAST)
+            AS INTEGER) AS row_no,
+       canonical_company, period, currency, arr_m, recognized_revenue_m, metrics_extracted, unverified_count,
+       review_count, possible_restatements, cross_source_conflicts
+FROM (SELECT canonical_company, period, max(currency) AS currency,
+             max(CASE WHEN canonical_metric = 'arr' THEN value_num END) AS arr_m,
+             max(CASE WHEN canonical_metric = 'recognized_revenue' THEN value_num END) AS recognized_revenue_m,
+             {_COUNTERS_SQL}, max(period_sort) AS group_sort
+      FROM ({_fact_sql()}) GROUP BY canonical_company, period)
+ORDER BY canonical_company NULLS LAST, group_sort NULLS LAST, period NULLS LAST
+LIMIT 40"""
+
+METRIC_HISTORY_SQL = f"""
+SELECT canonical_company, period, period_sort, value_num, value_raw, source_file, n_sources, possible_restatement
+FROM ({_fact_sql()}) WHERE starts_with(canonical_company, 'Quorvane') AND canonical_metric = 'arr'"""
+
+OBSERVATION_TRAIL_SQL = f"""
+SELECT source_file, reported_company, canonical_metric, value_raw, value_num, provenance, verification, loaded_at
+FROM ({_observations_sql()}) WHERE starts_with(canonical_company, 'Quorvane') AND period = 'Q2 2024'"""
+
+UNVERIFIED_FACT_ROWS_SQL = f"""
+SELECT canonical_company, period, canonical_metric, verification, value_raw, reported_label, source_file, notes
+FROM ({_fact_sql()}) WHERE verification IN ('none', 'value_only')"""
+
+
+def _values_of(prov: str) -> str:
+    return (f"coalesce(list_sort(list_distinct(list(value_raw) FILTER (WHERE provenance = '{prov}'))), [])")
+
+
+RESTATEMENT_REVIEW_SQL = f"""
+WITH f AS ({_fact_sql()}),
+o AS (SELECT canonical_company, period, canonical_metric,
+             {_values_of('own_report')} AS own_values, {_values_of('prior_column')} AS prior_values,
+             {_values_of('snapshot')} AS snapshot_values
+      FROM ({_observations_sql()}) GROUP BY canonical_company, period, canonical_metric)
+SELECT f.canonical_company, f.period, f.canonical_metric, f.value_raw, f.value_num, f.n_sources,
+       o.own_values, o.prior_values, o.snapshot_values
+FROM f JOIN o ON f.canonical_company IS NOT DISTINCT FROM o.canonical_company
+ AND f.period IS NOT DISTINCT FROM o.period AND f.canonical_metric IS NOT DISTINCT FROM o.canonical_metric
+WHERE f.possible_restatement"""
+
+# Unicode whitespace as an RE2 class (RE2's \s is ASCII-only).
+_WS_RE2 = "[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+
+
+def _label_key_sql(col: str) -> str:
+    squeezed = f"regexp_replace({col}, '{_WS_RE2}+', ' ', 'g')"
+    return f"lower(regexp_replace({squeezed}, '^ | $', '', 'g'))"
+
+
+LABEL_VARIANT_INVENTORY_SQL = f"""
+WITH t AS ({_typed_sql()}),
+a AS (SELECT DISTINCT canonical_metric, {_label_key_sql('alias')} AS k FROM metric_aliases)
+SELECT c.canonical_metric, c.reported_label, c.n_rows, c.n_companies, c.n_files,
+       EXISTS (SELECT 1 FROM a WHERE a.canonical_metric = c.canonical_metric
+               AND a.k = {_label_key_sql('c.reported_label')}) AS is_alias
+FROM (SELECT canonical_metric, reported_label, count(*) AS n_rows,
+             count(DISTINCT canonical_company) AS n_companies, count(DISTINCT source_file) AS n_files
+      FROM t GROUP BY canonical_metric, reported_label) c"""
+
+def _late_revision_sql() -> str:
+    from kpi_ledger.operators.fact import _PRIOR_FACT_SQL, UPSERT_FACT_SQL
+    return f"""
+WITH p AS ({_PRIOR_FACT_SQL}), n AS ({UPSERT_FACT_SQL})
+SELECT n.canonical_company, n.period, n.canonical_metric, p.value_num AS old_value_num,
+       n.value_num AS new_value_num, p.source_file AS old_source_file, n.source_file AS new_source_file,
+       p.n_sources AS old_n_sources, n.n_sources AS new_n_sources, n.period_sort < 2024.75 AS is_old_quarter
+FROM n LEFT JOIN p ON n.canonical_company IS NOT DISTINCT FROM p.canonical_company
+ AND n.period IS NOT DISTINCT FROM p.period AND n.canonical_metric IS NOT DISTINCT FROM p.canonical_metric
+WHERE p.canonical_metric IS NULL AND p.n_sources IS NULL
+   OR n.value_num IS DISTINCT FROM p.value_num OR n.source_file IS DISTINCT FROM p.source_file
+   OR n.n_sources IS DISTINCT FROM p.n_sources"""
+
+
+LATE_REVISION_KEYS_SQL = _late_revision_sql()

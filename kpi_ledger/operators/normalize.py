@@ -112,3 +112,70 @@ def metric_observations(raw: DataFrame, entity_map: DataFrame) -> DataFrame:
     return tagged.withColumn(
         "provenance", provenance(F.col("source_type"), F.col("period"), F.col("doc_period"))
     ).select(*OBSERVATION_COLUMNS)
+
+
+# ---------------------------------------------------------------------------------------
+# The typing rules as DuckDB SQL over the raw tables, used to test the Spark plans.
+# ---------------------------------------------------------------------------------------
+
+_UNIT_SQL = """CASE WHEN contains(value_raw, '%') THEN 'pct'
+            WHEN regexp_matches(value_raw, 'bps\\)?$') THEN 'bps'
+            WHEN regexp_matches(value_raw, 'x\\)?$') THEN 'ratio_x'
+            WHEN regexp_matches(value_raw, '[MBkK]\\)?$') THEN 'currency_m'
+            ELSE 'count' END"""
+_NEGATIVE_SQL = "(starts_with(value_raw, '(') OR starts_with(value_raw, '-'))"
+_MAGNITUDE_TEXT_SQL = "replace(nullif(regexp_extract(value_raw, '[0-9][0-9,]*(\\.[0-9]+)?', 0), ''), ',', '')"
+# Money scaled in decimal arithmetic, then converted to double once.
+_NUMBER_SQL = f"""CAST(CASE WHEN {_NEGATIVE_SQL} THEN -1 ELSE 1 END
+     * CAST({_MAGNITUDE_TEXT_SQL} AS DECIMAL(38, 12))
+     * CASE WHEN {_UNIT_SQL} = 'currency_m' THEN
+            CASE regexp_extract(value_raw, '([MBkK])\\)?$', 1) WHEN 'B' THEN 1000 WHEN 'M' THEN 1
+                 ELSE 0.001 END
+       ELSE 1 END AS DOUBLE)"""
+_QUARTER_SQL = "TRY_CAST(nullif(regexp_extract(period, 'Q([1-4])', 1), '') AS INTEGER)"
+_YEAR_SQL = "TRY_CAST(nullif(regexp_extract(period, '([0-9]{4})', 1), '') AS INTEGER)"
+_SOURCE_TYPE_SQL = "CASE WHEN source_file ILIKE 'portfolio_snapshot%' THEN 'snapshot' ELSE 'standalone' END"
+_DOC_PERIOD_SQL = "replace(regexp_extract(source_file, 'Q[1-4]_20[0-9][0-9]', 0), '_', ' ')"
+
+VALUE_SIGN_MAGNITUDE_SQL = f"""
+SELECT value_raw, {_NEGATIVE_SQL} AS is_negative, CAST({_MAGNITUDE_TEXT_SQL} AS DOUBLE) AS magnitude
+FROM (SELECT DISTINCT value_raw FROM raw_extractions)"""
+
+VALUE_UNIT_SQL = f"SELECT value_raw, {_UNIT_SQL} AS unit FROM (SELECT DISTINCT value_raw FROM raw_extractions)"
+
+VALUE_NUMBER_SQL = f"SELECT value_raw, {_NUMBER_SQL} AS value_num FROM (SELECT DISTINCT value_raw FROM raw_extractions)"
+
+PERIOD_PARTS_SQL = f"""
+SELECT period, {_QUARTER_SQL} AS period_quarter, {_YEAR_SQL} AS period_year,
+       CAST({_YEAR_SQL} AS DOUBLE) + (CAST({_QUARTER_SQL} AS DOUBLE) - 1) / 4 AS period_sort
+FROM (SELECT DISTINCT period FROM raw_extractions)"""
+
+RESOLVE_ENTITIES_SQL = """
+SELECT r.company_name, coalesce(e.canonical_company, r.company_name) AS canonical_company
+FROM (SELECT DISTINCT company_name FROM raw_extractions) r
+LEFT JOIN entity_map e ON r.company_name = e.reported_name"""
+
+TAG_SOURCE_SQL = f"""
+SELECT source_file, {_SOURCE_TYPE_SQL} AS source_type, {_DOC_PERIOD_SQL} AS doc_period
+FROM (SELECT DISTINCT source_file FROM raw_extractions)"""
+
+TAG_PROVENANCE_SQL = f"""
+SELECT source_file, period,
+       CASE WHEN {_SOURCE_TYPE_SQL} = 'snapshot' THEN 'snapshot'
+            WHEN period = {_DOC_PERIOD_SQL} THEN 'own_report' ELSE 'prior_column' END AS provenance
+FROM (SELECT DISTINCT source_file, period FROM raw_extractions)"""
+
+TYPED_EXTRACTIONS_SQL = f"""
+SELECT r.source_file, coalesce(e.canonical_company, r.company_name) AS canonical_company,
+       r.company_name AS reported_company, r.period, r.currency, r.canonical_metric, r.reported_label,
+       r.value_raw, r.verification, r.notes, r.loaded_at,
+       {_UNIT_SQL} AS unit, {_NUMBER_SQL} AS value_num,
+       {_QUARTER_SQL} AS period_quarter, {_YEAR_SQL} AS period_year,
+       CAST({_YEAR_SQL} AS DOUBLE) + (CAST({_QUARTER_SQL} AS DOUBLE) - 1) / 4 AS period_sort
+FROM raw_extractions r LEFT JOIN entity_map e ON r.company_name = e.reported_name"""
+
+METRIC_OBSERVATIONS_SQL = f"""
+SELECT t.*, {_SOURCE_TYPE_SQL} AS source_type, {_DOC_PERIOD_SQL} AS doc_period,
+       CASE WHEN {_SOURCE_TYPE_SQL} = 'snapshot' THEN 'snapshot'
+            WHEN period = {_DOC_PERIOD_SQL} THEN 'own_report' ELSE 'prior_column' END AS provenance
+FROM ({TYPED_EXTRACTIONS_SQL}) t"""

@@ -108,3 +108,57 @@ def quality_report(models: dict[str, DataFrame]) -> DataFrame:
     status = (F.when(F.col("failures") == 0, "pass")
               .when(F.col("severity") == "error", "fail").otherwise("warn"))
     return report.withColumn("status", status)
+
+
+# ---------------------------------------------------------------------------------------
+# The check suite as DuckDB SQL, used to test the Spark plans.
+# ---------------------------------------------------------------------------------------
+
+def _model_sql() -> dict[str, str]:
+    from kpi_ledger.operators.fact import SNAPSHOT_FACT_SQL
+    from kpi_ledger.operators.marts import DIM_COMPANY_SQL, DIM_METRIC_SQL
+    from kpi_ledger.operators.normalize import METRIC_OBSERVATIONS_SQL
+    return {"metric_observations": METRIC_OBSERVATIONS_SQL, "snapshot_fact": SNAPSHOT_FACT_SQL,
+            "dim_company": DIM_COMPANY_SQL, "dim_metric": DIM_METRIC_SQL,
+            "entity_map": "SELECT * FROM entity_map", "metric_dictionary": "SELECT * FROM metric_dictionary"}
+
+
+def _in_list(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures "
+    f"FROM ({_model_sql()[t]})" for t, c in NOT_NULL)
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS failures FROM "
+    f"(SELECT {c} FROM ({_model_sql()[t]}) WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+    for t, c in UNIQUE)
+
+CHECK_ACCEPTED_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"CAST(count(DISTINCT {c}) FILTER (WHERE {c} NOT IN ({_in_list(vals)})) AS BIGINT) AS failures "
+    f"FROM ({_model_sql()[t]})" for t, c, vals in ACCEPTED)
+
+CHECK_CROSS_SOURCE_SQL = f"""
+SELECT canonical_company, period, canonical_metric, value_raw, n_sources
+FROM ({_model_sql()['snapshot_fact']}) WHERE has_cross_source_check AND NOT cross_source_agrees"""
+
+CHECK_UNITS_SQL = f"""
+SELECT f.canonical_company, f.period, f.canonical_metric, f.value_raw, f.unit, d.expected_unit
+FROM ({_model_sql()['snapshot_fact']}) f JOIN metric_dictionary d ON f.canonical_metric = d.canonical_metric
+WHERE f.unit <> d.expected_unit"""
+
+QUALITY_REPORT_SQL = f"""
+WITH checks AS (
+  SELECT 'not_null:' || table_name || '.' || column_name AS check_name, 'error' AS severity, failures
+  FROM ({CHECK_NOT_NULL_SQL})
+  UNION ALL SELECT 'unique:' || table_name || '.' || column_name, 'error', failures FROM ({CHECK_UNIQUE_SQL})
+  UNION ALL SELECT 'accepted_values:' || table_name || '.' || column_name, 'error', failures
+  FROM ({CHECK_ACCEPTED_VALUES_SQL})
+  UNION ALL SELECT 'cross_source_agreement', 'warn', CAST(count(*) AS BIGINT) FROM ({CHECK_CROSS_SOURCE_SQL})
+  UNION ALL SELECT 'units_match_dictionary', 'warn', CAST(count(*) AS BIGINT) FROM ({CHECK_UNITS_SQL}))
+SELECT check_name, severity, failures,
+       CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'error' THEN 'fail' ELSE 'warn' END AS status
+FROM checks"""

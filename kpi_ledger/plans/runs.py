@@ -120,3 +120,24 @@ def publish_models(wh: Warehouse, entity_map: DataFrame, dictionary: DataFrame)
     for c in counts[1:]:
         total = total.unionByName(c)
     return listing.join(total, "model")
+
+
+# ---------------------------------------------------------------------------------------
+# Expected final facts of the builds as DuckDB SQL, used to test the Spark jobs.
+# ---------------------------------------------------------------------------------------
+
+_BUILD_COLUMNS_SQL = ("canonical_company, period, canonical_metric, value_num, value_raw, source_file, provenance, "
+                      "n_sources, cross_source_agrees, possible_restatement, max_loaded_at")
+
+
+def _build_sql(fact_sql: str) -> str:
+    return f"SELECT {_BUILD_COLUMNS_SQL} FROM ({fact_sql})"
+
+
+def _fact_sqls():
+    from kpi_ledger.operators.fact import SNAPSHOT_FACT_SQL, UPSERT_FACT_SQL
+    return SNAPSHOT_FACT_SQL, UPSERT_FACT_SQL
+
+
+INCREMENTAL_LOAD_BUILD_SQL = _build_sql(_fact_sqls()[1])
+FULL_REFRESH_REBUILD_SQL = _build_sql(_fact_sqls()[0])

@@ -30,3 +30,6 @@ def read_extractions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw extraction rows into loadable rows and rows that cannot be keyed by file."""
     keyed = F.col("source_file").isNotNull()
     return raw.filter(keyed), raw.filter(~keyed)
+
+
+READ_EXTRACTIONS_SQL = "SELECT * FROM raw_extractions WHERE source_file IS NOT NULL"

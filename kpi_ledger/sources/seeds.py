@@ -30,3 +30,9 @@ def metric_names(metric_dictionary: DataFrame) -> list[str]:
     if len(rows) > MAX_DICTIONARY_ROWS:
         raise ValueError("metric dictionary is larger than a closed metric list can be")
     return sorted(r[0] for r in rows if r[0] is not None)
+
+
+LOAD_SEEDS_SQL = """
+SELECT 'entity_map' AS seed, count(*) AS n_rows, count(DISTINCT reported_name) AS n_keys FROM entity_map
+UNION ALL
+SELECT 'metric_dictionary', count(*), count(DISTINCT canonical_metric) FROM metric_dictionary"""
