@@ -19,10 +19,18 @@ LINE_BREAK = r"\r\n|[\n\r\x0b\x0c\x1c\x1d\x1e\x85\u2028\u2029]"
 
 STRIP = rf"(?U)\A{WS}+|{WS}+\z"
 
+# The same whitespace as a character set, for trimming without a regular expression:
+# tab, line feed, vertical tab, form feed, carriage return, the four information separators,
+# space, next line, no-break space, Ogham space mark, en quad through hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITESPACE_CHARS = "".join(chr(c) for c in (
+    [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing Unicode whitespace."""
-    return F.regexp_replace(col, STRIP, "")
+    return F.trim(col, F.lit(WHITESPACE_CHARS))
 
 
 def squeeze_ws(col: Column) -> Column:

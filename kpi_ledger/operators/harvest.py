@@ -15,8 +15,9 @@ state machine over *runs* (maximal blocks of lines of one kind):
 Every step is evaluated inside the document's own row with array functions (``transform``,
 ``filter``, ``aggregate``), so the text is never exploded into line rows or shuffled: a
 document is harvested in the scan task that reads it and only the small pair rows leave it.
-Per-document cost grows with the square of its value-run count (the state carries the runs
-seen so far), which stays small for reports of a few dozen pages.
+The state carries the value runs seen so far, so per-document cost grows with the square of
+its value-run count; prose runs enter the state as their last two lines only. Reports of a
+few dozen pages stay far below any size where that matters.
 """
 
 from __future__ import annotations
@@ -92,7 +93,22 @@ def runs_col(lines: Column, kinds: Column, starts: Column) -> Column:
     return F.transform(starts, run)
 
 
-def context_col(runs: Column, default: Column) -> Column:
+def compact_runs_col(runs: Column) -> Column:
+    """What the table state needs of each run: cells of quarter and value runs, and only the
+    last two lines of text runs (prose runs can be long and need not be carried along)."""
+    def compact(r):
+        last = F.element_at(r["lines"], -1)
+        is_text = r["kind"] == "text"
+        return F.struct(
+            r["run_no"].alias("run_no"), r["kind"].alias("kind"), r["first_line"].alias("first_line"),
+            F.when(is_text, last).alias("last"),
+            F.when(is_text, F.try_element_at(r["lines"], F.lit(-2))).alias("before_last"),
+            (is_text & last.isin(*HEADER_WORDS)).alias("opens_table"),
+            F.when(~is_text, r["lines"]).otherwise(F.array().cast("array<string>")).alias("cells"))
+    return F.transform(runs, compact)
+
+
+def context_col(compact: Column, default: Column) -> Column:
     """State in force before every value run, in run order (see the module docstring)."""
     init = F.struct(
         F.array(default).alias("periods"),
@@ -103,23 +119,22 @@ def context_col(runs: Column, default: Column) -> Column:
     )
 
     def step(acc, r):
-        last = F.element_at(r["lines"], -1)
+        last, opens_table = r["last"], r["opens_table"]
         is_text, is_period, is_value = r["kind"] == "text", r["kind"] == "period", r["kind"] == "value"
-        opens_table = is_text & last.isin(*HEADER_WORDS)
-        periods = (F.when(is_period, r["lines"]).when(opens_table, F.array(default)).otherwise(acc["periods"]))
+        periods = F.when(is_period, r["cells"]).when(opens_table, F.array(default)).otherwise(acc["periods"])
         label = (F.when(is_period, acc["label"])
                  .when(is_text & ~opens_table, F.when(F.length(last) < LABEL_MAX_CHARS, last))
                  .otherwise(F.lit(None).cast("string")))
-        heading = F.when(opens_table, F.try_element_at(r["lines"], F.lit(-2))).otherwise(acc["heading"])
+        heading = F.when(opens_table, r["before_last"]).otherwise(acc["heading"])
         seen = F.struct(r["run_no"].alias("run_no"), acc["periods"].alias("periods"), acc["label"].alias("label"),
                         acc["table_no"].alias("table_no"), acc["heading"].alias("heading"),
-                        r["first_line"].alias("first_line"), r["lines"].alias("lines"))
+                        r["first_line"].alias("first_line"), r["cells"].alias("lines"))
         out = F.when(is_value, F.concat(acc["out"], F.array(seen))).otherwise(acc["out"])
         return F.struct(periods.alias("periods"), label.alias("label"),
                         (acc["table_no"] + F.when(opens_table, 1).otherwise(0)).alias("table_no"),
                         heading.alias("heading"), out.alias("out"))
 
-    return F.aggregate(runs, init, step, lambda acc: acc["out"])
+    return F.aggregate(compact, init, step, lambda acc: acc["out"])
 
 
 def pairs_col(context: Column, default: Column) -> Column:
@@ -154,7 +169,7 @@ def documents(report_files: DataFrame) -> DataFrame:
     docs = docs.withColumn("kinds", F.transform("lines", line_kind))
     docs = docs.withColumn("run_starts", run_starts_col(F.col("lines"), F.col("kinds")))
     docs = docs.withColumn("runs", runs_col(F.col("lines"), F.col("kinds"), F.col("run_starts")))
-    docs = docs.withColumn("context", context_col(F.col("runs"), F.col("default_period")))
+    docs = docs.withColumn("context", context_col(compact_runs_col(F.col("runs")), F.col("default_period")))
     return docs.withColumn("pairs", pairs_col(F.col("context"), F.col("default_period")))
 
 

@@ -107,7 +107,7 @@ class Warehouse:
         return self.notes_with_batches().select(*DOCUMENT_NOTES.fieldNames())
 
     def _write_batches(self, name: str, rows: DataFrame) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.hint("rebalance", BATCH_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN).parquet(self.path(name)))
 
     def seed_raw(self, raw: DataFrame, notes: DataFrame) -> None:
@@ -167,13 +167,19 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return self.spark.read.parquet(self.path("fact")).select(*fact_ops.FACT_COLUMNS)
 
+    @staticmethod
+    def _by_quarter(rows: DataFrame) -> DataFrame:
+        # Rebalance on the partition columns: AQE merges small quarters and splits large ones,
+        # so each quarter gets a few well-sized files instead of one file per task.
+        return rows.hint("rebalance", *FACT_PARTITIONS)
+
     def _write_fact_full(self, fact: DataFrame) -> None:
-        (fact.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (self._by_quarter(fact).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(*FACT_PARTITIONS).parquet(self.path("fact")))
 
     def _write_fact_partitions(self, rows: DataFrame) -> None:
         staging = self.path("_staging/fact")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (self._by_quarter(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(*FACT_PARTITIONS).parquet(staging))
         staged = self.spark.read.parquet(staging).select(*fact_ops.FACT_COLUMNS)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
