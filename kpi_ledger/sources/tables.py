@@ -11,9 +11,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry heavy per-row work (document text, JSON responses, the raw rows).
+WIDE_TABLES = ("report_files", "extraction_results", "raw_extractions")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core rows to work on.
+
+    A scan yields one task per file split; a table stored as a few large row groups yields
+    fewer tasks than there are cores. Only then are the rows spread round-robin. A scan that
+    is already wider (a large table of many files) is left as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table from ``folder`` with its declared schema (no inference)."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return spread(df) if name in WIDE_TABLES else df
 
 
 class Tables:
