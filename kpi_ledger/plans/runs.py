@@ -74,7 +74,8 @@ def documents_to_raw_load(wh: Warehouse, report_files: DataFrame, extraction_res
     listed = documents.scan_documents(report_files)
     files = report_files.join(listed, "source_file", "left_semi")
     validated = extract.validate_extraction(extraction_results, seeds.metric_names(dictionary))
-    validated = validated.join(listed, "source_file", "left_semi")
+    # Written once: rejects, grading and notes all read the validated responses.
+    validated = wh.write_table("validated_responses", validated.join(listed, "source_file", "left_semi"))
     undecodable = files.filter(F.col("pages").isNull()).select("source_file")
     bad_files = (undecodable.select("source_file", F.lit(None).cast("timestamp").alias("extracted_at"),
                                     F.lit("undecodable").alias("status"))
