@@ -372,3 +372,71 @@ SELECT source_file,
             WHEN contains(t, '$') OR contains(t, '(USD)') THEN 'USD'
             ELSE 'unknown' END AS currency
 FROM (SELECT source_file, array_to_string(pages, chr(10)) AS t FROM report_files)"""
+
+
+# ---------------------------------------------------------------------------------------
+# Response checks as DuckDB JSON SQL, used to test the VARIANT-based Spark plan.
+# ---------------------------------------------------------------------------------------
+
+_CURRENT_SQL = """
+SELECT source_file, extracted_at, response FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_file
+                               ORDER BY extracted_at DESC, response DESC NULLS LAST) AS rn
+  FROM extraction_results) WHERE rn = 1"""
+
+_METRIC_OK_SQL = """(coalesce(json_type(m, '$.canonical_metric') = 'VARCHAR', false)
+      AND coalesce(list_contains(d.names, json_extract_string(m, '$.canonical_metric')), false)
+      AND coalesce(json_type(m, '$.period') = 'VARCHAR', false)
+      AND coalesce(json_type(m, '$.reported_label') = 'VARCHAR', false)
+      AND coalesce(json_type(m, '$.value_raw') = 'VARCHAR', false)
+      AND coalesce(json_type(m, '$.notes') IN ('VARCHAR', 'NULL'), true))"""
+
+_COMPANY_OK_SQL = f"""(coalesce(json_type(c, '$.company_name') = 'VARCHAR', false)
+      AND coalesce(json_type(c, '$.period') = 'VARCHAR', false)
+      AND coalesce(json_type(c, '$.currency') = 'VARCHAR', false)
+      AND coalesce(json_type(c, '$.metrics') = 'ARRAY', false)
+      AND len(list_filter(json_extract(c, '$.metrics[*]'), lambda m: NOT {_METRIC_OK_SQL})) = 0)"""
+
+VALIDATE_EXTRACTION_SQL = f"""
+WITH cur AS ({_CURRENT_SQL}),
+d AS (SELECT list(canonical_metric) AS names FROM metric_dictionary),
+checked AS (
+  SELECT cur.*,
+         CASE WHEN response IS NULL THEN 'no_response'
+              WHEN NOT json_valid(response) OR json_type(response) <> 'OBJECT' THEN 'malformed'
+              WHEN NOT (coalesce(json_type(response, '$.companies') = 'ARRAY', false)
+                        AND coalesce(json_type(response, '$.entity_notes') IN ('VARCHAR', 'NULL'), false)
+                        AND coalesce(json_type(response, '$.definition_notes') IN ('VARCHAR', 'NULL'), false)
+                        AND len(list_filter(json_extract(response, '$.companies[*]'),
+                                            lambda c: NOT {_COMPANY_OK_SQL})) = 0) THEN 'invalid'
+              ELSE 'valid' END AS status
+  FROM cur, d)
+SELECT source_file, extracted_at, status,
+       CASE WHEN status = 'valid' THEN CAST(json_array_length(response, '$.companies') AS INTEGER) END AS n_companies,
+       CASE WHEN status = 'valid' THEN CAST(coalesce(list_sum(list_transform(json_extract(response, '$.companies[*]'),
+            lambda c: json_array_length(c, '$.metrics'))), 0) AS INTEGER) END AS n_metrics
+FROM checked"""
+
+FLATTEN_METRICS_SQL = f"""
+WITH v AS (SELECT source_file FROM ({VALIDATE_EXTRACTION_SQL}) WHERE status = 'valid'),
+r AS (SELECT cur.* FROM ({_CURRENT_SQL}) cur JOIN v USING (source_file)),
+c AS (SELECT source_file, unnest(json_extract(response, '$.companies[*]')) AS c FROM r),
+m AS (SELECT source_file, c, unnest(json_extract(c, '$.metrics[*]')) AS m FROM c)
+SELECT source_file, json_extract_string(c, '$.company_name') AS company_name,
+       json_extract_string(m, '$.period') AS period, json_extract_string(c, '$.currency') AS currency,
+       json_extract_string(m, '$.canonical_metric') AS canonical_metric,
+       json_extract_string(m, '$.reported_label') AS reported_label,
+       json_extract_string(m, '$.value_raw') AS value_raw,
+       coalesce(json_extract_string(m, '$.notes'), '') AS notes
+FROM m"""
+
+UNPIVOT_NOTES_SQL = f"""
+WITH v AS (SELECT source_file FROM ({VALIDATE_EXTRACTION_SQL}) WHERE status = 'valid'),
+r AS (SELECT cur.source_file,
+             CASE WHEN json_valid(response) THEN json_extract_string(response, '$.entity_notes') END AS entity_notes,
+             CASE WHEN json_valid(response) THEN json_extract_string(response, '$.definition_notes') END
+               AS definition_notes
+      FROM ({_CURRENT_SQL}) cur JOIN v USING (source_file))
+SELECT source_file, 'entity_notes' AS note_type, entity_notes AS note FROM r WHERE coalesce(entity_notes, '') <> ''
+UNION ALL
+SELECT source_file, 'definition_notes', definition_notes FROM r WHERE coalesce(definition_notes, '') <> ''"""

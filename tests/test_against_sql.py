@@ -44,6 +44,9 @@ CASES = {
     "document_text": harvest.DOCUMENT_TEXT_SQL,
     "scan_documents": harvest.SCAN_DOCUMENTS_SQL,
     "detect_currency": extract.DETECT_CURRENCY_SQL,
+    "validate_extraction": extract.VALIDATE_EXTRACTION_SQL,
+    "flatten_metrics": extract.FLATTEN_METRICS_SQL,
+    "unpivot_notes": extract.UNPIVOT_NOTES_SQL,
     "load_seeds": seeds.LOAD_SEEDS_SQL,
     "read_extractions": csv_io.READ_EXTRACTIONS_SQL,
     "incremental_load_build": runs.INCREMENTAL_LOAD_BUILD_SQL,
