@@ -68,11 +68,13 @@ def documents_to_raw_load(wh: Warehouse, report_files: DataFrame, extraction_res
     """List, decode and harvest report files, validate and grade responses, export, append.
 
     An undecodable file or a rejected response stops only that file: it goes to the reject
-    table and yields no rows.
+    table and yields no rows. Files the raw table already holds are left out before they are
+    harvested and graded, since their rows would be skipped at the append anyway.
     """
     spark = wh.spark
     listed = documents.scan_documents(report_files)
-    files = report_files.join(listed, "source_file", "left_semi")
+    known = wh.loaded_files(batch_at)
+    files = report_files.join(listed, "source_file", "left_semi").join(known, "source_file", "left_anti")
     validated = extract.validate_extraction(extraction_results, seeds.metric_names(dictionary))
     # Written once: rejects, grading and notes all read the validated responses.
     validated = wh.write_table("validated_responses", validated.join(listed, "source_file", "left_semi"))
@@ -81,7 +83,7 @@ def documents_to_raw_load(wh: Warehouse, report_files: DataFrame, extraction_res
                                     F.lit("undecodable").alias("status"))
                  .unionByName(extract.rejected_responses(validated)))
     rejected = wh.write_table("rejected_files", bad_files)
-    usable = validated.join(undecodable, "source_file", "left_anti")
+    usable = validated.join(undecodable, "source_file", "left_anti").join(known, "source_file", "left_anti")
     graded = reconcile.reconcile_candidates(extract.flatten_metrics(usable), harvest.harvest_pairs(files))
     graded = wh.write_table("graded_rows", graded)
     notes = extract.unpivot_notes(usable)

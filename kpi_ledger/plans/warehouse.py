@@ -117,6 +117,12 @@ class Warehouse:
         self._write_batches("document_notes", notes.select(*DOCUMENT_NOTES.fieldNames())
                             .withColumn(BATCH_COLUMN, stamp))
 
+    def loaded_files(self, batch_at: dt.datetime) -> DataFrame:
+        """Files already in the raw table, apart from the batch stamped ``batch_at`` itself (so a
+        re-run of that batch sees the same new files)."""
+        return (self.raw_with_batches().filter(F.col(BATCH_COLUMN) != batch_id(batch_at))
+                .select("source_file").distinct())
+
     def append_new_files(self, graded: DataFrame, notes: DataFrame, batch_at: dt.datetime,
                          batch: str | None = None) -> DataFrame:
         """Append rows and notes of files not yet loaded, stamped ``batch_at``.
