@@ -18,10 +18,11 @@ recomputes and rewrites the same partitions when it runs again.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +34,9 @@ from kpi_ledger.schemas import DOCUMENT_NOTES, NOTE_COLUMNS, RAW_COLUMNS, RAW_EX
 FACT_PARTITIONS = ["period_year", "period_quarter"]
 BATCH_COLUMN = "load_batch"
 
+# Up to this many distinct touched periods are turned into static scan filters.
+MAX_STATIC_PERIODS = 5_000
+
 MARKER_SCHEMA = T.StructType([T.StructField("high_water_mark", T.TimestampType()),
                               T.StructField("entity_map_fingerprint", T.StringType())])
 
@@ -56,6 +60,29 @@ def entity_map_fingerprint(entity_map: DataFrame) -> str:
     return f"{n}:{total}"
 
 
+def period_year_of(period: str):
+    """Year of a period string by the typing rule (first four ASCII digits), or None."""
+    m = re.search(r"[0-9]{4}", period)
+    return int(m.group(0)) if m else None
+
+
+def period_quarter_of(period: str):
+    """Quarter of a period string by the typing rule (first Q followed by 1-4), or None."""
+    m = re.search(r"Q([1-4])", period)
+    return int(m.group(1)) if m else None
+
+
+def partition_filter(parts) -> Column:
+    """Predicate selecting the fact partitions ``(year, quarter)``; None stands for null."""
+    def eq(col: str, value) -> Column:
+        return F.col(col).isNull() if value is None else F.col(col) == value
+
+    cond = F.lit(False)
+    for year, quarter in sorted(parts, key=str):
+        cond = cond | (eq("period_year", year) & eq("period_quarter", quarter))
+    return cond
+
+
 @dataclass
 class Marker:
     high_water_mark: dt.datetime
@@ -212,14 +239,22 @@ class Warehouse:
 
     def staged_upsert(self, observations: DataFrame, keys: DataFrame) -> DataFrame:
         """Rows of every partition holding a key in ``keys`` after rebuilding those keys from
-        all their observations; the partition's other rows are kept as they are."""
+        all their observations; the partition's other rows are kept as they are.
+
+        The touched keys are checkpointed once, and their quarters (a set bounded by the
+        calendar) become static filters: partition pruning on the fact and a ``period``
+        filter pushed into the raw scan, so a batch reads only the quarters it touches.
+        """
+        keys = keys.checkpoint()
+        periods = [r[0] for r in keys.select("period").distinct().limit(MAX_STATIC_PERIODS + 1).collect()]
+        if len(periods) <= MAX_STATIC_PERIODS:
+            observations = observations.filter(F.col("period").isin(periods))
+            parts = {(period_year_of(p), period_quarter_of(p)) for p in periods}
+            current = self.fact().filter(partition_filter(parts))
+        else:
+            current = self.fact()
         rebuilt = fact_ops.snapshot_fact(observations.join(keys, fact_ops.KEY, "left_semi"))
-        parts = rebuilt.select(*[F.col(c).alias(f"_p_{c}") for c in FACT_PARTITIONS]).distinct()
-        current = self.fact()
-        # One row per touched quarter: bounded by the calendar, not by the data volume.
-        in_parts = current.join(F.broadcast(parts), [current[c].eqNullSafe(parts[f"_p_{c}"]) for c in FACT_PARTITIONS],
-                                "left_semi")
-        kept = in_parts.join(keys, fact_ops.KEY, "left_anti")
+        kept = current.join(keys, fact_ops.KEY, "left_anti")
         return kept.unionByName(rebuilt).select(*fact_ops.FACT_COLUMNS)
 
     def _upsert(self, observations: DataFrame, mark) -> None:
