@@ -30,6 +30,7 @@ from kpi_ledger.operators import fact as fact_ops
 from kpi_ledger.operators import marts, normalize
 from kpi_ledger.plans.models import Models
 from kpi_ledger.schemas import DOCUMENT_NOTES, NOTE_COLUMNS, RAW_COLUMNS, RAW_EXTRACTIONS
+from kpi_ledger.session import checkpointed
 
 FACT_PARTITIONS = ["period_year", "period_quarter"]
 BATCH_COLUMN = "load_batch"
@@ -170,8 +171,8 @@ class Warehouse:
         new_notes = (notes.filter(F.col("source_file").isNotNull()).join(known_notes, "source_file", "left_anti")
                      .select(*NOTE_COLUMNS).withColumn("loaded_at", stamp).withColumn(BATCH_COLUMN, F.lit(batch)))
         # Checkpoint cuts the read of the target table out of the lineage before it is written.
-        self._write_batches("raw_extractions", new_rows.checkpoint())
-        self._write_batches("document_notes", new_notes.checkpoint())
+        self._write_batches("raw_extractions", checkpointed(new_rows))
+        self._write_batches("document_notes", checkpointed(new_notes))
         return self.raw_with_batches().filter(F.col(BATCH_COLUMN) == batch).select(*RAW_COLUMNS)
 
     def load_audit(self, batch_at: dt.datetime) -> DataFrame:
@@ -245,7 +246,7 @@ class Warehouse:
         calendar) become static filters: partition pruning on the fact and a ``period``
         filter pushed into the raw scan, so a batch reads only the quarters it touches.
         """
-        keys = keys.checkpoint()
+        keys = checkpointed(keys)
         periods = [r[0] for r in keys.select("period").distinct().limit(MAX_STATIC_PERIODS + 1).collect()]
         if len(periods) <= MAX_STATIC_PERIODS:
             observations = observations.filter(F.col("period").isin(periods))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. Shuffle partitions stay a deployment choice; AQE coalesces
 # small shuffles and splits skewed join partitions at run time.
@@ -55,6 +55,10 @@ def ensure_shared_dir(spark: SparkSession) -> str:
     (``local`` master) without one gets a fresh folder on that machine, which every task of
     such a session can see.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not spark.sparkContext.getCheckpointDir():
+        # The cluster names its shared folder in the session conf; make checkpoint() use it too.
+        spark.sparkContext.setCheckpointDir(configured)
     base = shared_dir(spark)
     if base:
         return base
@@ -68,3 +72,9 @@ def ensure_shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run inside the shared folder."""
     return f"{ensure_shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
+    ensure_shared_dir(df.sparkSession)
+    return df.checkpoint()

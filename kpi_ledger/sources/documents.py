@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpi_ledger.session import checkpointed
+
 from kpi_ledger.schemas import REPORT_FILES
 
 Decoder = Callable[[bytes], list[str]]
@@ -56,7 +58,7 @@ def scan_documents(report_files: DataFrame) -> DataFrame:
     numbered partitions are checkpointed first so both passes see the same partitioning.
     """
     names = report_files.select("source_file").filter(F.col("source_file").endswith(".pdf"))
-    ranged = names.repartitionByRange("source_file").withColumn("_part", F.spark_partition_id()).checkpoint()
+    ranged = checkpointed(names.repartitionByRange("source_file").withColumn("_part", F.spark_partition_id()))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
