@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from kpi_ledger.operators import extract, harvest, reconcile
 from kpi_ledger.operators import fact as fact_ops
-from kpi_ledger.plans.warehouse import BuildResult, Warehouse
-from kpi_ledger.schemas import DOCUMENT_NOTES, EXTRACTION_ROW_COLUMNS, NOTE_COLUMNS
+from kpi_ledger.plans.warehouse import BuildResult, Warehouse, entity_map_fingerprint
+from kpi_ledger.schemas import EXTRACTION_ROW_COLUMNS, NOTE_COLUMNS
 from kpi_ledger.sources import csv_io, documents, seeds
 
 
@@ -28,11 +28,10 @@ def replay_from_cutoff(wh: Warehouse, raw: DataFrame, entity_map: DataFrame, dic
 
     Only the list of later load stamps reaches the driver; the rows stay distributed.
     """
-    spark = raw.sparkSession
-    no_notes = spark.createDataFrame([], DOCUMENT_NOTES)
     before = F.col("loaded_at") < F.lit(cutoff)
-    wh.seed_raw(raw.filter(before), no_notes)
-    wh.build_fact(wh.raw(), entity_map)
+    fingerprint = entity_map_fingerprint(entity_map)
+    wh.seed_raw(raw.filter(before))
+    wh.build_fact(wh.raw(), entity_map, fingerprint=fingerprint)
     later = raw.filter(~before)
     if single_batch:
         batches = [later]
@@ -40,8 +39,8 @@ def replay_from_cutoff(wh: Warehouse, raw: DataFrame, entity_map: DataFrame, dic
         stamps = [r[0] for r in later.select("loaded_at").distinct().orderBy("loaded_at").collect()]
         batches = [later.filter(F.col("loaded_at") == F.lit(s)) for s in stamps]
     for rows in batches:
-        wh.seed_raw(rows, no_notes)
-        wh.build_fact(wh.raw(), entity_map)
+        wh.seed_raw(rows)
+        wh.build_fact(wh.raw(), entity_map, fingerprint=fingerprint)
     # Dimensions, checks and pivot are full rebuilds, so building them once after the last
     # batch gives the same tables as rebuilding them after every batch.
     return wh.build_marts(wh.raw(), entity_map, dictionary, full_rebuild=False)

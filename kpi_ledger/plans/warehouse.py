@@ -138,12 +138,13 @@ class Warehouse:
         (rows.hint("rebalance", BATCH_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN).parquet(self.path(name)))
 
-    def seed_raw(self, raw: DataFrame, notes: DataFrame) -> None:
-        """Initialise the raw tables from already-loaded rows, one partition per load stamp."""
+    def seed_raw(self, raw: DataFrame, notes: DataFrame | None = None) -> None:
+        """Write already-stamped rows (and notes, if given), one partition per load stamp."""
         stamp = batch_id_col(F.col("loaded_at"))
         self._write_batches("raw_extractions", raw.select(*RAW_COLUMNS).withColumn(BATCH_COLUMN, stamp))
-        self._write_batches("document_notes", notes.select(*DOCUMENT_NOTES.fieldNames())
-                            .withColumn(BATCH_COLUMN, stamp))
+        if notes is not None:
+            self._write_batches("document_notes", notes.select(*DOCUMENT_NOTES.fieldNames())
+                                .withColumn(BATCH_COLUMN, stamp))
 
     def loaded_files(self, batch_at: dt.datetime) -> DataFrame:
         """Files already in the raw table, apart from the batch stamped ``batch_at`` itself (so a
@@ -219,14 +220,15 @@ class Warehouse:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*FACT_PARTITIONS).parquet(self.path("fact")))
 
-    def build_fact(self, raw: DataFrame, entity_map: DataFrame, force_full: bool = False) -> bool:
+    def build_fact(self, raw: DataFrame, entity_map: DataFrame, force_full: bool = False,
+                   fingerprint: str | None = None) -> bool:
         """Bring the fact up to date with ``raw``; returns True when it was rebuilt in full.
 
         Full rebuild when there is no marker, when forced, or when the entity map's
         fingerprint changed (renames stamp no rows, so an incremental build would keep stale
         names); otherwise rebuild only the keys touched after the high-water mark.
         """
-        fingerprint = entity_map_fingerprint(entity_map)
+        fingerprint = fingerprint or entity_map_fingerprint(entity_map)
         marker = self.read_marker()
         observations = normalize.metric_observations(raw, entity_map)
         full = force_full or marker is None or marker.entity_map_fingerprint != fingerprint
