@@ -262,3 +262,86 @@ FROM report_files"""
 SCAN_DOCUMENTS_SQL = """
 SELECT source_file, CAST(row_number() OVER (ORDER BY source_file) AS INTEGER) AS file_no
 FROM report_files WHERE ends_with(source_file, '.pdf')"""
+
+
+# The harvest as DuckDB SQL over exploded lines with windows, an independent statement of
+# the rules used to test the in-row Spark plan. RE2 classes spell out Unicode whitespace and
+# digits (RE2's \s and \d are ASCII-only).
+_WS_RE2 = ("[\\t\\n\\x{0b}\\x{0c}\\r\\x{1c}-\\x{1f} \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+           "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]")
+_LINE_BREAK_RE2 = "\\r\\n|[\\n\\r\\x{0b}\\x{0c}\\x{1c}\\x{1d}\\x{1e}\\x{85}\\x{2028}\\x{2029}]"
+_PERIOD_RE2 = "Q[1-4] 20\\p{Nd}\\p{Nd}"
+_VALUE_RE2 = f"\\(?[+\\-]?\\$?[\\p{{Nd}},]+(?:\\.\\p{{Nd}}+)?{_WS_RE2}*(?:M|B|k|K|bps|x|%)?\\)?"
+_HEADERS_SQL = ", ".join(f"'{h}'" for h in HEADER_WORDS)
+
+DOCUMENT_LINES_SQL = f"""
+WITH d AS (
+  SELECT source_file,
+         list_filter(list_transform(string_split_regex(array_to_string(pages, chr(10)), '{_LINE_BREAK_RE2}'),
+                                    lambda x: regexp_replace(x, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g')),
+                     lambda x: x <> '') AS l
+  FROM report_files WHERE pages IS NOT NULL)
+SELECT source_file, CAST(i AS INTEGER) AS line_no, l[i + 1] AS line FROM d, unnest(range(len(l))) AS t(i)"""
+
+CLASSIFY_LINES_SQL = f"""
+SELECT *, CASE WHEN regexp_full_match(line, '{_PERIOD_RE2}') THEN 'period'
+               WHEN regexp_full_match(line, '{_VALUE_RE2}') THEN 'value' ELSE 'text' END AS kind
+FROM ({DOCUMENT_LINES_SQL})"""
+
+LINE_RUNS_SQL = f"""
+WITH k AS (
+  SELECT *, CASE WHEN kind = lag(kind) OVER (PARTITION BY source_file ORDER BY line_no) THEN 0 ELSE 1 END AS starts
+  FROM ({CLASSIFY_LINES_SQL})),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY source_file ORDER BY line_no) - 1 AS run_no FROM k)
+SELECT source_file, CAST(run_no AS INTEGER) AS run_no, min(kind) AS kind, CAST(min(line_no) AS INTEGER) AS first_line,
+       CAST(count(*) AS INTEGER) AS n_lines, list(line ORDER BY line_no) AS lines
+FROM r GROUP BY source_file, run_no"""
+
+_FILE_DEFAULTS_SQL = """
+SELECT source_file,
+       CASE WHEN regexp_matches(source_file, '^(.+)_(Q[1-4]_[0-9]{4})\\.pdf$')
+            THEN replace(regexp_extract(source_file, '^(.+)_(Q[1-4]_[0-9]{4})\\.pdf$', 2), '_', ' ')
+            ELSE 'unknown' END AS default_period
+FROM report_files"""
+
+_CONTEXT_SQL = f"""
+WITH r AS (
+  SELECT runs.*, f.default_period, lines[len(lines)] AS last_line,
+         kind = 'text' AND lines[len(lines)] IN ({_HEADERS_SQL}) AS opens
+  FROM ({LINE_RUNS_SQL}) runs JOIN ({_FILE_DEFAULTS_SQL}) f USING (source_file)),
+s AS (
+  SELECT *,
+         last_value(CASE WHEN kind = 'period' OR opens THEN run_no END IGNORE NULLS)
+           OVER (PARTITION BY source_file ORDER BY run_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS setter,
+         coalesce(sum(CASE WHEN opens THEN 1 ELSE 0 END)
+           OVER (PARTITION BY source_file ORDER BY run_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS table_no,
+         CASE WHEN lag(kind, 1) OVER w = 'period' THEN lag(kind, 2) OVER w ELSE lag(kind, 1) OVER w END AS src_kind,
+         CASE WHEN lag(kind, 1) OVER w = 'period' THEN lag(opens, 2) OVER w ELSE lag(opens, 1) OVER w END AS src_opens,
+         CASE WHEN lag(kind, 1) OVER w = 'period' THEN lag(last_line, 2) OVER w ELSE lag(last_line, 1) OVER w END
+           AS src_last
+  FROM r WINDOW w AS (PARTITION BY source_file ORDER BY run_no))
+SELECT v.source_file, v.run_no, v.first_line, v.lines, v.default_period,
+       CASE WHEN p.kind = 'period' THEN p.lines ELSE [v.default_period] END AS periods,
+       CASE WHEN v.src_kind = 'text' AND NOT v.src_opens AND length(v.src_last) < {LABEL_MAX_CHARS}
+            THEN v.src_last END AS label,
+       CAST(v.table_no AS INTEGER) AS table_no
+FROM s v LEFT JOIN r p ON p.source_file = v.source_file AND p.run_no = v.setter
+WHERE v.kind = 'value'"""
+
+TABLE_CONTEXT_SQL = f"SELECT source_file, run_no, periods, label, table_no FROM ({_CONTEXT_SQL})"
+
+HARVEST_PAIRS_SQL = f"""
+WITH c AS (SELECT * FROM ({_CONTEXT_SQL}) WHERE label IS NOT NULL),
+p AS (
+  SELECT source_file, periods[i + 1] AS period, label, lines[i + 1] AS value_raw, first_line + i AS value_line, table_no
+  FROM c, unnest(range(len(lines))) AS t(i) WHERE len(lines) <= len(periods)
+  UNION ALL
+  SELECT source_file, default_period, label, lines[1], first_line, table_no FROM c WHERE len(lines) > len(periods))
+SELECT p.source_file, m.file_company, m.file_period, p.period, p.label AS label_raw, p.value_raw,
+       CAST(p.value_line AS INTEGER) AS value_line, p.table_no
+FROM p JOIN ({FILE_METADATA_SQL}) m USING (source_file)"""
+
+HARVEST_COUNTS_SQL = f"""
+SELECT f.source_file, CAST(count(p.source_file) AS BIGINT) AS n_pairs
+FROM report_files f LEFT JOIN ({HARVEST_PAIRS_SQL}) p USING (source_file) GROUP BY f.source_file"""
