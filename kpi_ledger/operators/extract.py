@@ -440,3 +440,34 @@ r AS (SELECT cur.source_file,
 SELECT source_file, 'entity_notes' AS note_type, entity_notes AS note FROM r WHERE coalesce(entity_notes, '') <> ''
 UNION ALL
 SELECT source_file, 'definition_notes', definition_notes FROM r WHERE coalesce(definition_notes, '') <> ''"""
+
+
+def _harvest_sql():
+    from kpi_ledger.operators.harvest import HARVEST_PAIRS_SQL
+    from kpi_ledger.operators.reconcile import label_key_sql
+    return HARVEST_PAIRS_SQL, label_key_sql
+
+
+_PAIRS_SQL, _label_key_sql = _harvest_sql()
+
+MAP_LABELS_SQL = f"""
+SELECT p.source_file, p.file_company, p.period, p.label_raw, p.value_raw, p.value_line, p.table_no,
+       a.canonical_metric, a.priority, a.caveat
+FROM ({_PAIRS_SQL}) p JOIN metric_aliases a ON {_label_key_sql('p.label_raw')} = {_label_key_sql('a.alias')}"""
+
+SELECT_TOTAL_REVENUE_SQL = f"""
+SELECT source_file, table_no, period, canonical_metric, label_raw, value_raw, value_line, priority, caveat
+FROM (SELECT *, row_number() OVER (PARTITION BY source_file, table_no, period, canonical_metric
+                                   ORDER BY priority, value_line) AS rn FROM ({MAP_LABELS_SQL}))
+WHERE rn = 1"""
+
+METRIC_CAVEATS_SQL = f"""
+SELECT source_file, table_no, period, canonical_metric, value_raw, coalesce(caveat, '') AS notes
+FROM ({SELECT_TOTAL_REVENUE_SQL})"""
+
+RULE_EXTRACTION_SQL = f"""
+SELECT s.source_file, m.file_company AS company_name, s.period, c.currency, s.canonical_metric,
+       s.label_raw AS reported_label, s.value_raw, coalesce(s.caveat, '') AS notes
+FROM ({SELECT_TOTAL_REVENUE_SQL}) s
+JOIN (SELECT source_file, file_company FROM ({_PAIRS_SQL}) GROUP BY ALL) m USING (source_file)
+JOIN ({DETECT_CURRENCY_SQL}) c USING (source_file)"""

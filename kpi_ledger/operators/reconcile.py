@@ -75,3 +75,60 @@ def extraction_quality_by_document(harvest_counts: DataFrame, status: DataFrame,
               .join(summary, "source_file", "left"))
     return joined.select("source_file", "n_pairs", F.coalesce(F.col("status"), F.lit("missing")).alias("status"),
                          "n_metrics", "n_pair", "n_value_only", "n_none")
+
+
+# ---------------------------------------------------------------------------------------
+# Grading and its summaries as DuckDB SQL over the harvest statement, used to test the plans.
+# ---------------------------------------------------------------------------------------
+
+def _sql_parts():
+    from kpi_ledger.operators.extract import FLATTEN_METRICS_SQL, VALIDATE_EXTRACTION_SQL
+    from kpi_ledger.operators.harvest import _WS_RE2, HARVEST_COUNTS_SQL, HARVEST_PAIRS_SQL
+    return _WS_RE2, HARVEST_PAIRS_SQL, HARVEST_COUNTS_SQL, FLATTEN_METRICS_SQL, VALIDATE_EXTRACTION_SQL
+
+
+_WS, _PAIRS, _COUNTS, _FLAT, _VALID = _sql_parts()
+
+
+def label_key_sql(col: str) -> str:
+    return f"lower(regexp_replace(regexp_replace({col}, '{_WS}+', ' ', 'g'), '^ | $', '', 'g'))"
+
+
+def value_key_sql(col: str) -> str:
+    return f"regexp_replace(replace({col}, ' ', ''), '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+COMPARISON_KEYS_SQL = f"""
+SELECT source_file, value_line, {label_key_sql('label_raw')} AS label_key, {value_key_sql('value_raw')} AS value_key
+FROM ({_PAIRS})"""
+
+EVIDENCE_INDEX_SQL = f"""
+SELECT source_file, {value_key_sql('value_raw')} AS value_key, period,
+       list_sort(list_distinct(list({label_key_sql('label_raw')}))) AS labels
+FROM ({_PAIRS}) GROUP BY source_file, {value_key_sql('value_raw')}, period"""
+
+RECONCILE_CANDIDATES_SQL = f"""
+WITH e AS ({EVIDENCE_INDEX_SQL})
+SELECT c.source_file, c.company_name, c.period, c.currency, c.canonical_metric, c.reported_label, c.value_raw,
+       CASE WHEN list_contains(e.labels, {label_key_sql('c.reported_label')}) THEN 'pair'
+            WHEN e.source_file IS NOT NULL THEN 'value_only' ELSE 'none' END AS verification,
+       c.notes
+FROM ({_FLAT}) c LEFT JOIN e ON e.source_file = c.source_file AND e.value_key = {value_key_sql('c.value_raw')}
+ AND e.period = c.period"""
+
+VERIFICATION_SUMMARY_SQL = f"""
+SELECT f.source_file, CAST(count(g.source_file) AS BIGINT) AS n_metrics,
+       CAST(count(g.source_file) FILTER (WHERE g.verification = 'pair') AS BIGINT) AS n_pair,
+       CAST(count(g.source_file) FILTER (WHERE g.verification = 'value_only') AS BIGINT) AS n_value_only,
+       CAST(count(g.source_file) FILTER (WHERE g.verification = 'none') AS BIGINT) AS n_none
+FROM report_files f LEFT JOIN ({RECONCILE_CANDIDATES_SQL}) g USING (source_file) GROUP BY f.source_file"""
+
+REVIEW_QUEUE_SQL = f"""
+SELECT source_file, verification, period, canonical_metric, value_raw, reported_label, notes
+FROM ({RECONCILE_CANDIDATES_SQL}) WHERE verification <> 'pair'"""
+
+EXTRACTION_QUALITY_BY_DOCUMENT_SQL = f"""
+SELECT h.source_file, h.n_pairs, coalesce(v.status, 'missing') AS status, s.n_metrics, s.n_pair, s.n_value_only,
+       s.n_none
+FROM ({_COUNTS}) h LEFT JOIN ({_VALID}) v USING (source_file) LEFT JOIN ({VERIFICATION_SUMMARY_SQL}) s
+  USING (source_file)"""
