@@ -52,3 +52,17 @@ def split_lines(text: Column) -> Column:
     """Array of the non-blank, stripped lines of ``text`` in order (null text gives null)."""
     stripped = F.transform(F.split(text, LINE_BREAK, -1), strip_ws)
     return F.filter(stripped, lambda line: line != F.lit(""))
+
+
+# The same keys in DuckDB SQL, used by the statements that test the Spark plans. RE2 spells
+# out Unicode whitespace (its \s is ASCII-only).
+WS_RE2 = ("[\\t\\n\\x{0b}\\x{0c}\\r\\x{1c}-\\x{1f} \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+          "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]")
+
+
+def label_key_sql(col: str) -> str:
+    return f"lower(regexp_replace(regexp_replace({col}, '{WS_RE2}+', ' ', 'g'), '^ | $', '', 'g'))"
+
+
+def value_key_sql(col: str) -> str:
+    return f"regexp_replace(replace({col}, ' ', ''), '^{WS_RE2}+|{WS_RE2}+$', '', 'g')"

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpi_ledger.functions.text import label_key
+from kpi_ledger.functions.text import label_key, label_key_sql
 from kpi_ledger.operators import harvest
 from kpi_ledger.schemas import EXTRACTION_RESPONSE, EXTRACTION_ROW_COLUMNS
 
@@ -442,18 +442,12 @@ UNION ALL
 SELECT source_file, 'definition_notes', definition_notes FROM r WHERE coalesce(definition_notes, '') <> ''"""
 
 
-def _harvest_sql():
-    from kpi_ledger.operators.harvest import HARVEST_PAIRS_SQL
-    from kpi_ledger.operators.reconcile import label_key_sql
-    return HARVEST_PAIRS_SQL, label_key_sql
-
-
-_PAIRS_SQL, _label_key_sql = _harvest_sql()
+_PAIRS_SQL = harvest.HARVEST_PAIRS_SQL
 
 MAP_LABELS_SQL = f"""
 SELECT p.source_file, p.file_company, p.period, p.label_raw, p.value_raw, p.value_line, p.table_no,
        a.canonical_metric, a.priority, a.caveat
-FROM ({_PAIRS_SQL}) p JOIN metric_aliases a ON {_label_key_sql('p.label_raw')} = {_label_key_sql('a.alias')}"""
+FROM ({_PAIRS_SQL}) p JOIN metric_aliases a ON {label_key_sql('p.label_raw')} = {label_key_sql('a.alias')}"""
 
 SELECT_TOTAL_REVENUE_SQL = f"""
 SELECT source_file, table_no, period, canonical_metric, label_raw, value_raw, value_line, priority, caveat

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpi_ledger.functions import filenames
-from kpi_ledger.functions.text import split_lines
+from kpi_ledger.functions.text import WS_RE2, split_lines
 
 # Header words that open a table, matched against a whole stripped line, case-sensitively.
 HEADER_WORDS = ["Metric", "Item", "KPI", "Stage", "Sector", "Platform Metric", "Opportunities",
@@ -267,8 +267,7 @@ FROM report_files WHERE ends_with(source_file, '.pdf')"""
 # The harvest as DuckDB SQL over exploded lines with windows, an independent statement of
 # the rules used to test the in-row Spark plan. RE2 classes spell out Unicode whitespace and
 # digits (RE2's \s and \d are ASCII-only).
-_WS_RE2 = ("[\\t\\n\\x{0b}\\x{0c}\\r\\x{1c}-\\x{1f} \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
-           "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]")
+_WS_RE2 = WS_RE2
 _LINE_BREAK_RE2 = "\\r\\n|[\\n\\r\\x{0b}\\x{0c}\\x{1c}\\x{1d}\\x{1e}\\x{85}\\x{2028}\\x{2029}]"
 _PERIOD_RE2 = "Q[1-4] 20\\p{Nd}\\p{Nd}"
 _VALUE_RE2 = f"\\(?[+\\-]?\\$?[\\p{{Nd}},]+(?:\\.\\p{{Nd}}+)?{_WS_RE2}*(?:M|B|k|K|bps|x|%)?\\)?"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpi_ledger.functions.text import label_key
+from kpi_ledger.functions.text import label_key, label_key_sql
 from kpi_ledger.operators.fact import KEY
 
 # Pivot column for each canonical metric, in published order.
@@ -269,21 +269,12 @@ FROM f JOIN o ON f.canonical_company IS NOT DISTINCT FROM o.canonical_company
  AND f.period IS NOT DISTINCT FROM o.period AND f.canonical_metric IS NOT DISTINCT FROM o.canonical_metric
 WHERE f.possible_restatement"""
 
-# Unicode whitespace as an RE2 class (RE2's \s is ASCII-only).
-_WS_RE2 = "[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
-
-
-def _label_key_sql(col: str) -> str:
-    squeezed = f"regexp_replace({col}, '{_WS_RE2}+', ' ', 'g')"
-    return f"lower(regexp_replace({squeezed}, '^ | $', '', 'g'))"
-
-
 LABEL_VARIANT_INVENTORY_SQL = f"""
 WITH t AS ({_typed_sql()}),
-a AS (SELECT DISTINCT canonical_metric, {_label_key_sql('alias')} AS k FROM metric_aliases)
+a AS (SELECT DISTINCT canonical_metric, {label_key_sql('alias')} AS k FROM metric_aliases)
 SELECT c.canonical_metric, c.reported_label, c.n_rows, c.n_companies, c.n_files,
        EXISTS (SELECT 1 FROM a WHERE a.canonical_metric = c.canonical_metric
-               AND a.k = {_label_key_sql('c.reported_label')}) AS is_alias
+               AND a.k = {label_key_sql('c.reported_label')}) AS is_alias
 FROM (SELECT canonical_metric, reported_label, count(*) AS n_rows,
              count(DISTINCT canonical_company) AS n_companies, count(DISTINCT source_file) AS n_files
       FROM t GROUP BY canonical_metric, reported_label) c"""
@@ -303,3 +294,15 @@ WHERE p.canonical_metric IS NULL AND p.n_sources IS NULL
 
 
 LATE_REVISION_KEYS_SQL = _late_revision_sql()
+
+
+def _unmapped_sql() -> str:
+    from kpi_ledger.operators.harvest import HARVEST_PAIRS_SQL
+    return f"""
+SELECT label_key, count(*) AS n_pairs, count(DISTINCT source_file) AS n_files, min(label_raw) AS example
+FROM (SELECT *, {label_key_sql('label_raw')} AS label_key FROM ({HARVEST_PAIRS_SQL}))
+WHERE label_key NOT IN (SELECT {label_key_sql('alias')} FROM metric_aliases)
+GROUP BY label_key"""
+
+
+UNMAPPED_LABELS_SQL = _unmapped_sql()

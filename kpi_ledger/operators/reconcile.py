@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpi_ledger.functions.text import label_key, value_key
+from kpi_ledger.functions.text import label_key, label_key_sql, value_key, value_key_sql
 from kpi_ledger.schemas import EXTRACTION_ROW_COLUMNS
 
 TIERS = ("pair", "value_only", "none")
@@ -83,19 +83,11 @@ def extraction_quality_by_document(harvest_counts: DataFrame, status: DataFrame,
 
 def _sql_parts():
     from kpi_ledger.operators.extract import FLATTEN_METRICS_SQL, VALIDATE_EXTRACTION_SQL
-    from kpi_ledger.operators.harvest import _WS_RE2, HARVEST_COUNTS_SQL, HARVEST_PAIRS_SQL
-    return _WS_RE2, HARVEST_PAIRS_SQL, HARVEST_COUNTS_SQL, FLATTEN_METRICS_SQL, VALIDATE_EXTRACTION_SQL
+    from kpi_ledger.operators.harvest import HARVEST_COUNTS_SQL, HARVEST_PAIRS_SQL
+    return HARVEST_PAIRS_SQL, HARVEST_COUNTS_SQL, FLATTEN_METRICS_SQL, VALIDATE_EXTRACTION_SQL
 
 
-_WS, _PAIRS, _COUNTS, _FLAT, _VALID = _sql_parts()
-
-
-def label_key_sql(col: str) -> str:
-    return f"lower(regexp_replace(regexp_replace({col}, '{_WS}+', ' ', 'g'), '^ | $', '', 'g'))"
-
-
-def value_key_sql(col: str) -> str:
-    return f"regexp_replace(replace({col}, ' ', ''), '^{_WS}+|{_WS}+$', '', 'g')"
+_PAIRS, _COUNTS, _FLAT, _VALID = _sql_parts()
 
 
 COMPARISON_KEYS_SQL = f"""

@@ -143,3 +143,57 @@ def _fact_sqls():
 
 INCREMENTAL_LOAD_BUILD_SQL = _build_sql(_fact_sqls()[1])
 FULL_REFRESH_REBUILD_SQL = _build_sql(_fact_sqls()[0])
+
+
+# Loads of a batch stamped 2026-02-01 into the given raw tables, as DuckDB SQL.
+
+def _load_sqls():
+    from kpi_ledger.operators.extract import UNPIVOT_NOTES_SQL
+    from kpi_ledger.operators.reconcile import RECONCILE_CANDIDATES_SQL
+    return RECONCILE_CANDIDATES_SQL, UNPIVOT_NOTES_SQL
+
+
+_GRADED_SQL, _NOTES_SQL = _load_sqls()
+_BATCH_SQL = "TIMESTAMPTZ '2026-02-01 00:00:00+00'"
+
+EXPORT_CSV_SQL = "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in EXTRACTION_ROW_COLUMNS) + \
+    f" FROM ({_GRADED_SQL})"
+
+
+def _appended_sql(files_filter: str) -> str:
+    return f"""
+SELECT source_file, company_name, period, currency, canonical_metric, reported_label, value_raw, verification,
+       nullif(notes, '') AS notes, {_BATCH_SQL} AS loaded_at
+FROM ({_GRADED_SQL})
+WHERE source_file IS NOT NULL
+  AND source_file NOT IN (SELECT source_file FROM raw_extractions WHERE source_file IS NOT NULL){files_filter}"""
+
+
+APPEND_NEW_FILES_SQL = _appended_sql("")
+
+# The extraction run leaves out files that are not listed as '.pdf' or cannot be decoded.
+DOCUMENTS_TO_RAW_LOAD_SQL = _appended_sql(
+    "\n  AND source_file IN (SELECT source_file FROM report_files WHERE pages IS NOT NULL"
+    " AND ends_with(source_file, '.pdf'))")
+
+# The streaming ingest grades the report files it reads.
+STREAMING_DOCUMENT_INGEST_SQL = _appended_sql("\n  AND source_file IN (SELECT source_file FROM report_files)")
+
+LOAD_AUDIT_SQL = f"""
+WITH a AS ({APPEND_NEW_FILES_SQL}),
+n AS (SELECT * FROM ({_NOTES_SQL})
+      WHERE source_file NOT IN (SELECT source_file FROM document_notes WHERE source_file IS NOT NULL))
+SELECT 'raw_extractions' AS table_name, (SELECT count(*) FROM a) AS inserted,
+       (SELECT count(*) FROM raw_extractions) + (SELECT count(*) FROM a) AS total
+UNION ALL
+SELECT 'document_notes', (SELECT count(*) FROM n), (SELECT count(*) FROM document_notes) + (SELECT count(*) FROM n)"""
+
+
+def _stream_fact_sql() -> str:
+    from kpi_ledger.operators.fact import SNAPSHOT_FACT_SQL
+    return (f"SELECT {_BUILD_COLUMNS_SQL} FROM ({SNAPSHOT_FACT_SQL}) WHERE canonical_company IS NOT NULL "
+            "AND period IS NOT NULL AND canonical_metric IS NOT NULL")
+
+
+# The fact kept by the raw-row stream: every key whose parts are all known.
+STREAMING_RAW_TO_FACT_SQL = _stream_fact_sql()

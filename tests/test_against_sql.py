@@ -3,7 +3,7 @@
 import pytest
 
 from kpi_ledger import jobs
-from kpi_ledger.operators import extract, fact, harvest, marts, normalize, quality
+from kpi_ledger.operators import extract, fact, harvest, marts, normalize, quality, reconcile
 from kpi_ledger.plans import runs
 from kpi_ledger.sources import csv_io, seeds
 from tests.frames import assert_same
@@ -49,6 +49,29 @@ CASES = {
     "unpivot_notes": extract.UNPIVOT_NOTES_SQL,
     "load_seeds": seeds.LOAD_SEEDS_SQL,
     "read_extractions": csv_io.READ_EXTRACTIONS_SQL,
+    "document_lines": harvest.DOCUMENT_LINES_SQL,
+    "classify_lines": harvest.CLASSIFY_LINES_SQL,
+    "line_runs": harvest.LINE_RUNS_SQL,
+    "table_context": harvest.TABLE_CONTEXT_SQL,
+    "harvest_pairs": harvest.HARVEST_PAIRS_SQL,
+    "harvest_counts": harvest.HARVEST_COUNTS_SQL,
+    "comparison_keys": reconcile.COMPARISON_KEYS_SQL,
+    "evidence_index": reconcile.EVIDENCE_INDEX_SQL,
+    "reconcile_candidates": reconcile.RECONCILE_CANDIDATES_SQL,
+    "verification_summary": reconcile.VERIFICATION_SUMMARY_SQL,
+    "review_queue": reconcile.REVIEW_QUEUE_SQL,
+    "extraction_quality_by_document": reconcile.EXTRACTION_QUALITY_BY_DOCUMENT_SQL,
+    "map_labels": extract.MAP_LABELS_SQL,
+    "select_total_revenue": extract.SELECT_TOTAL_REVENUE_SQL,
+    "metric_caveats": extract.METRIC_CAVEATS_SQL,
+    "rule_extraction": extract.RULE_EXTRACTION_SQL,
+    "unmapped_labels": marts.UNMAPPED_LABELS_SQL,
+    "export_csv": runs.EXPORT_CSV_SQL,
+    "append_new_files": runs.APPEND_NEW_FILES_SQL,
+    "load_audit": runs.LOAD_AUDIT_SQL,
+    "documents_to_raw_load": runs.DOCUMENTS_TO_RAW_LOAD_SQL,
+    "streaming_document_ingest": runs.STREAMING_DOCUMENT_INGEST_SQL,
+    "streaming_raw_to_fact": runs.STREAMING_RAW_TO_FACT_SQL,
     "incremental_load_build": runs.INCREMENTAL_LOAD_BUILD_SQL,
     "full_refresh_rebuild": runs.FULL_REFRESH_REBUILD_SQL,
 }
