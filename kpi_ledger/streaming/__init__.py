@@ -1 +1 @@
-"""Structured Streaming drivers of the warehouse jobs (file sources, ``foreachBatch`` sinks)."""
+"""Structured Streaming runners of the warehouse jobs (file sources, ``foreachBatch`` sinks)."""
