@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,33 +39,22 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``, or None when unset."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    return path or None
-
-
 def ensure_shared_dir(spark: SparkSession) -> str:
-    """The shared folder of the session.
+    """The folder that every process of the session shares, also set for ``checkpoint()``.
 
-    On a cluster it must be configured (``spark.checkpoint.dir``). A single-machine session
-    (``local`` master) without one gets a fresh folder on that machine, which every task of
-    such a session can see.
+    ``spark.checkpoint.dir`` names it. A session without that setting gets a fresh folder inside
+    its warehouse, which is shared as well.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured and not spark.sparkContext.getCheckpointDir():
-        # The cluster names its shared folder in the session conf; make checkpoint() use it too.
-        spark.sparkContext.setCheckpointDir(configured)
-    base = shared_dir(spark)
-    if base:
-        return base
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
-    base = tempfile.mkdtemp(prefix="run-")
-    spark.sparkContext.setCheckpointDir(base)
-    return spark.sparkContext.getCheckpointDir()
+    if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
+        return configured
+    if not context.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        context.setCheckpointDir(f"{warehouse}/_runs-{uuid.uuid4().hex[:12]}")
+    return context.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -78,3 +66,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     ensure_shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in a fresh folder of the shared folder, and read back.
+
+    Later steps read the files instead of repeating the work, whichever executors are lost.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
