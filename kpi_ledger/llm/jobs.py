@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpi_ledger.llm import packing, personal_data, quality_rules, sharding, source_mix, token_counts
+from kpi_ledger.llm import near_duplicates, packing, personal_data, quality_rules, sharding, source_mix, token_counts
 
 SHARD_BYTES = 32 << 20
 
@@ -65,3 +65,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a training sequence."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer_file(), packing.LENGTH)
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document, and the one document of it to keep."""
+    return near_duplicates.find(_table(spark, folder, "documents"))
