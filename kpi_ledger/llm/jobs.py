@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpi_ledger.llm import near_duplicates, packing, personal_data, quality_rules, sharding, source_mix, token_counts
+from kpi_ledger.llm import near_duplicates, packing, page_text, personal_data, quality_rules, sharding, source_mix, token_counts
 
 SHARD_BYTES = 32 << 20
 
@@ -70,3 +70,8 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, and the one document of it to keep."""
     return near_duplicates.find(_table(spark, folder, "documents"))
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract(_table(spark, folder, "pages"))
