@@ -7,11 +7,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpi_ledger.llm import near_duplicates, packing, page_text, personal_data, quality_rules, sharding, source_mix, token_counts
+from kpi_ledger.llm import (
+    near_duplicates,
+    packing,
+    page_text,
+    personal_data,
+    quality_rules,
+    sharding,
+    source_mix,
+    token_counts,
+    vector_search,
+)
 
 SHARD_BYTES = 32 << 20
 
 TOKENIZER = "word_bpe_49k.json"
+QUERY_STEP = 50     # every so many vector ids, one is searched for
 
 
 def _tokenizer_file() -> str:
@@ -75,3 +86,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract(_table(spark, folder, "pages"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    return vector_search.neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
