@@ -6,7 +6,7 @@ they are: two unlike minima agree in four bits once in sixteen times, which the
 What may reach the threshold is counted exactly.
 
 Classes that share bands are compared in blocks. A block holds the classes that gather around the same
-hub, the class that shares most with others; large clusters are cut into parts that meet pairwise. So no
+hub, the class that shares most with others, or around the hub of that hub; large clusters are cut into parts that meet pairwise. So no
 pair of documents ever becomes a row: a block returns only the links that hold it together.
 """
 
@@ -27,6 +27,7 @@ from kpi_ledger.session import written
 HASHES, ROWS, BITS = 128, 4, 4      # at 75 % similarity, all 32 bands miss once in 200,000 pairs
 SLACK = 0.2                         # five standard deviations of the estimate
 PART = 1024                         # classes per part of a block
+CLIMBS = 3                          # a hub may have a hub of its own; each climb doubles the steps followed
 SMALL = 2_000_000                   # up to so many ids (16 MB) are sent to every executor
 
 _random = np.random.default_rng(7)
@@ -124,7 +125,9 @@ def _blocks(classes: DataFrame) -> DataFrame:
     shared = shared.join(shared.groupBy("id").agg(F.sum("n").alias("weight")), "id")
     hubs = shared.groupBy("band").agg(F.max(F.struct("weight", -F.col("id"))).alias("hub"))
     around = shared.join(hubs, "band").groupBy("id").agg((-F.max("hub")["col2"]).alias("cluster"))
-    around = written(around, "clusters")
+    for _ in range(CLIMBS):
+        up = around.select(F.col("id").alias("cluster"), F.col("cluster").alias("above"))
+        around = written(around.join(up, "cluster").select("id", F.col("above").alias("cluster")), "clusters")
     parts = around.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
     placed = written(around.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))), "parts")
 
