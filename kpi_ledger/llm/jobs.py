@@ -13,6 +13,7 @@ from kpi_ledger.llm import (
     page_text,
     personal_data,
     quality_rules,
+    repeated_text,
     sharding,
     source_mix,
     token_counts,
@@ -91,3 +92,8 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector among all others."""
     return vector_search.neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
+
+
+def cut_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that occur more than once."""
+    return repeated_text.cut(_table(spark, folder, "documents")).drop("kept")

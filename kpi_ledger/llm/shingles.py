@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 SIZE = 5
 _random = np.random.default_rng(20240229)
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
+_EXACT = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]            # A-Z count as a-z
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -30,6 +33,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
+def byte_hashes(text: bytes) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the bytes from each start to each end, in constant time per string."""
+    data = np.frombuffer(text, np.uint8)
+    power, inverse = _powers(len(data) + 1)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_EXACT[data] * power[:len(data)])])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """One 64-bit hash per word, a run of bytes other than ASCII white space; A-Z count as a-z."""
     data = np.frombuffer(text, np.uint8)
