@@ -48,18 +48,31 @@ def anchors(text: bytes, length: int = LENGTH, prefix: int = PREFIX) -> tuple[np
     return ranks[at].view(np.int64), whole.view(np.int64), first, last
 
 
-def removed(size: int, ranges: list[dict], length: int) -> np.ndarray:
-    """Start and end of every stretch of bytes covered by the windows of ``ranges``."""
+def removed(size: int, ranges: np.ndarray, length: int) -> np.ndarray:
+    """Start and end of every stretch of bytes covered by the windows of ``ranges`` (first << 32 | last)."""
     change = np.zeros(size + 1, np.int64)
-    np.add.at(change, [r["first"] for r in ranges], 1)
-    np.add.at(change, [r["last"] + length for r in ranges], -1)
+    np.add.at(change, ranges >> 32, 1)
+    np.add.at(change, (ranges & 0xFFFFFFFF) + length, -1)
     return np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False)).reshape(-1, 2)
 
 
+def _arrays(column: pa.Array) -> Iterator[np.ndarray]:
+    """The lists of numbers of ``column``, none for a null."""
+    return (np.zeros(0, np.int64) if x.values is None else x.values.to_numpy() for x in column)
+
+
 def _table(columns: dict[str, list]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({k: np.concatenate(v) if v else np.zeros(0, np.int64) for k, v in columns.items()})
 
 
+def _runs(windows: DataFrame) -> DataFrame:
+    """``windows`` (id, first, last) with adjoining ones joined."""
+    in_order = Window.partitionBy("id").orderBy("first", "last")
+    new = F.coalesce(F.col("first") > F.lag("last").over(in_order) + 1, F.lit(True)).cast("int")
+    return (windows.withColumn("new", new).withColumn("run", F.sum("new").over(in_order)).groupBy("id", "run")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last")))
+
+
 def _with_ranges(docs: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
     """``docs`` with the array ``ranges`` of each document. Texts are shuffled only if there are many."""
     ranges = written(ranges, "ranges")
@@ -88,8 +101,8 @@ def cut(docs: DataFrame, length: int = LENGTH, prefix: int = PREFIX, key: str =
     def second_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[str, list] = {c: [] for c in ("rank", "id", "first")}
-            for i, t, ranges in zip(*(c.to_pylist() for c in batch.columns)):
-                starts = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in ranges]))
+            for i, t, ranges in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _arrays(batch.column(2))):
+                starts = np.unique(np.concatenate([np.arange(r >> 32, (r & 0xFFFFFFFF) + 1) for r in ranges]))
                 ranks = byte_hashes(t)(starts, starts + length).view(np.int64)
                 for column, values in zip(out.values(), (ranks, np.full(len(starts), i), starts)):
                     column.append(values)
@@ -98,8 +111,8 @@ def cut(docs: DataFrame, length: int = LENGTH, prefix: int = PREFIX, key: str =
     def last_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for t, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist()):
-                spans = removed(len(t), ranges or [], length).tolist()
+            for t, ranges in zip(batch.column("text").to_pylist(), _arrays(batch.column("ranges"))):
+                spans = removed(len(t), ranges, length).tolist()
                 kept = b"".join(t[a:b] for a, b in zip([0, *(e for _, e in spans)], [*(s for s, _ in spans), len(t)]))
                 rows.append((len(t), len(t) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept))
             columns = zip(*rows) if rows else [()] * 5
@@ -109,18 +122,21 @@ def cut(docs: DataFrame, length: int = LENGTH, prefix: int = PREFIX, key: str =
     schema = T.StructType([T.StructField("key", docs.schema["key"].dataType), T.StructField("n_bytes", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
                            T.StructField("kept_sha256", T.StringType()), T.StructField("kept", T.BinaryType())])
-    alike = Window.partitionBy("rank")
+    alike, equal = Window.partitionBy("rank"), Window.partitionBy("rank", "whole")
     places = docs.select("id", "text").mapInArrow(first_round, "rank long, whole long, id long, first long, last long")
-    places = written(places.select("*", F.count(F.lit(1)).over(alike).alias("n"), (F.min("whole").over(alike) == F.max("whole").over(
-        alike)).alias("settled")).filter("n > 1").select("id", "first", "last", "settled"), "anchors")
+    places = written(places.select(
+        "id", "first", "last", F.count(F.lit(1)).over(alike).alias("n"), F.count(F.lit(1)).over(equal).alias("copies"),
+        F.row_number().over(equal.orderBy("id", "first")).alias("copy")).filter("n > 1"), "anchors")
 
     def by_document(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+        ranges = F.collect_set(F.shiftleft("first", 32).bitwiseOR(F.col("last")))
+        return rows.groupBy("id").agg(ranges.alias("ranges"))
 
-    # Where all that surrounds an anchor is alike, its windows are too; the others are ranked one by one.
-    again = _with_ranges(docs.select("id", "text"), by_document(places.filter("NOT settled")), "inner")
+    # Where all that surrounds two anchors is alike, so are their windows. Among surroundings that
+    # differ, one copy of each is ranked window by window.
+    again = _with_ranges(docs.select("id", "text"), by_document(places.filter("n > copies AND copy = 1")), "inner")
     again = again.select("id", "text", "ranges").mapInArrow(second_round, "rank long, id long, first long")
-    again = again.withColumn("n", F.count(F.lit(1)).over(alike)).filter("n > 1").select("id", "first", F.col("first").alias("last"))
-    found = by_document(places.filter("settled").select("id", "first", "last").unionByName(again))
-    result = _with_ranges(docs, found, "left").select("key", "text", "ranges").mapInArrow(last_round, schema)
+    again = again.withColumn("n", F.count(F.lit(1)).over(alike)).filter("n > 1").select("id", "first")
+    windows = places.filter("copies > 1").select("id", "first", "last").unionByName(again.withColumn("last", F.col("first")))
+    result = _with_ranges(docs, by_document(_runs(windows)), "left").select("key", "text", "ranges").mapInArrow(last_round, schema)
     return result.withColumnRenamed("key", key)
