@@ -20,7 +20,7 @@ from kpi_ledger.plans.models import Models
 from kpi_ledger.plans.warehouse import Warehouse
 from kpi_ledger.session import run_folder
 from kpi_ledger.sources import csv_io, documents, seeds
-from kpi_ledger.sources.tables import Tables
+from kpi_ledger.sources.tables import Tables, table_path
 
 UTC = dt.timezone.utc
 
@@ -194,7 +194,11 @@ def check_units(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).quality_report()
+    """Results of the whole check suite; the review pivot is published only when no error check fails."""
+    t = Tables(spark, folder)
+    wh = _warehouse(spark)
+    wh.build_fact(t.raw_extractions, t.entity_map, force_full=True)
+    return wh.build_marts(t.raw_extractions, t.entity_map, t.metric_dictionary, full_rebuild=True).quality_report
 
 
 # -- report files and harvesting ------------------------------------------------------------
@@ -425,8 +429,8 @@ def streaming_raw_to_fact(spark: SparkSession, folder: str) -> DataFrame:
 
     t = Tables(spark, folder)
     wh = _warehouse(spark)
-    query = start_raw_to_fact(spark, folder, wh, t.entity_map, wh.path("_checkpoints/raw_to_fact"),
-                              file_glob="raw_extractions.parquet")
+    query = start_raw_to_fact(spark, table_path(folder, "raw_extractions"), wh, t.entity_map,
+                              wh.path("_checkpoints/raw_to_fact"))
     query.awaitTermination()
     return wh.fact().filter(fact_ops.key_not_null(wh.fact())).select(*BUILD_COLUMNS)
 
@@ -438,7 +442,7 @@ def streaming_document_ingest(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     wh = _warehouse(spark)
     wh.seed_raw(t.raw_extractions, t.document_notes)
-    query = start_document_ingest(spark, folder, wh, t.extraction_results, t.metric_dictionary, BATCH_AT,
-                                  wh.path("_checkpoints/document_ingest"), file_glob="report_files.parquet")
+    query = start_document_ingest(spark, table_path(folder, "report_files"), wh, t.extraction_results, t.metric_dictionary, BATCH_AT,
+                                  wh.path("_checkpoints/document_ingest"))
     query.awaitTermination()
     return wh.raw().filter(F.col("loaded_at") == F.lit(BATCH_AT))

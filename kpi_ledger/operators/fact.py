@@ -1,10 +1,9 @@
 """The snapshot fact: one row per (company, quarter, metric) with its winning observation.
 
-Winner, evidence and flags come out of one hash aggregation per key: ``min`` over a struct
-whose leading fields are the precedence order picks the winner (partial aggregation runs
-map-side, so a company that files many unit reports does not pile up in one task), and the
-distinct-value count is planned by Spark as a second, pre-aggregated level keyed by
-(key, value), which spreads a hot key over its values.
+Winner, evidence and flags come out of one aggregation and one exchange per key: ``min`` over a
+struct whose leading fields are the precedence order picks the winner, and the least and greatest
+value tell whether sources disagree. Partial aggregation runs map-side, so a company that files many
+unit reports does not pile up in one task. Only the evidence counts the distinct values.
 """
 
 from __future__ import annotations
@@ -34,6 +33,12 @@ FACT_COLUMNS = [
     "possible_restatement", "notes", "max_loaded_at", "metric_key",
 ]
 
+FACT_SCHEMA = """canonical_company string, period string, period_year int, period_quarter int, period_sort double,
+    canonical_metric string, currency string, value_num double, unit string, value_raw string, reported_label string,
+    source_file string, source_type string, provenance string, verification string, n_sources bigint,
+    has_cross_source_check boolean, cross_source_agrees boolean, possible_restatement boolean, notes string,
+    max_loaded_at timestamp, metric_key string"""
+
 EPOCH_MARK = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -44,13 +49,13 @@ def provenance_rank(col: Column) -> Column:
     return expr
 
 
-def _key_aggregate(observations: DataFrame) -> DataFrame:
+def _key_aggregate(observations: DataFrame, *more: Column) -> DataFrame:
     winner = F.min(F.struct(provenance_rank(F.col("provenance")).alias("rank"),
                             *[F.col(c) for c in TIE_BREAK + WINNER_EXTRA]))
     return observations.groupBy(*KEY).agg(
         winner.alias("w"),
         F.count(F.lit(1)).alias("n_sources"),
-        F.count_distinct("value_num").alias("n_distinct_values"),
+        F.min("value_num").alias("least"), F.max("value_num").alias("greatest"), *more,
         F.bool_or(F.col("provenance") == "prior_column").alias("has_prior_column_source"),
         F.max("loaded_at").alias("max_loaded_at"),
     ).withColumn("has_prior_column_source", F.coalesce("has_prior_column_source", F.lit(False)))
@@ -59,9 +64,10 @@ def _key_aggregate(observations: DataFrame) -> DataFrame:
 def _flags(df: DataFrame) -> DataFrame:
     multi = F.col("n_sources") > 1
     return (df.withColumn("has_cross_source_check", multi)
-            .withColumn("cross_source_agrees", F.col("n_distinct_values") == 1)
+            .withColumn("cross_source_agrees", F.coalesce(F.col("least") == F.col("greatest"), F.lit(False)))
             .withColumn("possible_restatement",
-                        multi & (F.col("n_distinct_values") > 1) & F.col("has_prior_column_source")))
+                        multi & F.coalesce(F.col("least") < F.col("greatest"), F.lit(False))
+                        & F.col("has_prior_column_source")))
 
 
 def metric_key(company: Column, period: Column, metric: Column) -> Column:
@@ -87,13 +93,13 @@ def select_by_precedence(observations: DataFrame) -> DataFrame:
 
 def source_evidence(observations: DataFrame) -> DataFrame:
     """Observation count, distinct values, prior-column presence and latest load per key."""
-    return _key_aggregate(observations).select(
+    return _key_aggregate(observations, F.count_distinct("value_num").alias("n_distinct_values")).select(
         *KEY, "n_sources", "n_distinct_values", "has_prior_column_source", "max_loaded_at")
 
 
 def restatement_flags(observations: DataFrame) -> DataFrame:
     """Cross-source check, agreement and possible-restatement flags per key."""
-    return _flags(source_evidence(observations)).select(
+    return _flags(_key_aggregate(observations)).select(
         *KEY, "has_cross_source_check", "cross_source_agrees", "possible_restatement")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kpi_ledger.operators import extract, harvest, reconcile
 from kpi_ledger.operators import fact as fact_ops
-from kpi_ledger.plans.warehouse import BuildResult, Warehouse, entity_map_fingerprint
+from kpi_ledger.plans.warehouse import BuildResult, Warehouse, entity_map_fingerprint, load_id
 from kpi_ledger.schemas import EXTRACTION_ROW_COLUMNS, NOTE_COLUMNS
 from kpi_ledger.sources import csv_io, documents, seeds
 
@@ -72,7 +72,8 @@ def documents_to_raw_load(wh: Warehouse, report_files: DataFrame, extraction_res
     """
     spark = wh.spark
     listed = documents.scan_documents(report_files)
-    known = wh.loaded_files(batch_at)
+    batch = load_id(listed, batch_at)
+    known = wh.loaded_files(batch)
     files = report_files.join(listed, "source_file", "left_semi").join(known, "source_file", "left_anti")
     validated = extract.validate_extraction(extraction_results, seeds.metric_names(dictionary))
     # Written once: rejects, grading and notes all read the validated responses.
@@ -87,7 +88,7 @@ def documents_to_raw_load(wh: Warehouse, report_files: DataFrame, extraction_res
     graded = wh.write_table("graded_rows", graded)
     notes = extract.unpivot_notes(usable)
     export_extractions(spark, graded, notes, wh.path("exports"))
-    appended = wh.append_new_files(graded, notes, batch_at)
+    appended = wh.append_new_files(graded, notes, batch_at, batch)
     audit = wh.write_table("load_audit", wh.load_audit(batch_at))
     review = wh.write_table("review_queue", reconcile.review_queue(graded))
     return ExtractionRun(appended, rejected, audit, review)

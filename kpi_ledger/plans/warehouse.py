@@ -3,22 +3,23 @@
 Layout under ``root``:
 
 * ``raw_extractions/``, ``document_notes/``: append-only, partitioned by ``load_batch``.
-  A batch is written by replacing its own partition, so re-running a batch (after a crash
-  or a replayed stream epoch) rewrites the same rows instead of adding them twice.
+  A load is named by its stamp and its files and replaces only its own partition: running it again
+  (after a crash or a replayed stream epoch) rewrites the same rows, and another load with the same
+  stamp adds to them.
 * ``fact/``: the snapshot fact, partitioned by ``period_year`` and ``period_quarter``.
 * ``dim_company/``, ``dim_metric/``, ``metric_pivot/``, ``quality_report/``: rebuilt in full.
 * ``_fact_marker/``: the high-water mark and the entity-map fingerprint, written last.
+* ``_staging/fact/`` and ``_fact_swap/``: the last staged partitions, and whether they are in place.
 
-An incremental build rebuilds only the keys touched after the marker's high-water mark. The
-touched year/quarter partitions are staged first and then swapped in with dynamic partition
-overwrite; the marker is written after the fact, so a run that stops midway simply
-recomputes and rewrites the same partitions when it runs again.
+An incremental build rebuilds only the keys touched after the marker's high-water mark. New
+partitions are staged in full before any old one is replaced, and the swap is on record until it
+is complete. A run that stops midway leaves that record; the next one first finishes the swap from
+the staged copy, so no key is lost, and then builds on from the marker.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kpi_ledger.functions.periods import period_quarter, period_year
 from kpi_ledger.operators import fact as fact_ops
 from kpi_ledger.operators import marts, normalize
 from kpi_ledger.plans.models import Models
@@ -35,9 +37,7 @@ from kpi_ledger.session import checkpointed
 FACT_PARTITIONS = ["period_year", "period_quarter"]
 BATCH_COLUMN = "load_batch"
 
-# Up to this many distinct touched periods are turned into static scan filters.
-MAX_STATIC_PERIODS = 5_000
-
+SWAP_SCHEMA = "whole boolean, done boolean"
 MARKER_SCHEMA = T.StructType([T.StructField("high_water_mark", T.TimestampType()),
                               T.StructField("entity_map_fingerprint", T.StringType())])
 
@@ -54,6 +54,16 @@ def batch_id_col(stamp):
     return F.concat(F.lit("u"), F.unix_micros(stamp).cast("string"))
 
 
+def load_id(files: DataFrame, stamp: dt.datetime | None = None) -> str:
+    """Name of a load: its stamp, if it has one for all rows, and a fingerprint of its file names.
+
+    The same files give the same name, in any order.
+    """
+    names = files.select("source_file").distinct().agg(F.sum(F.xxhash64("source_file").cast("decimal(38,0)")))
+    total = int(names.first()[0] or 0) % (1 << 64)
+    return f"{batch_id(stamp)}-{total:016x}" if stamp else f"{total:016x}"
+
+
 def entity_map_fingerprint(entity_map: DataFrame) -> str:
     """Order-independent fingerprint of the entity map: row count and the sum of row hashes."""
     row_hash = F.xxhash64("reported_name", "canonical_company").cast("decimal(38,0)")
@@ -61,18 +71,6 @@ def entity_map_fingerprint(entity_map: DataFrame) -> str:
     return f"{n}:{total}"
 
 
-def period_year_of(period: str):
-    """Year of a period string by the typing rule (first four ASCII digits), or None."""
-    m = re.search(r"[0-9]{4}", period)
-    return int(m.group(0)) if m else None
-
-
-def period_quarter_of(period: str):
-    """Quarter of a period string by the typing rule (first Q followed by 1-4), or None."""
-    m = re.search(r"Q([1-4])", period)
-    return int(m.group(1)) if m else None
-
-
 def partition_filter(parts) -> Column:
     """Predicate selecting the fact partitions ``(year, quarter)``; None stands for null."""
     def eq(col: str, value) -> Column:
@@ -139,30 +137,29 @@ class Warehouse:
          .partitionBy(BATCH_COLUMN).parquet(self.path(name)))
 
     def seed_raw(self, raw: DataFrame, notes: DataFrame | None = None) -> None:
-        """Write already-stamped rows (and notes, if given), one partition per load stamp."""
-        stamp = batch_id_col(F.col("loaded_at"))
+        """Write already-stamped rows (and notes, if given), one partition per load and stamp."""
+        stamp = F.concat(batch_id_col(F.col("loaded_at")), F.lit(f"-{load_id(raw)}"))
         self._write_batches("raw_extractions", raw.select(*RAW_COLUMNS).withColumn(BATCH_COLUMN, stamp))
         if notes is not None:
             self._write_batches("document_notes", notes.select(*DOCUMENT_NOTES.fieldNames())
                                 .withColumn(BATCH_COLUMN, stamp))
 
-    def loaded_files(self, batch_at: dt.datetime) -> DataFrame:
-        """Files already in the raw table, apart from the batch stamped ``batch_at`` itself (so a
-        re-run of that batch sees the same new files)."""
-        return (self.raw_with_batches().filter(F.col(BATCH_COLUMN) != batch_id(batch_at))
-                .select("source_file").distinct())
+    def loaded_files(self, batch: str) -> DataFrame:
+        """Files that other loads than ``batch`` have put in the raw table, so that a load that runs
+        again sees the same new files."""
+        return self.raw_with_batches().filter(F.col(BATCH_COLUMN) != batch).select("source_file").distinct()
 
     def append_new_files(self, graded: DataFrame, notes: DataFrame, batch_at: dt.datetime,
                          batch: str | None = None) -> DataFrame:
         """Append rows and notes of files not yet loaded, stamped ``batch_at``.
 
-        Files already in a table (in any other batch) are skipped whole, even if their
-        content changed; repeats inside a new file are kept; ``''`` notes become null.
-        Returns the rows of this batch as written.
+        Files of any other load are skipped whole, even if their content changed; repeats inside a new
+        file are kept; ``''`` notes become null. ``batch`` names the load, by default after its stamp
+        and files. Returns the rows of this load as written.
         """
-        batch = batch or batch_id(batch_at)
+        batch = batch or load_id(graded, batch_at)
         stamp = F.lit(batch_at).cast("timestamp")
-        known_raw = self.raw_with_batches().filter(F.col(BATCH_COLUMN) != batch).select("source_file").distinct()
+        known_raw = self.loaded_files(batch)
         new_rows = (graded.filter(F.col("source_file").isNotNull())
                     .join(known_raw, "source_file", "left_anti")
                     .withColumn("notes", F.nullif(F.col("notes"), F.lit("")))
@@ -200,7 +197,8 @@ class Warehouse:
     # -- fact -------------------------------------------------------------------------------
 
     def fact(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("fact")).select(*fact_ops.FACT_COLUMNS)
+        return (self.spark.read.schema(fact_ops.FACT_SCHEMA).parquet(self.path("fact"))
+                .select(*fact_ops.FACT_COLUMNS))
 
     @staticmethod
     def _by_quarter(rows: DataFrame) -> DataFrame:
@@ -208,17 +206,32 @@ class Warehouse:
         # so each quarter gets a few well-sized files instead of one file per task.
         return rows.hint("rebalance", *FACT_PARTITIONS)
 
-    def _write_fact_full(self, fact: DataFrame) -> None:
-        (self._by_quarter(fact).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(*FACT_PARTITIONS).parquet(self.path("fact")))
+    def _record_swap(self, whole: bool, done: bool) -> None:
+        self.spark.createDataFrame([(whole, done)], SWAP_SCHEMA).coalesce(1).write.mode("overwrite").json(
+            self.path("_fact_swap"))
 
-    def _write_fact_partitions(self, rows: DataFrame) -> None:
-        staging = self.path("_staging/fact")
+    def stage_fact(self, rows: DataFrame, whole: bool) -> None:
+        """Write ``rows`` beside the fact: all of it (``whole``), or every row of the quarters they touch."""
         (self._by_quarter(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(*FACT_PARTITIONS).parquet(staging))
-        staged = self.spark.read.parquet(staging).select(*fact_ops.FACT_COLUMNS)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*FACT_PARTITIONS).parquet(self.path("_staging/fact")))
+        self._record_swap(whole, done=False)
+
+    def finish_swap(self) -> None:
+        """Put the staged partitions in place, unless that is done. Doing it twice changes nothing."""
+        try:
+            swap = self.spark.read.schema(SWAP_SCHEMA).json(self.path("_fact_swap")).first()
+        except AnalysisException:
+            return
+        if swap is None or swap["done"]:
+            return
+        staged = self.spark.read.schema(fact_ops.FACT_SCHEMA).parquet(self.path("_staging/fact"))
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "static" if swap["whole"] else "dynamic")
          .partitionBy(*FACT_PARTITIONS).parquet(self.path("fact")))
+        self._record_swap(swap["whole"], done=True)
+
+    def replace_fact(self, rows: DataFrame, whole: bool) -> None:
+        self.stage_fact(rows, whole)
+        self.finish_swap()
 
     def build_fact(self, raw: DataFrame, entity_map: DataFrame, force_full: bool = False,
                    fingerprint: str | None = None) -> bool:
@@ -228,12 +241,13 @@ class Warehouse:
         fingerprint changed (renames stamp no rows, so an incremental build would keep stale
         names); otherwise rebuild only the keys touched after the high-water mark.
         """
+        self.finish_swap()
         fingerprint = fingerprint or entity_map_fingerprint(entity_map)
         marker = self.read_marker()
         observations = normalize.metric_observations(raw, entity_map)
         full = force_full or marker is None or marker.entity_map_fingerprint != fingerprint
         if full:
-            self._write_fact_full(fact_ops.snapshot_fact(observations))
+            self.replace_fact(fact_ops.snapshot_fact(observations), whole=True)
         else:
             self._upsert(observations, marker.high_water_mark)
         mark = fact_ops.high_water_mark(self.fact())
@@ -244,18 +258,12 @@ class Warehouse:
         """Rows of every partition holding a key in ``keys`` after rebuilding those keys from
         all their observations; the partition's other rows are kept as they are.
 
-        The touched keys are checkpointed once, and their quarters (a set bounded by the
-        calendar) become static filters: partition pruning on the fact and a ``period``
-        filter pushed into the raw scan, so a batch reads only the quarters it touches.
+        The touched keys are checkpointed once. Their quarters, at most four for each four-digit year
+        and those that name none, become a static filter, so only the partitions concerned are read.
         """
         keys = checkpointed(keys)
-        periods = [r[0] for r in keys.select("period").distinct().limit(MAX_STATIC_PERIODS + 1).collect()]
-        if len(periods) <= MAX_STATIC_PERIODS:
-            observations = observations.filter(F.col("period").isin(periods))
-            parts = {(period_year_of(p), period_quarter_of(p)) for p in periods}
-            current = self.fact().filter(partition_filter(parts))
-        else:
-            current = self.fact()
+        parts = keys.select(period_year(F.col("period")), period_quarter(F.col("period"))).distinct().collect()
+        current = self.fact().filter(partition_filter(map(tuple, parts)))
         rebuilt = fact_ops.snapshot_fact(observations.join(keys, fact_ops.KEY, "left_semi"))
         kept = current.join(keys, fact_ops.KEY, "left_anti")
         return kept.unionByName(rebuilt).select(*fact_ops.FACT_COLUMNS)
@@ -265,7 +273,7 @@ class Warehouse:
 
     def upsert_keys(self, observations: DataFrame, keys: DataFrame) -> None:
         """Rebuild ``keys`` (non-null parts) and swap their year/quarter partitions into the fact."""
-        self._write_fact_partitions(self.staged_upsert(observations, keys))
+        self.replace_fact(self.staged_upsert(observations, keys), whole=False)
 
     # -- dimensions, pivot and checks ------------------------------------------------------
 

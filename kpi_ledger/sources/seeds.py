@@ -7,10 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The metric dictionary is a closed list of a handful of metrics; refuse to pull anything
-# larger than this to the driver.
-MAX_DICTIONARY_ROWS = 10_000
-
 
 def load_seeds(entity_map: DataFrame, metric_dictionary: DataFrame) -> DataFrame:
     """Row and distinct-key counts of both seeds, one aggregation pass each."""
@@ -26,10 +22,7 @@ def load_seeds(entity_map: DataFrame, metric_dictionary: DataFrame) -> DataFrame
 
 def metric_names(metric_dictionary: DataFrame) -> list[str]:
     """The canonical metric names, for closed-domain checks (a fixed, tiny list)."""
-    rows = metric_dictionary.select("canonical_metric").distinct().limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError("metric dictionary is larger than a closed metric list can be")
-    return sorted(r[0] for r in rows if r[0] is not None)
+    return metric_dictionary.agg(F.sort_array(F.collect_set("canonical_metric"))).first()[0]
 
 
 LOAD_SEEDS_SQL = """

@@ -30,16 +30,12 @@ def ingest_report_batch(wh: Warehouse, files: DataFrame, epoch_id: int, validate
 
 def start_document_ingest(spark: SparkSession, source: str, wh: Warehouse, extraction_results: DataFrame,
                           dictionary: DataFrame, batch_at: dt.datetime, checkpoint: str,
-                          max_files_per_trigger: int | None = None,
-                          file_glob: str | None = None) -> StreamingQuery:
-    """Start the stream over Parquet files of report files in the folder ``source`` (optionally only
-    names matching ``file_glob``)."""
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream over the Parquet table ``source`` of report files: a single file or a folder of part files."""
     validated = extract.validate_extraction(extraction_results, seeds.metric_names(dictionary))
     reader = spark.readStream.schema(REPORT_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source)
     return (stream.writeStream
             .foreachBatch(lambda df, epoch: ingest_report_batch(wh, df, epoch, validated, batch_at))

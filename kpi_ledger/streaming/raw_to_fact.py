@@ -23,11 +23,12 @@ def apply_raw_batch(wh: Warehouse, batch: DataFrame, epoch_id: int, entity_map:
     """Append one micro-batch of raw rows and upsert the fact keys it touches."""
     rows = batch.select(*RAW_COLUMNS).withColumn(BATCH_COLUMN, F.lit(f"stream-{epoch_id:010d}"))
     wh._write_batches("raw_extractions", rows)
+    wh.finish_swap()
     observations = normalize.metric_observations(wh.raw(), entity_map)
     marker = wh.read_marker()
     fingerprint = entity_map_fingerprint(entity_map)
     if marker is None or marker.entity_map_fingerprint != fingerprint:
-        wh._write_fact_full(fact_ops.snapshot_fact(observations))
+        wh.replace_fact(fact_ops.snapshot_fact(observations), whole=True)
     else:
         batch_obs = normalize.metric_observations(batch, entity_map)
         keys = batch_obs.filter(fact_ops.key_not_null(batch_obs)).select(*fact_ops.KEY).distinct()
@@ -36,15 +37,11 @@ def apply_raw_batch(wh: Warehouse, batch: DataFrame, epoch_id: int, entity_map:
 
 
 def start_raw_to_fact(spark: SparkSession, source: str, wh: Warehouse, entity_map: DataFrame, checkpoint: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None,
-                      file_glob: str | None = None) -> StreamingQuery:
-    """Start the stream over Parquet files of raw rows in the folder ``source`` (optionally only
-    names matching ``file_glob``)."""
+                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream over the Parquet table ``source`` of raw rows: a single file or a folder of part files."""
     reader = spark.readStream.schema(RAW_EXTRACTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source)
     writer = (stream.writeStream.foreachBatch(lambda df, epoch: apply_raw_batch(wh, df, epoch, entity_map))
               .option("checkpointLocation", checkpoint))

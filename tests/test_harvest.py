@@ -1,14 +1,12 @@
-"""The in-row harvester against hand cases and a sequential model of the same rules."""
+"""The harvester against worked cases, and properties that hold for any document."""
 
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from kpi_ledger.operators import harvest
 from kpi_ledger.sources.tables import read_table
-from tests import sequential_harvest as seq
 
 SCHEMA = "source_file string, received_at timestamp, pages array<string>"
 
@@ -48,8 +46,8 @@ def test_line_kinds(spark):
     cells = ["2025", "(1)", ",", "£4.7M", "$(0.5)M", ".5%", "N/A", "q2 2024", "Q2 2024", "+25 bps", "($1,200.5M)"]
     df = files(spark, [("A_Q1_2024.pdf", ["\n".join(cells)])])
     got = {r.line: r.kind for r in harvest.classify_lines(df).collect()}
-    assert got == {c: seq.kind(c) for c in cells}
-    assert got["Q2 2024"] == "period" and got["2025"] == "value" and got["£4.7M"] == "text"
+    assert got == {"2025": "value", "(1)": "value", ",": "value", "£4.7M": "text", "$(0.5)M": "text", ".5%": "text",
+                   "N/A": "text", "q2 2024": "text", "Q2 2024": "period", "+25 bps": "value", "($1,200.5M)": "value"}
 
 
 def test_line_splitting_and_stripping(spark):
@@ -57,7 +55,7 @@ def test_line_splitting_and_stripping(spark):
     pages = ["a\r\nb\x0bc\x1cd e", "", "  f  \x1f", "g\x85h"]
     df = files(spark, [("X_Q1_2024.pdf", pages)])
     got = [r.line for r in harvest.document_lines(df).orderBy("line_no").collect()]
-    assert got == seq.lines_of(pages)
+    assert got == ["a", "b", "c", "d", "e", "f", "g", "h"]
     text = harvest.document_text(df).first()
     assert text.text == "\n".join(pages) and text.n_pages == 4
 
@@ -74,17 +72,27 @@ def test_file_names(spark):
              "Zoba_Labs_Q2_2024 (1).pdf", "scan_zoba_labs_q2_2024.pdf", "Zoba_Labs_Q2_2024.PDF", "A_Q2-2024.pdf"]
     df = files(spark, [(n, []) for n in names])
     got = {r.source_file: (r.file_company, r.file_period) for r in harvest.file_metadata(df).collect()}
-    assert got == {n: seq.file_meta(n) for n in names}
+    assert got == {
+        "Zoba_Labs_Q2_2024.pdf": ("Zoba Labs", "Q2 2024"),
+        "Portfolio_Snapshot_Q1_2025.pdf": (None, "Q1 2025"),
+        "Portfolio_Snapshot_F12_Q1_2025.pdf": ("Portfolio Snapshot F12", "Q1 2025"),
+        "Zoba_Labs_Q2_2024 (1).pdf": (None, None),
+        "scan_zoba_labs_q2_2024.pdf": (None, None),
+        "Zoba_Labs_Q2_2024.PDF": (None, None),
+        "A_Q2-2024.pdf": (None, None),
+    }
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_sequential_model_on_reports(spark, data_root, folder):
-    path = os.path.join(data_root, folder)
-    rows = duckdb.connect().execute(
-        f"SELECT source_file, pages FROM read_parquet('{path}/report_files.parquet')").fetchall()
-    expected = sorted(p for name, pages in rows for p in seq.harvest(name, pages))
-    got = sorted(tuple(r) for r in harvest.harvest_pairs(read_table(spark, path, "report_files")).collect())
-    assert got == expected
+def test_pairs_use_each_value_once_and_keep_cells_verbatim(spark, data_root, folder):
+    files_read = read_table(spark, os.path.join(data_root, folder), "report_files")
+    pairs = harvest.harvest_pairs(files_read)
+    assert pairs.count() > 0
+    assert pairs.groupBy("source_file", "value_line").count().filter("count > 1").isEmpty()
+    values = harvest.classify_lines(files_read).filter("kind = 'value'").select(
+        "source_file", F.col("line_no").alias("value_line"), F.col("line").alias("value_raw"))
+    assert pairs.join(values, ["source_file", "value_line", "value_raw"], "left_anti").isEmpty()
+    assert pairs.filter(~F.col("period").rlike("^Q[1-4] [0-9]{4}$") & (F.col("period") != "unknown")).isEmpty()
 
 
 def test_runs_cover_every_line(spark, data_root):

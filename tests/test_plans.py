@@ -44,3 +44,12 @@ def test_columns_are_pruned_at_the_scan(spark, sf_small):
 def test_filters_reach_the_scan(spark, sf_small):
     plan = plan_of(jobs.observation_trail(spark, sf_small))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(period,Q2 2024\)", plan)
+
+
+def test_the_fact_needs_one_exchange(spark, sf_small):
+    from kpi_ledger.operators import fact, normalize
+    from kpi_ledger.sources.tables import Tables
+
+    t = Tables(spark, sf_small)
+    plan = plan_of(fact.snapshot_fact(normalize.metric_observations(t.raw_extractions, t.entity_map)))
+    assert len(re.findall(r"Exchange hashpartitioning\(canonical_company", plan)) == 1

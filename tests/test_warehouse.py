@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from kpi_ledger.operators import extract, fact, harvest, normalize, reconcile
 from kpi_ledger.plans import runs
-from kpi_ledger.plans.warehouse import Warehouse
+from kpi_ledger.plans.warehouse import FACT_PARTITIONS, Warehouse
 from kpi_ledger.schemas import DOCUMENT_NOTES, EXTRACTION_ROW_COLUMNS
+from kpi_ledger.session import written
 from kpi_ledger.sources import csv_io, seeds
 from kpi_ledger.sources.tables import Tables
 from kpi_ledger.streaming.raw_to_fact import start_raw_to_fact
@@ -90,19 +91,16 @@ def test_stream_in_several_epochs_builds_the_fact(spark, sf_small):
               dt.datetime(2024, 1, 1, tzinfo=UTC), dt.datetime(2030, 1, 1, tzinfo=UTC)]
     for i, (lo, hi) in enumerate([(bounds[1], bounds[2]), (bounds[0], bounds[1]), (bounds[2], bounds[3])]):
         part = raw.filter((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi)))
-        part.coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
-        os.system(f"cp {landing}/part{i}/*.parquet {landing}/batch{i}.parquet")
+        part.coalesce(1).write.mode("append").parquet(landing)
     wh = fresh(spark)
-    q = start_raw_to_fact(spark, landing, wh, t.entity_map, wh.path("_cp"), max_files_per_trigger=1,
-                          file_glob="batch*.parquet")
+    q = start_raw_to_fact(spark, landing, wh, t.entity_map, wh.path("_cp"), max_files_per_trigger=1)
     q.awaitTermination()
     assert len(q.recentProgress) >= 3
     full = fact.snapshot_fact(normalize.metric_observations(raw, t.entity_map))
     cols = fact.FACT_COLUMNS
     assert rows_of(non_null_keys(wh.fact()), cols) == rows_of(non_null_keys(full), cols)
     # A restarted stream finds nothing new and changes nothing.
-    q2 = start_raw_to_fact(spark, landing, wh, t.entity_map, wh.path("_cp"), max_files_per_trigger=1,
-                           file_glob="batch*.parquet")
+    q2 = start_raw_to_fact(spark, landing, wh, t.entity_map, wh.path("_cp"), max_files_per_trigger=1)
     q2.awaitTermination()
     assert wh.raw().count() == raw.count()
 
@@ -112,3 +110,42 @@ def test_no_notes_needed_for_seed(spark, sf_small):
     wh = fresh(spark)
     wh.seed_raw(t.raw_extractions.limit(0), spark.createDataFrame([], DOCUMENT_NOTES))
     assert wh.raw().count() == 0
+
+
+def test_stop_in_the_middle_of_a_swap_loses_no_key(spark, sf_small):
+    t = Tables(spark, sf_small)
+    wh = fresh(spark)
+    before = F.col("loaded_at") < F.lit(dt.datetime(2025, 1, 1, tzinfo=UTC))
+    wh.seed_raw(t.raw_extractions.filter(before))
+    wh.build_fact(wh.raw(), t.entity_map)
+    wh.seed_raw(t.raw_extractions.filter(~before))
+    observations = normalize.metric_observations(wh.raw(), t.entity_map)
+    keys = fact.touched_keys(observations, wh.read_marker().high_water_mark)
+    wh.stage_fact(wh.staged_upsert(observations, keys), whole=False)
+    # The run stops here, with one touched quarter taken away and its new files not yet in place.
+    left = written(wh.fact().filter("NOT (period_year <=> 2024 AND period_quarter <=> 2)"), "left")
+    left.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*FACT_PARTITIONS).parquet(wh.path("fact"))
+    wh.build_fact(wh.raw(), t.entity_map)
+    full = fact.snapshot_fact(observations)
+    assert rows_of(non_null_keys(wh.fact()), fact.FACT_COLUMNS) == rows_of(non_null_keys(full), fact.FACT_COLUMNS)
+
+
+def test_incremental_build_from_an_empty_fact(spark, sf_small):
+    t = Tables(spark, sf_small)
+    result = runs.replay_from_cutoff(fresh(spark), t.raw_extractions, t.entity_map, t.metric_dictionary,
+                                     dt.datetime(1990, 1, 1, tzinfo=UTC), single_batch=True)
+    full = fact.snapshot_fact(normalize.metric_observations(t.raw_extractions, t.entity_map))
+    assert non_null_keys(result.fact).count() == non_null_keys(full).count()
+
+
+def test_loads_with_one_stamp_keep_each_other(spark):
+    # Made-up rows of two files.
+    stamp = dt.datetime(2026, 2, 1, tzinfo=UTC)
+    wh = fresh(spark)
+    none = spark.createDataFrame([], DOCUMENT_NOTES)
+    loads = [spark.createDataFrame([(f, "Acme", "Q2 2025", "USD", "arr", "ARR", "$5M", "pair", None)],
+                                   ", ".join(f"{c} string" for c in EXTRACTION_ROW_COLUMNS)) for f in ("a.pdf", "b.pdf")]
+    for rows in (*loads, loads[0], loads[1]):
+        assert wh.append_new_files(rows, none, stamp).count() == 1
+    assert sorted(r.source_file for r in wh.raw().collect()) == ["a.pdf", "b.pdf"]
+    assert wh.load_audit(stamp).first()["inserted"] == 2
