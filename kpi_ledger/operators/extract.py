@@ -237,14 +237,20 @@ def rule_extraction(report_files: DataFrame, aliases: DataFrame) -> DataFrame:
     return rule_extraction_from(harvested_documents(report_files), aliases)
 
 
+# A line that states the units of a table, not its company.
+UNITS_LINE = r"(?i)\b(amounts|figures|values)\b.*\bin\b|\bin (thousands|millions|billions)\b"
+
+
 def prose_metrics_from(docs: DataFrame, aliases: DataFrame) -> DataFrame:
     """Figures stated only in commentary: prose matches for metrics the file's tables lack."""
-    found = [F.struct(F.lit(metric).alias("canonical_metric"), F.lit(label).alias("reported_label"),
-                      F.try_element_at(F.regexp_extract_all(F.col("text"), F.lit(pattern), 1), F.lit(1))
-                      .alias("value_raw"))
-             for metric, label, pattern in PROSE_RULES]
+    def figures(metric: str, label: str, pattern: str) -> Column:
+        values = F.array_distinct(F.regexp_extract_all(F.col("text"), F.lit(pattern), 1))
+        return F.transform(values, lambda value: F.struct(
+            F.lit(metric).alias("canonical_metric"), F.lit(label).alias("reported_label"), value.alias("value_raw")))
+
+    found = F.flatten(F.array(*[figures(*rule) for rule in PROSE_RULES]))
     prose = (docs.filter(F.col("text").isNotNull())
-             .select("source_file", "file_company", "default_period", "currency", F.inline_outer(F.array(*found)))
+             .select("source_file", "file_company", "default_period", "currency", F.inline_outer(found))
              .filter(F.col("value_raw").isNotNull()))
     prose = prose.select(
         "source_file", F.col("file_company").alias("company_name"), F.col("default_period").alias("period"),
@@ -282,16 +288,17 @@ def detect_document_notes(report_files: DataFrame) -> DataFrame:
 
 def attribute_companies_from(docs: DataFrame) -> DataFrame:
     """Company per table: the file's company for single-company reports, else the line above the
-    table's header word (how snapshots title each company's table)."""
+    table's header word (how snapshots title each company's table), unless it states the units."""
     tables = F.array_distinct(F.transform("pairs", lambda p: F.struct(p["table_no"].alias("table_no"),
                                                                       p["heading"].alias("heading"))))
     rows = harvest.explode_array(docs.withColumn("_tables", tables), "_tables", "table_no", "source_file",
                                  "file_company")
+    own = F.when(~F.col("file_company").startswith("Portfolio Snapshot"), F.col("file_company"))
+    heading = F.when(~F.col("heading").rlike(UNITS_LINE), F.col("heading"))
     return rows.select(
         "source_file", "table_no",
-        F.coalesce(F.col("file_company"), F.col("heading")).alias("company_name"),
-        F.when(F.col("file_company").isNotNull(), "file_name")
-        .when(F.col("heading").isNotNull(), "table_heading").alias("attributed_by"))
+        F.coalesce(own, heading).alias("company_name"),
+        F.when(own.isNotNull(), "file_name").when(heading.isNotNull(), "table_heading").alias("attributed_by"))
 
 
 def attribute_companies(report_files: DataFrame) -> DataFrame:

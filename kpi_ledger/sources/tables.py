@@ -16,6 +16,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
+def stream_path(path: str) -> str:
+    """``path`` as a pattern that only it fits. A file stream takes a plain path for a folder; a pattern
+    may also name a table that is a single file."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 class Tables:
     """Lazy accessor for the input tables of one folder: ``Tables(spark, folder).raw_extractions``."""
 

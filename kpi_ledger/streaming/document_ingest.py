@@ -17,6 +17,7 @@ from kpi_ledger.operators import extract, harvest, reconcile
 from kpi_ledger.plans.warehouse import Warehouse, batch_id
 from kpi_ledger.schemas import REPORT_FILES
 from kpi_ledger.sources import seeds
+from kpi_ledger.sources.tables import stream_path
 
 
 def ingest_report_batch(wh: Warehouse, files: DataFrame, epoch_id: int, validated: DataFrame,
@@ -36,7 +37,7 @@ def start_document_ingest(spark: SparkSession, source: str, wh: Warehouse, extra
     reader = spark.readStream.schema(REPORT_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = reader.parquet(stream_path(source))
     return (stream.writeStream
             .foreachBatch(lambda df, epoch: ingest_report_batch(wh, df, epoch, validated, batch_at))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -17,6 +17,7 @@ from kpi_ledger.operators import fact as fact_ops
 from kpi_ledger.operators import normalize
 from kpi_ledger.plans.warehouse import BATCH_COLUMN, Marker, Warehouse, entity_map_fingerprint
 from kpi_ledger.schemas import RAW_COLUMNS, RAW_EXTRACTIONS
+from kpi_ledger.sources.tables import stream_path
 
 
 def apply_raw_batch(wh: Warehouse, batch: DataFrame, epoch_id: int, entity_map: DataFrame) -> None:
@@ -42,7 +43,7 @@ def start_raw_to_fact(spark: SparkSession, source: str, wh: Warehouse, entity_ma
     reader = spark.readStream.schema(RAW_EXTRACTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = reader.parquet(stream_path(source))
     writer = (stream.writeStream.foreachBatch(lambda df, epoch: apply_raw_batch(wh, df, epoch, entity_map))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -141,3 +141,12 @@ def test_snapshot_attribution_and_notes(spark):
     assert got == [(1, "Zoba Labs"), (2, "Zoke")]
     notes = {r.note_type: r.note for r in extract.detect_document_notes(rf).collect()}
     assert notes == {"entity_notes": "The company formerly reported as Zoka Networks now reports as a new name."}
+
+
+def test_companies_of_snapshot_tables(spark):
+    # Made-up snapshot of two companies, one table with a units line above it, and a company's own report.
+    page = "Acme\nMetric\nQ1 2025\nARR\n$5M\nNotes follow.\nAll amounts in millions (USD)\nMetric\nQ1 2025\nARR\n$7M"
+    files = spark.createDataFrame([("Portfolio_Snapshot_F12_Q1_2025.pdf", None, [page]), ("Beta_Q1_2025.pdf", None, [page])],
+                                  "source_file string, received_at timestamp, pages array<string>")
+    got = sorted((r.source_file[:4], r.company_name or "") for r in extract.attribute_companies(files).collect())
+    assert got == [("Beta", "Beta"), ("Beta", "Beta"), ("Port", ""), ("Port", "Acme")]
