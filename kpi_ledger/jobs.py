@@ -27,7 +27,7 @@ UTC = dt.timezone.utc
 # Parameters of the standard runs.
 CUTOFF = dt.datetime(2025, 1, 1, tzinfo=UTC)        # warehouse state before the latest batches
 BATCH_AT = dt.datetime(2026, 2, 1, tzinfo=UTC)      # stamp of a new load batch
-OLD_QUARTER_SORT = 2024.75                          # quarters before the cutoff's
+OLD_QUARTER_SORT = 2025.0                           # quarters before the cutoff's
 HISTORY_PREFIX, HISTORY_METRIC = "Quorvane", "arr"
 TRAIL_PREFIX, TRAIL_PERIOD = "Quorvane", "Q2 2024"
 REVIEW_ROWS = 40

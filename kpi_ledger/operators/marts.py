@@ -121,7 +121,7 @@ def restatement_review(fact: DataFrame, observations: DataFrame) -> DataFrame:
                          "own_values", "prior_values", "snapshot_values")
 
 
-def late_revision_keys(prior_fact: DataFrame, new_fact: DataFrame, old_quarter_sort: float = 2024.75) -> DataFrame:
+def late_revision_keys(prior_fact: DataFrame, new_fact: DataFrame, old_quarter_sort: float = 2025.0) -> DataFrame:
     """Keys whose value, winning file or source count changed, or that are new, after a batch."""
     old = prior_fact.select(*[F.col(k).alias(f"_o_{k}") for k in KEY],
                             F.col("value_num").alias("old_value_num"), F.col("source_file").alias("old_source_file"),
@@ -138,7 +138,7 @@ def late_revision_keys(prior_fact: DataFrame, new_fact: DataFrame, old_quarter_s
     return joined.filter(changed).select(
         *KEY, "old_value_num", F.col("value_num").alias("new_value_num"), "old_source_file",
         F.col("source_file").alias("new_source_file"), "old_n_sources", F.col("n_sources").alias("new_n_sources"),
-        (F.col("period_sort") < F.lit(old_quarter_sort)).alias("is_old_quarter"))
+        F.coalesce(F.col("period_sort") < old_quarter_sort, F.lit(False)).alias("is_old_quarter"))
 
 
 def unverified_fact_rows(fact: DataFrame) -> DataFrame:
@@ -285,7 +285,7 @@ def _late_revision_sql() -> str:
 WITH p AS ({_PRIOR_FACT_SQL}), n AS ({UPSERT_FACT_SQL})
 SELECT n.canonical_company, n.period, n.canonical_metric, p.value_num AS old_value_num,
        n.value_num AS new_value_num, p.source_file AS old_source_file, n.source_file AS new_source_file,
-       p.n_sources AS old_n_sources, n.n_sources AS new_n_sources, n.period_sort < 2024.75 AS is_old_quarter
+       p.n_sources AS old_n_sources, n.n_sources AS new_n_sources, coalesce(n.period_sort < 2025.0, false) AS is_old_quarter
 FROM n LEFT JOIN p ON n.canonical_company IS NOT DISTINCT FROM p.canonical_company
  AND n.period IS NOT DISTINCT FROM p.period AND n.canonical_metric IS NOT DISTINCT FROM p.canonical_metric
 WHERE p.canonical_metric IS NULL AND p.n_sources IS NULL

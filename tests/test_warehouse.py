@@ -1,7 +1,6 @@
 """Warehouse behaviour: incremental equals full, reloads change nothing, exports round-trip, streams."""
 
 import datetime as dt
-import os
 import tempfile
 
 import pytest
