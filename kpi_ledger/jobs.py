@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpi_ledger.operators import extract, harvest, marts, normalize, quality, reconcile
+from kpi_ledger.operators import entities, extract, harvest, history, marts, normalize, quality, reconcile
 from kpi_ledger.operators import fact as fact_ops
 from kpi_ledger.plans import runs
 from kpi_ledger.plans.models import Models
 from kpi_ledger.plans.warehouse import Warehouse
-from kpi_ledger.session import run_folder
+from kpi_ledger.session import run_folder, written
 from kpi_ledger.sources import csv_io, documents, seeds
 from kpi_ledger.sources.tables import Tables, table_path
 
@@ -170,6 +170,25 @@ def label_variant_inventory(spark: SparkSession, folder: str) -> DataFrame:
                                          t.metric_aliases)
 
 
+def fact_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Restated figures as versions, written as a table."""
+    return _warehouse(spark).write_table("fact_versions",
+                                         history.fact_versions(_models(spark, folder).metric_observations))
+
+
+def metric_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return history.metric_growth(_models(spark, folder).snapshot_fact)
+
+
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return history.reporting_gaps(_models(spark, folder).metric_observations)
+
+
+def entity_map_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return entities.entity_map_audit(t.raw_extractions, t.document_notes, t.entity_map)
+
+
 # -- checks ----------------------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,6 +361,14 @@ def extraction_quality_by_document(spark: SparkSession, folder: str) -> DataFram
     return reconcile.extraction_quality_by_document(harvest.harvest_counts(t.report_files), status, summary)
 
 
+def snapshot_extraction_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the rule-driven extraction agrees with the model's, per report file."""
+    t = Tables(spark, folder)
+    validated = written(_validated(t), "validated")   # read for the rows and for the status
+    return reconcile.extraction_agreement(t.report_files, extract.rule_extraction(t.report_files, t.metric_aliases),
+                                          extract.flatten_metrics(validated), validated)
+
+
 # -- loads and exports -----------------------------------------------------------------------
 
 def load_seeds(spark: SparkSession, folder: str) -> DataFrame:

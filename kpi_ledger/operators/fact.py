@@ -49,11 +49,19 @@ def provenance_rank(col: Column) -> Column:
     return expr
 
 
+def _winner() -> Column:
+    return F.min(F.struct(provenance_rank(F.col("provenance")).alias("rank"),
+                          *[F.col(c) for c in TIE_BREAK + WINNER_EXTRA])).alias("w")
+
+
+def winners(observations: DataFrame, *group: str) -> DataFrame:
+    """The observation that source precedence picks in each group, with its value and origin."""
+    return observations.groupBy(*group).agg(_winner()).select(*group, "w.source_file", "w.value_raw", "w.value_num")
+
+
 def _key_aggregate(observations: DataFrame, *more: Column) -> DataFrame:
-    winner = F.min(F.struct(provenance_rank(F.col("provenance")).alias("rank"),
-                            *[F.col(c) for c in TIE_BREAK + WINNER_EXTRA]))
     return observations.groupBy(*KEY).agg(
-        winner.alias("w"),
+        _winner(),
         F.count(F.lit(1)).alias("n_sources"),
         F.min("value_num").alias("least"), F.max("value_num").alias("greatest"), *more,
         F.bool_or(F.col("provenance") == "prior_column").alias("has_prior_column_source"),

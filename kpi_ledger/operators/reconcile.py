@@ -77,17 +77,40 @@ def extraction_quality_by_document(harvest_counts: DataFrame, status: DataFrame,
                          "n_metrics", "n_pair", "n_value_only", "n_none")
 
 
+def extraction_agreement(files: DataFrame, by_rule: DataFrame, by_model: DataFrame, status: DataFrame) -> DataFrame:
+    """Per report file, how many rows the rules and the model extracted and how many are the same.
+
+    Rows match on quarter, metric, label and value, character by character; repeated rows match as often
+    as both sides hold them. Without a valid response (``status``) there is nothing to compare.
+    """
+    what = ["source_file", "period", "canonical_metric", "reported_label", "value_raw"]
+    both = (by_rule.select(*what, F.lit(1).alias("rule"), F.lit(0).alias("model"))
+            .unionByName(by_model.select(*what, F.lit(0).alias("rule"), F.lit(1).alias("model"))))
+    rows = both.groupBy(*what).agg(F.sum("rule").alias("rule"), F.sum("model").alias("model"))
+    counts = rows.groupBy("source_file").agg(F.sum("rule").alias("rule"), F.sum("model").alias("model"),
+                                             F.sum(F.least("rule", "model")).alias("matched"))
+    valid = status.filter(F.col("status") == "valid").select("source_file", F.lit(True).alias("_valid"))
+    joined = files.select("source_file").join(counts, "source_file", "left").join(valid, "source_file", "left")
+
+    def count(name: str):
+        return F.coalesce(name, F.lit(0))
+
+    return joined.select("source_file", count("rule").alias("n_rule"),
+                         F.when(F.col("_valid"), count("model")).alias("n_model"),
+                         F.when(F.col("_valid"), count("matched")).alias("n_matched"))
+
+
 # ---------------------------------------------------------------------------------------
 # Grading and its summaries as DuckDB SQL over the harvest statement, used to test the plans.
 # ---------------------------------------------------------------------------------------
 
 def _sql_parts():
-    from kpi_ledger.operators.extract import FLATTEN_METRICS_SQL, VALIDATE_EXTRACTION_SQL
+    from kpi_ledger.operators.extract import FLATTEN_METRICS_SQL, RULE_EXTRACTION_SQL, VALIDATE_EXTRACTION_SQL
     from kpi_ledger.operators.harvest import HARVEST_COUNTS_SQL, HARVEST_PAIRS_SQL
-    return HARVEST_PAIRS_SQL, HARVEST_COUNTS_SQL, FLATTEN_METRICS_SQL, VALIDATE_EXTRACTION_SQL
+    return HARVEST_PAIRS_SQL, HARVEST_COUNTS_SQL, FLATTEN_METRICS_SQL, VALIDATE_EXTRACTION_SQL, RULE_EXTRACTION_SQL
 
 
-_PAIRS, _COUNTS, _FLAT, _VALID = _sql_parts()
+_PAIRS, _COUNTS, _FLAT, _VALID, _RULES = _sql_parts()
 
 
 COMPARISON_KEYS_SQL = f"""
@@ -124,3 +147,17 @@ SELECT h.source_file, h.n_pairs, coalesce(v.status, 'missing') AS status, s.n_me
        s.n_none
 FROM ({_COUNTS}) h LEFT JOIN ({_VALID}) v USING (source_file) LEFT JOIN ({VERIFICATION_SUMMARY_SQL}) s
   USING (source_file)"""
+
+EXTRACTION_AGREEMENT_SQL = f"""
+WITH a AS (SELECT source_file, period, canonical_metric, reported_label, value_raw, count(*) AS n
+           FROM ({_RULES}) GROUP BY ALL),
+b AS (SELECT source_file, period, canonical_metric, reported_label, value_raw, count(*) AS n
+      FROM ({_FLAT}) GROUP BY ALL),
+m AS (SELECT source_file, sum(least(a.n, b.n)) AS n
+      FROM a JOIN b USING (source_file, period, canonical_metric, reported_label, value_raw) GROUP BY source_file),
+ok AS (SELECT source_file FROM ({_VALID}) WHERE status = 'valid')
+SELECT f.source_file, CAST(coalesce((SELECT sum(n) FROM a WHERE a.source_file = f.source_file), 0) AS BIGINT) AS n_rule,
+       CASE WHEN ok.source_file IS NOT NULL THEN
+         CAST(coalesce((SELECT sum(n) FROM b WHERE b.source_file = f.source_file), 0) AS BIGINT) END AS n_model,
+       CASE WHEN ok.source_file IS NOT NULL THEN CAST(coalesce(m.n, 0) AS BIGINT) END AS n_matched
+FROM report_files f LEFT JOIN ok USING (source_file) LEFT JOIN m USING (source_file)"""

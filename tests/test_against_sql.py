@@ -3,7 +3,7 @@
 import pytest
 
 from kpi_ledger import jobs
-from kpi_ledger.operators import extract, fact, harvest, marts, normalize, quality, reconcile
+from kpi_ledger.operators import entities, extract, fact, harvest, history, marts, normalize, quality, reconcile
 from kpi_ledger.plans import runs
 from kpi_ledger.sources import csv_io, seeds
 from tests.frames import assert_same
@@ -74,6 +74,11 @@ CASES = {
     "streaming_raw_to_fact": runs.STREAMING_RAW_TO_FACT_SQL,
     "incremental_load_build": runs.INCREMENTAL_LOAD_BUILD_SQL,
     "full_refresh_rebuild": runs.FULL_REFRESH_REBUILD_SQL,
+    "fact_versions": history.FACT_VERSIONS_SQL,
+    "metric_growth": history.METRIC_GROWTH_SQL,
+    "reporting_gaps": history.REPORTING_GAPS_SQL,
+    "entity_map_audit": entities.ENTITY_MAP_AUDIT_SQL,
+    "snapshot_extraction_agreement": reconcile.EXTRACTION_AGREEMENT_SQL,
 }
 
 
