@@ -12,15 +12,18 @@ cues in the text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kpi_ledger.functions import filenames
 from kpi_ledger.functions.text import label_key, label_key_sql
 from kpi_ledger.operators import harvest
 from kpi_ledger.schemas import EXTRACTION_RESPONSE, EXTRACTION_ROW_COLUMNS
+from kpi_ledger.session import written
 
 # Extraction rows before grading: the extraction-row columns without the verification tier.
 CANDIDATE_COLUMNS = [c for c in EXTRACTION_ROW_COLUMNS if c != "verification"]
@@ -31,18 +34,44 @@ STATUS_VALID = "valid"
 CURRENCY_CUES = [("GBP", ["£", "Pound"]), ("USD", ["$", "(USD)"])]
 UNKNOWN_CURRENCY = "unknown"
 
-# Metrics stated in commentary: (metric, label as stated, pattern whose group 1 is the value).
-# Only the current figure is taken: "Revenue reached $8.36M, up from $7.92M in Q1 2024"
-# yields $8.36M and never the prior-period $7.92M.
-PROSE_RULES = [
-    ("recognized_revenue", "Revenue", r"\bRevenue reached (\S+?),? up from "),
-    ("headcount", "Headcount", r"\bHeadcount closed the quarter at ([0-9][0-9,]*) employees"),
-]
+# Commentary is read label by label: an alias, then what the sentence says of it.
 PROSE_NOTE = "stated in commentary, not in a table"
-
-# Document note cues: a rebrand line naming the former company, and a footnote that labels changed.
-REBRAND_LINE = r"\AFormerly (.+?); the company adopted its new name this quarter\.?\z"
-LABELS_CHANGED_LINE = r"Metric labels changed this quarter"
+NUMBER = r"[+\-]?[$£€]?\d[\d,]*(?:\.\d+)?"
+AMOUNT = rf"\({NUMBER}\s?(?:%|bps|[MBkKx])\)|{NUMBER}\s?(?:%|(?:bps|[MBkKx])\b)"
+PEOPLE = r"(?<![\w.,$£€])\d+(?:,\d{3})*(?![\w%]|[.,]\d)"
+# Words before a label that show it is complete ("with revenue of", but not "deferred revenue of").
+BEFORE_LABEL = (r"(?<=^|[.;:,)] |\b(?:a|an|and|had|its|of|our|posted|reported|saw|the|total|while|with) |['’]s )")
+# Words after a label that lead to its figure.
+AFTER_LABEL = (r"(?=[ ,:]+(?:also |now )?(?:amounted|at|came|climbed|closed|declined|decreased|dropped|ended|fell|finished|"
+               r"for|grew|held|hit|improved|increased|is(?! (?:expected|forecast|planned))|landed|moved|of|reached|remained|rose|slipped|stood|to|"
+               r"total+ed|was|were)\b)")
+# Figures of earlier quarters and sizes of changes, cut out before a sentence is read.
+EARLIER_FIGURES = (
+    rf"(?i)\b(?:from|against|versus|vs\.?|than|compared (?:with|to)|by) (?:{AMOUNT}|{PEOPLE})"
+    rf"|(?:{AMOUNT}|{PEOPLE}) (?:(?:in|for|at the end of) (?:Q[1-4] \d{{4}}|the (?:previous|prior))"
+    r"|(?:a|one) (?:year|quarter) (?:ago|before|earlier)|last (?:year|quarter))"
+    rf"|(?<=\b(?:grew|rose|fell|up|down|increased|decreased|declined|climbed|dropped|improved) ){NUMBER}\s?%(?= to\b)")
+# People counted without a label: "we counted 185 employees".
+EMPLOYEES = rf"\b(?:at|counted|employed|had|have|of|to|with) ({PEOPLE}) (?:full-time )?(?:employees|people|staff)\b"
+EMPLOYEES_LABEL, EMPLOYEES_METRIC = "employees", "headcount"
+
+# Renames: (pattern, group of the old name, group of the new one or None if the company's own is meant).
+WORD = r"[\p{Lu}\p{N}](?:[^\s,;]*[^\s,;.])?"
+NAME = rf"({WORD}(?: (?:(?:&|of|and) )?{WORD})*)"
+RENAMES = [
+    (rf"\bFormerly (?:known as )?{NAME}[;,]", 1, None),
+    (rf"\brebranded from {NAME} (?:to|as) {NAME}", 1, 2),
+    (rf"{NAME} is the (?:legal )?successor (?:of|to) {NAME}", 2, 1),
+    (rf"{NAME},? \(?(?:formerly|previously)(?: known as)? {NAME}", 2, 1),
+    (rf"{NAME} (?:(?:has )?changed its name to|(?:was|has been) (?:renamed|rebranded)(?: to| as)?|"
+     rf"is now(?: known as| called)?|now (?:trades|operates|reports) as) {NAME}", 1, 2),
+]
+# Lines that declare a changed label or definition.
+LABELS_CHANGED_LINE = r"(?i)\bmetric labels changed\b"
+DEFINITION_LINE = (r"(?i)\b(?:formerly|previously) (?:labelled|labeled|called|reported (?:as|under)|shown as)\b|\bredefined\b"
+                   r"|\bis equivalent to\b.*\bearlier reports\b|\bdefinition\b.*\b(?:changed|revised|updated)\b"
+                   r"|\brelabel+ed\b|\bnow (?:includes|excludes)\b")
+FOOTNOTE_MARK = r"\A\(\d+\)\s*"
 
 
 # ---------------------------------------------------------------------------------------
@@ -175,6 +204,20 @@ def harvested_documents(report_files: DataFrame) -> DataFrame:
     return harvest.documents(report_files).withColumn("currency", detect_currency_col(F.col("text")))
 
 
+def own_company() -> Column:
+    """The company a report is about, null for snapshots: its title line where the file name confirms it,
+    since copies carry altered names, else the company in the file name."""
+    title = F.get("lines", F.lit(0))
+    name = F.lower(F.translate("source_file", "_", " "))
+    confirmed = F.when(F.contains(name, F.lower(title)), title)
+    return F.when(filenames.source_type(F.col("source_file")) != "snapshot", F.coalesce(confirmed, "file_company"))
+
+
+def table_company(heading: Column) -> Column:
+    """Company that a snapshot's table belongs to: the line above it, unless that is a sentence."""
+    return F.when(~heading.rlike(harvest.UNITS_LINE) & ~heading.rlike(r" \p{Ll}.*\.\z"), heading)
+
+
 def map_labels_from(pairs: DataFrame, aliases: DataFrame) -> DataFrame:
     """Pairs whose whole normalised label equals a normalised alias, one row per match."""
     # The alias table has a fixed, small size, so it is broadcast.
@@ -237,108 +280,168 @@ def rule_extraction(report_files: DataFrame, aliases: DataFrame) -> DataFrame:
     return rule_extraction_from(harvested_documents(report_files), aliases)
 
 
-# A line that states the units of a table, not its company.
-UNITS_LINE = r"(?i)\b(amounts|figures|values)\b.*\bin\b|\bin (thousands|millions|billions)\b"
-
-
-def prose_metrics_from(docs: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Figures stated only in commentary: prose matches for metrics the file's tables lack."""
-    def figures(metric: str, label: str, pattern: str) -> Column:
-        values = F.array_distinct(F.regexp_extract_all(F.col("text"), F.lit(pattern), 1))
-        return F.transform(values, lambda value: F.struct(
-            F.lit(metric).alias("canonical_metric"), F.lit(label).alias("reported_label"), value.alias("value_raw")))
-
-    found = F.flatten(F.array(*[figures(*rule) for rule in PROSE_RULES]))
-    prose = (docs.filter(F.col("text").isNotNull())
-             .select("source_file", "file_company", "default_period", "currency", F.inline_outer(found))
-             .filter(F.col("value_raw").isNotNull()))
-    prose = prose.select(
-        "source_file", F.col("file_company").alias("company_name"), F.col("default_period").alias("period"),
-        "currency", "canonical_metric", "reported_label", "value_raw", F.lit(PROSE_NOTE).alias("notes"))
-    tabled = _table_candidates(docs, aliases).select("source_file", "period", "canonical_metric").distinct()
-    return prose.join(tabled, ["source_file", "period", "canonical_metric"], "left_anti").select(
-        *CANDIDATE_COLUMNS)
+def label_pattern(aliases: DataFrame) -> str:
+    """Any alias, longest first. The alias table has a fixed, small size."""
+    names = aliases.agg(F.collect_set("alias")).first()[0]
+    return "|".join(re.escape(name) for name in sorted(names, key=lambda name: (-len(name), name))) or r"(?!)"
+
+
+def _statements(labels: str) -> Column:
+    """What a document's commentary says of each label: (line_no, before, label, after)."""
+    label = rf"(?i){BEFORE_LABEL}({labels}){AFTER_LABEL}"
+    worth = rf"(?i)\b(?:employees|people|staff)\b|{BEFORE_LABEL}(?:{labels})(?!\w)"
+    sentences = F.flatten(F.transform(
+        F.filter(F.transform("lines", lambda line, i: F.struct(i.alias("line_no"), line.alias("line"))),
+                 lambda x: x["line"].rlike(r" .*\d") & x["line"].rlike(worth)),
+        lambda x: F.transform(F.split(x["line"], r"(?<=[.!?])\s+(?=[\p{Lu}(])"), lambda sentence: F.struct(
+            x["line_no"].alias("line_no"),
+            F.regexp_replace(F.replace(sentence, F.concat(F.lit(" in "), F.col("default_period")), F.lit("")),
+                             EARLIER_FIGURES, "").alias("text")))))
+
+    def of(x: Column) -> Column:
+        # Each match runs from the end of one label to the end of the next.
+        text = x["text"]
+        before = F.regexp_extract_all(text, F.lit(rf"(.*?){label}"), 1)
+        found = F.regexp_extract_all(text, F.lit(rf"(.*?){label}"), 2)
+        rest = F.regexp_replace(text, rf"\A.*{label}", "")
+        labelled = F.transform(found, lambda name, i: F.struct(
+            x["line_no"].alias("line_no"), F.get(before, i).alias("before"), name.alias("label"),
+            F.coalesce(F.get(before, i + 1), rest).alias("after")))
+        counted = F.transform(F.regexp_extract_all(text, F.lit(EMPLOYEES), 1), lambda people: F.struct(
+            x["line_no"].alias("line_no"), F.left(text, F.position(people, text)).alias("before"),
+            F.lit(EMPLOYEES_LABEL).alias("label"), people.alias("after")))
+        return F.concat(labelled, counted)
+
+    return F.flatten(F.transform(sentences, of))
+
+
+def readings(docs: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per readable document, all that extraction needs of it, without its text: companies, pairs, what
+    commentary says of each label, and notes. Written once, since several steps read it."""
+    sections = F.transform("pairs", lambda p: F.struct(
+        p["value_line"].alias("line_no"), F.coalesce(F.col("company"), table_company(p["heading"])).alias("company")))
+    return written(docs.filter(F.col("text").isNotNull()).withColumn("company", own_company()).select(
+        "source_file", "file_company", "file_period", "default_period", "currency", "company", "pairs",
+        sections.alias("sections"), _statements(label_pattern(aliases)).alias("statements"),
+        _entity_notes().alias("entity_notes"), _definition_notes().alias("definition_notes")), "readings")
+
+
+def _table_metrics(read: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Selected table candidates with the company of their table."""
+    pairs = harvest.pairs_from(read, "currency", "default_period", "company")
+    pairs = pairs.withColumn("company_name", F.coalesce("company", table_company(F.col("heading"))))
+    return select_candidates(map_labels_from(pairs, aliases), "company_name", "currency", "default_period").select(
+        "source_file", "company_name", "period", "currency", "default_period", "canonical_metric",
+        F.col("label_raw").alias("reported_label"), "value_raw", F.col("caveat").alias("notes"),
+        F.col("value_line").alias("line_no"))
+
+
+def _prose_metrics(read: DataFrame, aliases: DataFrame, tabled: DataFrame) -> DataFrame:
+    """Current figures that commentary states of metrics which the company's tables lack."""
+    said = harvest.explode_array(read, "statements", "label", "source_file", "company", "currency", "default_period",
+                                 "sections")
+    known = aliases.select(label_key(F.col("alias")).alias("_key"), "canonical_metric", "priority", "caveat")
+    uncounted = read.sparkSession.createDataFrame([(EMPLOYEES_LABEL, EMPLOYEES_METRIC, 1 << 30, None)], known.schema)
+    said = said.join(F.broadcast(known.unionByName(uncounted)), label_key(F.col("label")) == F.col("_key"))
+    people = F.regexp_extract("after", rf"({PEOPLE})", 1)
+    amount = F.regexp_extract("after", rf"({AMOUNT})", 1)
+    value = F.when(F.col("canonical_metric") == EMPLOYEES_METRIC, people).otherwise(amount)
+    # The company named before the label, else the one whose table stands above the sentence.
+    companies = F.array_distinct(F.transform("sections", lambda s: s["company"]))
+    named = F.array_max(F.transform(F.filter(companies, lambda c: F.contains("before", c)),
+                                    lambda c: F.struct(F.length(c), c.alias("name"))))["name"]
+    above = F.element_at(F.filter("sections", lambda s: s["line_no"] < F.col("line_no")), -1)["company"]
+    said = said.withColumn("value_raw", value).filter(F.col("value_raw") != "").withColumn(
+        "company_name", F.coalesce("company", named, F.when(F.size("sections") > 0, above)))
+    first = F.min(F.struct("priority", "line_no", "label", "value_raw", "caveat")).alias("s")
+    once = said.groupBy("source_file", "company_name", "currency", "default_period", "canonical_metric").agg(first)
+    prose = once.select("source_file", "company_name", F.col("default_period").alias("period"), "currency",
+                        "default_period", "canonical_metric", F.col("s.label").alias("reported_label"), "s.value_raw",
+                        F.concat_ws("; ", "s.caveat", F.lit(PROSE_NOTE)).alias("notes"), "s.line_no")
+    t = tabled.select(*[F.col(c).alias(f"_{c}") for c in ("source_file", "company_name", "period", "canonical_metric")])
+    return prose.join(t, (prose["source_file"] == t["_source_file"]) & (prose["period"] == t["_period"])
+                      & prose["company_name"].eqNullSafe(t["_company_name"])
+                      & (prose["canonical_metric"] == t["_canonical_metric"]), "left_anti")
 
 
 def prose_metrics(report_files: DataFrame, aliases: DataFrame) -> DataFrame:
-    return prose_metrics_from(harvested_documents(report_files), aliases)
-
-
-def detect_document_notes_from(docs: DataFrame) -> DataFrame:
-    """Rebrand declarations and label-change notes found in each document's lines."""
-    rebrands = F.filter("lines", lambda line: line.rlike(REBRAND_LINE))
-    former = F.transform(rebrands, lambda line: F.regexp_extract(line, REBRAND_LINE, 1))
-    new_name = F.coalesce(F.col("file_company"), F.lit("a new name"))
-    entity = F.when(F.size(former) > 0, F.array_join(F.transform(
-        former, lambda old: F.concat(F.lit("The company formerly reported as "), old, F.lit(" now reports as "),
-                                     new_name, F.lit("."))), "\n"))
+    """Metrics stated only in commentary or footnotes, with the quarter's own figure."""
+    read = readings(harvested_documents(report_files), aliases)
+    return _prose_metrics(read, aliases, _table_metrics(read, aliases)).select(*CANDIDATE_COLUMNS)
+
+
+def _entity_notes() -> Column:
+    """Renames that a document's lines declare, one sentence each; null if there are none."""
+    def declared(line: Column) -> Column:
+        own = F.coalesce(own_company(), F.lit("a new name"))
+        found = F.lit(None).cast("string")
+        for pattern, old, new in reversed(RENAMES):
+            now = F.regexp_extract(line, pattern, new) if new else own
+            found = F.when(line.rlike(pattern), F.concat(
+                F.lit("The company formerly reported as "), F.regexp_extract(line, pattern, old),
+                F.lit(" now reports as "), now, F.lit("."))).otherwise(found)
+        return found
+
+    about_names = F.filter("lines", lambda line: line.rlike(
+        r"(?i)\b(formerly|previously|rebranded|renamed|successor|changed its name|is now|now (trades|operates|reports) as)\b")
+        & ~line.rlike(DEFINITION_LINE))
+    notes = F.array_distinct(F.filter(F.transform(about_names, declared), lambda note: note.isNotNull()))
+    return F.when(F.size(notes) > 0, F.array_join(notes, "\n"))
+
+
+def _definition_notes() -> Column:
+    """Changes of labels and definitions: the declaring lines, and the labels in use if they all changed."""
+    stated = F.transform(F.filter("lines", lambda line: line.rlike(DEFINITION_LINE) & ~line.rlike(LABELS_CHANGED_LINE)),
+                         lambda line: F.regexp_replace(line, FOOTNOTE_MARK, ""))
     labels = F.array_distinct(F.transform("pairs", lambda p: p["label_raw"]))
-    changed = F.exists("lines", lambda line: line.contains(LABELS_CHANGED_LINE))
-    definition = F.when(changed & (F.size(labels) > 0), F.concat(
-        F.lit("Metric labels changed this quarter:\n- "), F.array_join(labels, "\n- ")))
-    notes = docs.filter(F.col("text").isNotNull()).select(
-        "source_file", entity.alias("entity_notes"), definition.alias("definition_notes"))
-    return (notes.unpivot("source_file", ["entity_notes", "definition_notes"], "note_type", "note")
-            .filter(F.col("note").isNotNull()))
+    changed = F.exists("lines", lambda line: line.rlike(LABELS_CHANGED_LINE)) & (F.size(labels) > 0)
+    listed = F.when(changed, F.array(F.concat(F.lit("Metric labels changed this quarter:\n- "),
+                                              F.array_join(labels, "\n- "))))
+    notes = F.concat(F.coalesce(listed, F.array().cast("array<string>")), F.array_distinct(stated))
+    return F.when(F.size(notes) > 0, F.array_join(notes, "\n"))
 
 
 def detect_document_notes(report_files: DataFrame) -> DataFrame:
-    return detect_document_notes_from(harvest.documents(report_files))
+    """Renames and changed labels or definitions that each document declares."""
+    notes = harvest.documents(report_files).filter(F.col("text").isNotNull()).select(
+        "source_file", _entity_notes().alias("entity_notes"), _definition_notes().alias("definition_notes"))
+    return (notes.unpivot("source_file", ["entity_notes", "definition_notes"], "note_type", "note")
+            .filter(F.col("note").isNotNull()))
 
 
-def attribute_companies_from(docs: DataFrame) -> DataFrame:
-    """Company per table: the file's company for single-company reports, else the line above the
-    table's header word (how snapshots title each company's table), unless it states the units."""
+def attribute_companies(report_files: DataFrame) -> DataFrame:
+    """Company of each table: the report's own, or in snapshots the line above the table."""
     tables = F.array_distinct(F.transform("pairs", lambda p: F.struct(p["table_no"].alias("table_no"),
                                                                       p["heading"].alias("heading"))))
-    rows = harvest.explode_array(docs.withColumn("_tables", tables), "_tables", "table_no", "source_file",
-                                 "file_company")
-    own = F.when(~F.col("file_company").startswith("Portfolio Snapshot"), F.col("file_company"))
-    heading = F.when(~F.col("heading").rlike(UNITS_LINE), F.col("heading"))
-    return rows.select(
-        "source_file", "table_no",
-        F.coalesce(own, heading).alias("company_name"),
-        F.when(own.isNotNull(), "file_name").when(heading.isNotNull(), "table_heading").alias("attributed_by"))
-
-
-def attribute_companies(report_files: DataFrame) -> DataFrame:
-    return attribute_companies_from(harvest.documents(report_files))
+    docs = harvest.documents(report_files).withColumn("_tables", tables).withColumn("own", own_company())
+    rows = harvest.explode_array(docs, "_tables", "table_no", "source_file", "own")
+    heading = table_company(F.col("heading"))
+    return rows.select("source_file", "table_no", F.coalesce("own", heading).alias("company_name"),
+                       F.when(F.col("own").isNotNull(), "report").when(heading.isNotNull(), "table_heading")
+                       .alias("attributed_by"))
 
 
-def extract_structured_from(docs: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Rule-driven structured result per report file, in the model's response shape (JSON).
+def extract_structured(report_files: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Rule-driven structured result per readable report file, in the model's response shape (JSON).
 
-    Table candidates are attributed to companies per table, grouped into company entries,
-    and combined with prose figures and document notes; every step is a Spark aggregation.
+    One entry per company: its table figures, then those that only commentary states.
     """
-    pairs = harvest.pairs_from(docs, "currency", "default_period")
-    mapped = map_labels_from(pairs, aliases)
-    cands = select_candidates(mapped, "file_company", "currency", "default_period")
-    companies = attribute_companies_from(docs).select("source_file", "table_no", "company_name")
-    cands = cands.join(companies, ["source_file", "table_no"], "left")
-    metric = F.struct(F.col("value_line").alias("_order"), F.col("canonical_metric"), F.col("period"),
-                      F.col("label_raw").alias("reported_label"), F.col("value_raw"),
-                      F.col("caveat").alias("notes"))
-    per_company = cands.groupBy("source_file", "company_name", "currency", "default_period").agg(
-        F.array_sort(F.collect_list(metric)).alias("ms"), F.min("value_line").alias("_order"))
-    company = F.struct(F.col("_order"), F.col("company_name"), F.col("default_period").alias("period"),
-                       F.col("currency"), F.transform("ms", lambda m: m.dropFields("_order")).alias("metrics"))
-    per_file = per_company.groupBy("source_file").agg(F.array_sort(F.collect_list(company)).alias("cs"))
-    notes = detect_document_notes_from(docs).groupBy("source_file").agg(
-        F.max(F.when(F.col("note_type") == "entity_notes", F.col("note"))).alias("entity_notes"),
-        F.max(F.when(F.col("note_type") == "definition_notes", F.col("note"))).alias("definition_notes"))
-    files = docs.filter(F.col("text").isNotNull()).select("source_file")
-    result = files.join(per_file, "source_file", "left").join(notes, "source_file", "left")
+    read = readings(harvested_documents(report_files), aliases)
+    tabled = _table_metrics(read, aliases)
+    rows = tabled.unionByName(_prose_metrics(read, aliases, tabled))
+    metric = F.struct("line_no", "canonical_metric", "period", "reported_label", "value_raw", "notes")
+    companies = rows.groupBy("source_file", "company_name", "currency", "default_period").agg(
+        F.array_sort(F.collect_list(metric)).alias("ms"), F.min("line_no").alias("line_no"))
+    company = F.struct("line_no", F.coalesce("company_name", F.lit("unknown")).alias("company_name"),
+                       F.col("default_period").alias("period"), "currency",
+                       F.transform("ms", lambda m: m.dropFields("line_no")).alias("metrics"))
+    files = companies.groupBy("source_file").agg(F.array_sort(F.collect_list(company)).alias("cs"))
     response = F.struct(
-        F.coalesce(F.transform("cs", lambda c: c.dropFields("_order")),
+        F.coalesce(F.transform("cs", lambda c: c.dropFields("line_no")),
                    F.array().cast(EXTRACTION_RESPONSE["companies"].dataType)).alias("companies"),
-        F.col("entity_notes"), F.col("definition_notes"))
-    return result.select("source_file", F.to_json(response, {"ignoreNullFields": "false"}).alias("response"))
-
-
-def extract_structured(report_files: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One structured extraction result (JSON) per readable report file."""
-    return extract_structured_from(harvested_documents(report_files), aliases)
+        "entity_notes", "definition_notes")
+    return read.select("source_file", "entity_notes", "definition_notes").join(files, "source_file", "left").select(
+        "source_file", F.to_json(response, {"ignoreNullFields": "false"}).alias("response"))
 
 
 ModelCall = Callable[[str, str], str]

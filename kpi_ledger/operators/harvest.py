@@ -37,6 +37,9 @@ HEADER_WORDS = ["Metric", "Item", "KPI", "Stage", "Sector", "Platform Metric", "
 PERIOD_LINE = r"(?U)\AQ[1-4] 20\d\d\z"
 VALUE_LINE = r"(?U)\A\(?[+\-]?\$?[\d,]+(?:\.\d+)?\s*(?:M|B|k|K|bps|x|%)?\)?\z"
 
+# A line that states the units of a table.
+UNITS_LINE = r"(?i)\b(amounts|figures|values)\b.*\bin\b|\bin (thousands|millions|billions)\b"
+
 # A text line is a usable label only when shorter than this many characters.
 LABEL_MAX_CHARS = 60
 
@@ -94,15 +97,18 @@ def runs_col(lines: Column, kinds: Column, starts: Column) -> Column:
 
 
 def compact_runs_col(runs: Column) -> Column:
-    """What the table state needs of each run: cells of quarter and value runs, and only the
-    last two lines of text runs (prose runs can be long and need not be carried along)."""
+    """What the table state needs of each run: cells of quarter and value runs, and only the last lines
+    of text runs (prose runs can be long and need not be carried along). A line that states the units
+    may stand between a table's heading and its header word."""
     def compact(r):
         last = F.element_at(r["lines"], -1)
         is_text = r["kind"] == "text"
+        above = F.try_element_at(r["lines"], F.lit(-2))
+        heading = F.when(above.rlike(UNITS_LINE), F.try_element_at(r["lines"], F.lit(-3))).otherwise(above)
         return F.struct(
             r["run_no"].alias("run_no"), r["kind"].alias("kind"), r["first_line"].alias("first_line"),
             F.when(is_text, last).alias("last"),
-            F.when(is_text, F.try_element_at(r["lines"], F.lit(-2))).alias("before_last"),
+            F.when(is_text, heading).alias("heading"),
             (is_text & last.isin(*HEADER_WORDS)).alias("opens_table"),
             F.when(~is_text, r["lines"]).otherwise(F.array().cast("array<string>")).alias("cells"))
     return F.transform(runs, compact)
@@ -125,7 +131,7 @@ def context_col(compact: Column, default: Column) -> Column:
         label = (F.when(is_period, acc["label"])
                  .when(is_text & ~opens_table, F.when(F.length(last) < LABEL_MAX_CHARS, last))
                  .otherwise(F.lit(None).cast("string")))
-        heading = F.when(opens_table, r["before_last"]).otherwise(acc["heading"])
+        heading = F.when(opens_table, r["heading"]).otherwise(acc["heading"])
         seen = F.struct(r["run_no"].alias("run_no"), acc["periods"].alias("periods"), acc["label"].alias("label"),
                         acc["table_no"].alias("table_no"), acc["heading"].alias("heading"),
                         r["first_line"].alias("first_line"), r["cells"].alias("lines"))

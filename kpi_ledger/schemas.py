@@ -55,6 +55,7 @@ METRIC_ALIASES = T.StructType([
 
 TABLES = {
     "report_files": REPORT_FILES,
+    "narrative_reports": REPORT_FILES,
     "extraction_results": EXTRACTION_RESULTS,
     "raw_extractions": RAW_EXTRACTIONS,
     "document_notes": DOCUMENT_NOTES,

@@ -150,3 +150,52 @@ def test_companies_of_snapshot_tables(spark):
                                   "source_file string, received_at timestamp, pages array<string>")
     got = sorted((r.source_file[:4], r.company_name or "") for r in extract.attribute_companies(files).collect())
     assert got == [("Beta", "Beta"), ("Beta", "Beta"), ("Port", ""), ("Port", "Acme")]
+
+
+def report(spark, name, *lines):
+    return spark.createDataFrame([(name, None, ["\n".join(lines)])], "source_file string, received_at timestamp, "
+                                 "pages array<string>")
+
+
+PROSE_ALIASES = [("Revenue", "recognized_revenue", 6, None), ("Cash", "cash_balance", 3, None),
+                 ("Gross Margin", "gross_margin", 2, None), ("EBITDA (Adj.)", "ebitda", 4, "adjusted figure"),
+                 ("Headcount", "headcount", 3, None), ("Logo Churn", "logo_churn", 2, None), ("ARR", "arr", 2, None)]
+
+
+def test_commentary_gives_the_current_figure_only(spark):
+    # Made-up commentary; the table already holds ARR.
+    files = report(spark, "Acme_Q2_2025.pdf", "Acme", "KPI", "Q2 2025", "ARR", "$5M",
+                   "ARR reached $5M, up from $4M in Q1 2025.",
+                   "Compared with $2.0M a year earlier, revenue was $3.1M. Deferred cash stood at $9M.",
+                   "EBITDA (Adj.) grew 18% to ($0.4M).", "(1) Logo Churn is not tabled; it came to 3.5%.",
+                   "Gross margin moved from 60% to 62% over the quarter.", "In Q2 2025 we counted 1,185 employees.")
+    aliases = spark.createDataFrame(PROSE_ALIASES, METRIC_ALIASES)
+    got = sorted((r.canonical_metric, r.value_raw) for r in extract.prose_metrics(files, aliases).collect())
+    assert got == [("ebitda", "($0.4M)"), ("gross_margin", "62%"), ("headcount", "1,185"), ("logo_churn", "3.5%"),
+                   ("recognized_revenue", "$3.1M")]
+
+
+def test_structured_result_of_two_companies(spark):
+    # Made-up snapshot: a table per company, then one line on both.
+    files = report(spark, "Portfolio_Snapshot_F3_Q2_2025.pdf", "Portfolio Snapshot Q2 2025", "Acme", "KPI", "Q2 2025", "ARR",
+                   "$5M", "Beta Labs", "All amounts in millions (USD)", "KPI", "Q2 2025", "ARR", "$7M",
+                   "Cash reached $2M.", "Acme closed with headcount of 37, while Beta Labs reported headcount of 25.")
+    aliases = spark.createDataFrame(PROSE_ALIASES, METRIC_ALIASES)
+    row = extract.extract_structured(files, aliases).first()
+    got = {c["company_name"]: {m["canonical_metric"]: m["value_raw"] for m in c["metrics"]}
+           for c in json.loads(row.response)["companies"]}
+    assert got == {"Acme": {"arr": "$5M", "headcount": "37"},
+                   "Beta Labs": {"arr": "$7M", "cash_balance": "$2M", "headcount": "25"}}
+    checked = extract.validate_extraction(spark.createDataFrame([(row.source_file, None, row.response)], EXTRACTION_RESULTS),
+                                          [a[1] for a in PROSE_ALIASES]).first()
+    assert (checked.status, checked.n_companies, checked.n_metrics) == ("valid", 2, 5)
+
+
+def test_declared_changes(spark):
+    # Made-up declarations.
+    files = report(spark, "Acme_Group_Q2_2025.pdf", "Acme Group", "The group rebranded from Acme Data Ltd to Acme Group.",
+                   "Acme Group is the legal successor of Old & Sons.", "(2) ARR has been redefined.")
+    notes = {r.note_type: r.note for r in extract.detect_document_notes(files).collect()}
+    assert notes == {"entity_notes": "The company formerly reported as Acme Data Ltd now reports as Acme Group.\n"
+                                     "The company formerly reported as Old & Sons now reports as Acme Group.",
+                     "definition_notes": "ARR has been redefined."}
