@@ -441,6 +441,18 @@ def full_refresh_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return wh.build(t.entity_map, t.metric_dictionary, force_full=True).fact.select(*BUILD_COLUMNS)
 
 
+def correct_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after files whose extraction has changed since their load are corrected."""
+    t = Tables(spark, folder)
+    wh = _warehouse(spark)
+    wh.seed_raw(t.raw_extractions)
+    wh.build_fact(wh.raw(), t.entity_map)
+    result = runs.correct_loaded_files(wh, t.report_files, t.extraction_results, t.entity_map, t.metric_dictionary,
+                                       BATCH_AT)
+    before, after = BUILD_COLUMNS[:7], BUILD_COLUMNS[7:]
+    return result.fact.select(*before, "verification", *after)
+
+
 def publish_models(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     wh = _warehouse(spark)

@@ -115,6 +115,12 @@ def key_not_null(df: DataFrame) -> Column:
     return F.col(KEY[0]).isNotNull() & F.col(KEY[1]).isNotNull() & F.col(KEY[2]).isNotNull()
 
 
+def same_key(left: DataFrame, right: DataFrame) -> Column:
+    """Join condition on the whole key; null parts equal each other."""
+    company, period, metric = (left[k].eqNullSafe(right[k]) for k in KEY)
+    return company & period & metric
+
+
 def touched_keys(observations: DataFrame, mark) -> DataFrame:
     """Keys (all parts non-null) that have an observation loaded strictly after ``mark``."""
     return (observations.filter((F.col("loaded_at") > F.lit(mark)) & key_not_null(observations))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpi_ledger.functions.text import label_key, label_key_sql
-from kpi_ledger.operators.fact import KEY
+from kpi_ledger.operators.fact import KEY, same_key
 
 # Pivot column for each canonical metric, in published order.
 PIVOT_COLUMNS = {
@@ -96,19 +96,11 @@ def observation_trail(observations: DataFrame, prefix: str, period: str) -> Data
                     "provenance", "verification", "loaded_at"))
 
 
-def _null_safe_key(left: DataFrame, right: DataFrame) -> Column:
-    cond = None
-    for k in KEY:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def restatement_review(fact: DataFrame, observations: DataFrame) -> DataFrame:
     """Flagged keys with the distinct competing values of each provenance."""
     flagged = fact.filter(F.col("possible_restatement")).select(*KEY, "value_raw", "value_num", "n_sources")
     keys = flagged.select(*KEY)
-    obs = observations.join(keys, _null_safe_key(observations, keys), "left_semi")
+    obs = observations.join(keys, same_key(observations, keys), "left_semi")
 
     def values_of(prov: str) -> Column:
         return F.array_sort(F.collect_set(F.when(F.col("provenance") == prov, F.col("value_raw"))))
@@ -116,7 +108,7 @@ def restatement_review(fact: DataFrame, observations: DataFrame) -> DataFrame:
     competing = obs.groupBy(*KEY).agg(values_of("own_report").alias("own_values"),
                                       values_of("prior_column").alias("prior_values"),
                                       values_of("snapshot").alias("snapshot_values"))
-    joined = flagged.join(competing, _null_safe_key(flagged, competing), "left")
+    joined = flagged.join(competing, same_key(flagged, competing), "left")
     return joined.select(*[flagged[k] for k in KEY], "value_raw", "value_num", "n_sources",
                          "own_values", "prior_values", "snapshot_values")
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from kpi_ledger.operators import extract, harvest, reconcile
 from kpi_ledger.operators import fact as fact_ops
 from kpi_ledger.plans.warehouse import BuildResult, Warehouse, entity_map_fingerprint, load_id
-from kpi_ledger.schemas import EXTRACTION_ROW_COLUMNS, NOTE_COLUMNS
+from kpi_ledger.schemas import EXTRACTION_ROW_COLUMNS, NOTE_COLUMNS, RAW_COLUMNS
+from kpi_ledger.session import written
 from kpi_ledger.sources import csv_io, documents, seeds
 
 
@@ -94,6 +95,55 @@ def documents_to_raw_load(wh: Warehouse, report_files: DataFrame, extraction_res
     return ExtractionRun(appended, rejected, audit, review)
 
 
+def stale_files(loaded: DataFrame, graded: DataFrame) -> DataFrame:
+    """Files whose loaded rows differ from their graded rows, repeats counted and order ignored."""
+    def counted(rows: DataFrame, n: int) -> DataFrame:
+        notes = F.nullif(F.col("notes"), F.lit(""))
+        return rows.withColumn("notes", notes).select(*EXTRACTION_ROW_COLUMNS, F.lit(n).alias("_n"))
+
+    both = counted(loaded, 1).unionByName(counted(graded, -1))
+    uneven = both.groupBy(*EXTRACTION_ROW_COLUMNS).agg(F.sum("_n").alias("_n")).filter(F.col("_n") != 0)
+    return uneven.select("source_file").distinct()
+
+
+def correct_loaded_files(wh: Warehouse, report_files: DataFrame, extraction_results: DataFrame, entity_map: DataFrame,
+                         dictionary: DataFrame, batch_at: dt.datetime) -> BuildResult:
+    """Replace the raw rows of loaded files whose current extraction differs, and revise the fact's keys.
+
+    Only readable files with a valid current response are compared. Running it again finds none.
+    """
+    loaded = wh.raw()
+    readable = report_files.filter(F.col("pages").isNotNull())
+    valid = extract.validate_extraction(extraction_results, seeds.metric_names(dictionary)).filter(
+        F.col("status") == extract.STATUS_VALID)
+    valid = written(valid.join(readable.select("source_file"), "source_file", "left_semi")
+                    .join(loaded.select("source_file"), "source_file", "left_semi"), "comparable")
+    graded = written(reconcile.reconcile_candidates(extract.flatten_metrics(valid), harvest.harvest_pairs(readable)),
+                     "graded")
+    files = wh.write_table("stale_files", stale_files(
+        loaded.join(valid.select("source_file"), "source_file", "left_semi"), graded))
+    if not files.isEmpty():
+        rows = (graded.join(files, "source_file", "left_semi")
+                .withColumn("notes", F.nullif(F.col("notes"), F.lit("")))
+                .withColumn("loaded_at", F.lit(batch_at).cast("timestamp")).select(*RAW_COLUMNS))
+        wh.replace_files(files, rows, entity_map)
+    return wh.build_marts(wh.raw(), entity_map, dictionary, full_rebuild=False)
+
+
+def report_folder_to_review(wh: Warehouse, folder: str, entity_map: DataFrame, dictionary: DataFrame,
+                            aliases: DataFrame, batch_at: dt.datetime,
+                            decoder: documents.Decoder = documents.text_pages) -> BuildResult:
+    """From a folder of report files to the review pivot, with rules in place of a language model.
+
+    Files that the decoder rejects go to the reject table and stop nothing else. A second run over the
+    same folder appends nothing.
+    """
+    files = written(documents.decode_report_files(documents.list_report_files(wh.spark, folder), decoder), "decoded")
+    responses = extract.extract_structured(files, aliases).withColumn("extracted_at", F.lit(batch_at).cast("timestamp"))
+    documents_to_raw_load(wh, files, responses, dictionary, batch_at)
+    return wh.build(entity_map, dictionary)
+
+
 def publish_models(wh: Warehouse, entity_map: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Build the warehouse and register its models for ad hoc SQL.
 
@@ -198,3 +248,22 @@ def _stream_fact_sql() -> str:
 
 # The fact kept by the raw-row stream: every key whose parts are all known.
 STREAMING_RAW_TO_FACT_SQL = _stream_fact_sql()
+
+
+# The fact once the rows of stale files are replaced. The corrected rows take the raw table's name.
+CORRECT_LOADED_FILES_SQL = f"""
+WITH ok AS (
+  SELECT source_file FROM ({extract.VALIDATE_EXTRACTION_SQL}) WHERE status = 'valid'
+    AND source_file IN (SELECT source_file FROM report_files WHERE pages IS NOT NULL)
+    AND source_file IN (SELECT source_file FROM main.raw_extractions)),
+new AS (SELECT source_file, company_name, period, currency, canonical_metric, reported_label, value_raw, verification,
+               nullif(notes, '') AS notes FROM ({_GRADED_SQL}) WHERE source_file IN (FROM ok)),
+old AS (SELECT * EXCLUDE (loaded_at) REPLACE (nullif(notes, '') AS notes) FROM main.raw_extractions
+        WHERE source_file IN (FROM ok)),
+stale AS (SELECT source_file FROM (FROM new EXCEPT ALL FROM old) UNION SELECT source_file FROM (FROM old EXCEPT ALL FROM new)),
+raw_extractions AS MATERIALIZED (
+  SELECT * FROM main.raw_extractions WHERE source_file NOT IN (FROM stale)
+  UNION ALL SELECT *, {_BATCH_SQL} FROM new WHERE source_file IN (FROM stale))
+SELECT canonical_company, period, canonical_metric, value_num, value_raw, source_file, provenance, verification, n_sources,
+       cross_source_agrees, possible_restatement, max_loaded_at
+FROM ({_fact_sqls()[0]})"""

@@ -6,6 +6,8 @@ Layout under ``root``:
   A load is named by its stamp and its files and replaces only its own partition: running it again
   (after a crash or a replayed stream epoch) rewrites the same rows, and another load with the same
   stamp adds to them.
+* ``corrected_rows/`` and ``_corrections/``: rows that replace those of a loaded file, and the list of
+  files that they stand for. Loads themselves are never rewritten; a file's last correction counts.
 * ``fact/``: the snapshot fact, partitioned by ``period_year`` and ``period_quarter``.
 * ``dim_company/``, ``dim_metric/``, ``metric_pivot/``, ``quality_report/``: rebuilt in full.
 * ``_fact_marker/``: the high-water mark and the entity-map fingerprint, written last.
@@ -20,6 +22,7 @@ the staged copy, so no key is lost, and then builds on from the marker.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -37,6 +40,7 @@ from kpi_ledger.session import checkpointed
 FACT_PARTITIONS = ["period_year", "period_quarter"]
 BATCH_COLUMN = "load_batch"
 
+CORRECTIONS_SCHEMA = f"source_file string, number int, {BATCH_COLUMN} string"
 SWAP_SCHEMA = "whole boolean, done boolean"
 MARKER_SCHEMA = T.StructType([T.StructField("high_water_mark", T.TimestampType()),
                               T.StructField("entity_map_fingerprint", T.StringType())])
@@ -127,7 +131,47 @@ class Warehouse:
         return self._read_partitioned("document_notes", DOCUMENT_NOTES) or self._empty(DOCUMENT_NOTES)
 
     def raw(self) -> DataFrame:
-        return self.raw_with_batches().select(*RAW_COLUMNS)
+        """All raw rows in force: of a corrected file, those of its last correction."""
+        rows = self.raw_with_batches().select(*RAW_COLUMNS)
+        try:
+            corrections = self.spark.read.schema(CORRECTIONS_SCHEMA).parquet(self.path("_corrections"))
+        except AnalysisException:
+            return rows
+        last = corrections.groupBy("source_file").agg(F.max(F.struct("number", BATCH_COLUMN)).alias("last")).select(
+            "source_file", f"last.{BATCH_COLUMN}")
+        corrected = self._read_partitioned("corrected_rows", RAW_EXTRACTIONS) or self._empty(RAW_EXTRACTIONS)
+        return rows.join(last, "source_file", "left_anti").unionByName(
+            corrected.join(last, ["source_file", BATCH_COLUMN], "left_semi").select(*RAW_COLUMNS))
+
+    def replace_files(self, files: DataFrame, rows: DataFrame, entity_map: DataFrame) -> None:
+        """Let ``rows`` stand for all raw rows of ``files``, and revise the fact keys of both.
+
+        The fact comes first and the list of files last: a run that stops in between leaves the old rows in
+        force, and the next one does the same work again.
+        """
+        self.finish_swap()
+        raw = self.raw()
+        old = raw.join(files, "source_file", "left_semi")
+        keys = checkpointed(normalize.metric_observations(old.unionByName(rows), entity_map)
+                            .select(*fact_ops.KEY).distinct()).toDF(*fact_ops.KEY)
+        corrected = raw.join(files, "source_file", "left_anti").unionByName(rows)
+        observations = normalize.metric_observations(corrected, entity_map)
+        fact = self.fact()
+        rebuilt = fact_ops.snapshot_fact(observations.join(keys, fact_ops.same_key(observations, keys), "left_semi"))
+        kept = fact.join(keys, fact_ops.same_key(fact, keys), "left_anti")
+        # Staged whole, since a quarter may lose all its rows.
+        self.replace_fact(kept.unionByName(rebuilt), whole=True)
+        self.write_marker(Marker(fact_ops.high_water_mark(self.fact()), entity_map_fingerprint(entity_map)))
+        batch = uuid.uuid4().hex
+        (rows.select(*RAW_COLUMNS).withColumn(BATCH_COLUMN, F.lit(batch)).write.mode("append")
+         .partitionBy(BATCH_COLUMN).parquet(self.path("corrected_rows")))
+        try:
+            made = self.spark.read.schema(CORRECTIONS_SCHEMA).parquet(self.path("_corrections"))
+            number = (made.agg(F.max("number")).first()[0] or 0) + 1
+        except AnalysisException:
+            number = 1
+        (files.select("source_file", F.lit(number).alias("number"), F.lit(batch).alias(BATCH_COLUMN))
+         .write.mode("append").parquet(self.path("_corrections")))
 
     def notes(self) -> DataFrame:
         return self.notes_with_batches().select(*DOCUMENT_NOTES.fieldNames())

@@ -74,6 +74,7 @@ CASES = {
     "streaming_raw_to_fact": runs.STREAMING_RAW_TO_FACT_SQL,
     "incremental_load_build": runs.INCREMENTAL_LOAD_BUILD_SQL,
     "full_refresh_rebuild": runs.FULL_REFRESH_REBUILD_SQL,
+    "correct_loaded_files": runs.CORRECT_LOADED_FILES_SQL,
     "fact_versions": history.FACT_VERSIONS_SQL,
     "metric_growth": history.METRIC_GROWTH_SQL,
     "reporting_gaps": history.REPORTING_GAPS_SQL,

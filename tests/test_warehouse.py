@@ -1,6 +1,7 @@
 """Warehouse behaviour: incremental equals full, reloads change nothing, exports round-trip, streams."""
 
 import datetime as dt
+import json
 import tempfile
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from kpi_ledger.operators import extract, fact, harvest, normalize, reconcile
 from kpi_ledger.plans import runs
 from kpi_ledger.plans.warehouse import FACT_PARTITIONS, Warehouse
-from kpi_ledger.schemas import DOCUMENT_NOTES, EXTRACTION_ROW_COLUMNS
+from kpi_ledger.schemas import (DOCUMENT_NOTES, ENTITY_MAP, EXTRACTION_RESULTS, EXTRACTION_ROW_COLUMNS, RAW_EXTRACTIONS,
+                                REPORT_FILES)
 from kpi_ledger.session import written
 from kpi_ledger.sources import csv_io, seeds
 from kpi_ledger.sources.tables import Tables
@@ -148,3 +150,53 @@ def test_loads_with_one_stamp_keep_each_other(spark):
         assert wh.append_new_files(rows, none, stamp).count() == 1
     assert sorted(r.source_file for r in wh.raw().collect()) == ["a.pdf", "b.pdf"]
     assert wh.load_audit(stamp).first()["inserted"] == 2
+
+
+def acme_response(**values):
+    """A response for Acme, Q1 2025, made up for the test: metric name to value."""
+    metrics = [{"canonical_metric": m, "period": "Q1 2025", "reported_label": m.upper(), "value_raw": v, "notes": ""}
+               for m, v in values.items()]
+    return json.dumps({"companies": [{"company_name": "Acme", "period": "Q1 2025", "currency": "USD", "metrics": metrics}],
+                       "entity_notes": None, "definition_notes": None})
+
+
+def test_corrections_replace_rows_of_changed_files(spark, sf_small):
+    t = Tables(spark, sf_small)
+    entity_map = spark.createDataFrame([], ENTITY_MAP)
+    first, later = dt.datetime(2025, 5, 1, tzinfo=UTC), dt.datetime(2026, 2, 1, tzinfo=UTC)
+    names = ["Acme_Q1_2025.pdf", "Same_Q1_2025.pdf", "Gone_Q4_2024.pdf"]
+    loaded = [(names[0], "Acme", "Q1 2025", "USD", "arr", "ARR", "$5M", "pair", None, first),
+              (names[0], "Acme", "Q1 2025", "USD", "ebitda", "EBITDA", "$1M", "none", None, first),
+              (names[1], "Acme", "Q1 2025", "USD", "headcount", "HEADCOUNT", "9", "none", None, first),
+              (names[2], "Acme", None, "USD", "arr", "ARR", "$4M", "none", None, first)]
+    pages = ["Acme\nKPI\nQ1 2025\nARR\n$6M"]
+    files = spark.createDataFrame([(n, first, pages) for n in names], REPORT_FILES)
+    results = spark.createDataFrame([(names[0], first, acme_response(arr="$6M")), (names[1], first, acme_response(headcount="9")),
+                                     (names[2], first, acme_response())], EXTRACTION_RESULTS)
+    wh = fresh(spark)
+    wh.seed_raw(spark.createDataFrame(loaded, RAW_EXTRACTIONS))
+    wh.build_fact(wh.raw(), entity_map)
+    expected = [("arr", "$6M", "pair", later), ("headcount", "9", "none", first)]
+    for _ in range(2):
+        done = runs.correct_loaded_files(wh, files, results, entity_map, t.metric_dictionary, later)
+        got = sorted((r.canonical_metric, r.value_raw, r.verification, r.max_loaded_at.astimezone(UTC))
+                     for r in done.fact.collect())
+        assert got == expected
+        assert wh.raw().count() == 2
+    assert wh.spark.read.parquet(wh.path("stale_files")).count() == 0
+
+
+def test_folder_of_reports_to_review(spark, sf_small, tmp_path):
+    t = Tables(spark, sf_small)
+    # Made-up reports, one of them not readable as text.
+    (tmp_path / "Acme_Q1_2025.pdf").write_text("Acme\nKPI\nQ1 2025\nARR\n$5M\nHeadcount stood at 12 against 11 a year earlier.")
+    (tmp_path / "Broken_Q1_2025.pdf").write_bytes(b"\xff")
+    (tmp_path / "notes.txt").write_text("Beta\nKPI\nQ1 2025\nARR\n$5M")
+    wh = fresh(spark)
+    for _ in range(2):
+        result = runs.report_folder_to_review(wh, str(tmp_path), spark.createDataFrame([], ENTITY_MAP), t.metric_dictionary,
+                                              t.metric_aliases, dt.datetime(2026, 2, 1, tzinfo=UTC))
+        got = [(r.canonical_company, r.period, r.arr_m, r.headcount, r.unverified_count) for r in result.pivot.collect()]
+        assert got == [("Acme", "Q1 2025", 5.0, 12.0, 1)]
+        assert wh.raw().count() == 2
+    assert [r.source_file for r in spark.read.parquet(wh.path("rejected_files")).collect()] == ["Broken_Q1_2025.pdf"]
