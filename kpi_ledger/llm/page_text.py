@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -31,7 +32,8 @@ BLOCKS = frozenset("""address article aside blockquote body br caption center dd
     table tbody tfoot thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd tr".split())     # their end tags may be left out
-# Elements that never hold article text, and words that say so in a class, id or role.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that hold no article text, and words in a class, id or role that may say so of others.
 LEFT_OUT = frozenset("""aside button dialog footer form head header iframe menu nav noscript object select svg template
     textarea title""".split())
 LEFT_OUT_WORDS = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments
@@ -42,8 +44,8 @@ TEXT, LINK = "#text", "#link"
 LONGEST_REPEAT = 12     # tokens of one turn of an iterator, before inner iterators are folded
 
 
-def _words(more: str) -> set[str]:
-    found = " ".join("".join(m[1:]) for m in ATTRIBUTE.findall(more))
+def _words(more: str, ids: bool = True) -> set[str]:
+    found = " ".join("".join(m[1:]) for m in ATTRIBUTE.findall(more) if ids or m[0].lower() != "id")
     return set(re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", found).lower())) if found else set()
 
 
@@ -117,12 +119,18 @@ def infer(wrappers: list[list]) -> list:
     return merged
 
 
-def rules(wrapper: list) -> tuple[str, list[str]]:
-    """Element that holds the articles (none: ""), and labels of containers in which only links repeat."""
+def rules(wrapper: list) -> tuple[str, list[str], list[str]]:
+    """Element that holds the articles (none: ""), labels of containers in which only links repeat, and
+    labels that sound like page furniture but hold article text.
+
+    The latter hold a heading and text besides it. If all text is in containers that sound so, the one
+    with most of it counts too.
+    """
     root, menus, stack = "", set(), []
+    texts, headed, free = Counter(), set(), False
 
     def walk(items: list, repeated: bool) -> None:
-        nonlocal root
+        nonlocal root, free, headed
         for item in items:
             if isinstance(item, list):
                 walk(item[1:], repeated or item[0] == "+")
@@ -130,12 +138,20 @@ def rules(wrapper: list) -> tuple[str, list[str]]:
                 for holder in stack:
                     holder[1 if item == TEXT else 2] += 1
                     holder[3] |= repeated and item == LINK
+                names = {h[0].split()[0] for h in stack}
+                if item == TEXT and not names & LEFT_OUT:
+                    doubtful = {h[0] for h in stack if _sounds_left_out(h[0])}
+                    free |= not doubtful
+                    if names & HEADINGS:
+                        headed |= doubtful
+                    else:
+                        texts.update(doubtful)
             elif item.startswith("/"):
                 while stack and any(h[0].split()[0] == item[1:] for h in stack):
-                    label, texts, links, iterated = stack.pop()
-                    if links and not texts and iterated:
+                    label, held, links, iterated = stack.pop()
+                    if links and not held and iterated:
                         menus.add(label)
-                    elif texts:
+                    elif held:
                         menus.discard(label)
                     if label.split()[0] == item[1:]:
                         break
@@ -147,22 +163,34 @@ def rules(wrapper: list) -> tuple[str, list[str]]:
                     stack.append([item, 0, 0, False])
 
     walk(wrapper, False)
-    return root, sorted(menus - {"html", "body"})
+    sections = headed & set(texts)
+    if texts and not free:
+        sections.add(max(sorted(texts), key=texts.get))
+    return root, sorted(menus - {"html", "body"}), sorted(sections)
+
 
+def _sounds_left_out(label: str) -> bool:
+    name, *words = label.split()
+    return name not in HEADINGS and name not in ("html", "body") and not LEFT_OUT_WORDS.isdisjoint(words)
 
-def main_text(page: str, root: str = "", menus: frozenset[str] = frozenset()) -> str:
+
+def main_text(page: str, root: str = "", menus: frozenset[str] = frozenset(), sections: frozenset[str] = frozenset()) -> str:
     """Blocks of the main text, one per line.
 
     With a ``root`` element that the page has, only text within it counts; otherwise the whole body
-    does, without the containers ``menus``. Character references are decoded and white space within a
-    block becomes one space.
+    does, without the containers ``menus``. Of several root elements, those within the fewest containers
+    that sound like page furniture count, so teasers beside an article are left out and an article is
+    found wherever it stands. ``sections`` are containers to keep whatever they are called. Within a
+    root element, ids name what a part is about and do not speak against it. Character references are
+    decoded and white space within a block becomes one space.
     """
     rooted = bool(root) and re.search(rf"<{root}\b", page, re.I) is not None
-    blocks, block, inside, skipped, depth = [], [], 0, "", 0
+    found, block, inside, skipped, depth = {0: []}, [], 0, "", 0
+    around, level = [], 0       # open containers outside the root that sound like furniture: name and depth
 
     def close() -> None:
         if line := " ".join("".join(block).split()):
-            blocks.append(line)
+            found.setdefault(level, []).append(line)
         block.clear()
 
     for text, tag in _pieces(page):
@@ -185,13 +213,27 @@ def main_text(page: str, root: str = "", menus: frozenset[str] = frozenset()) ->
         elif name in ("td", "th"):
             block.append(" ")
         if rooted and name == root:
+            if not inside:
+                level = len(around)
             inside = max(0, inside + (-1 if tag["end"] else 1))
-        elif not tag["end"] and name not in VOID and name not in ("html", "body") and not tag["more"].endswith("/"):
+            continue
+        if rooted and not inside:
+            for i in range(len(around) - 1, -1, -1):
+                if around[i][0] == name:
+                    around[i][1] += -1 if tag["end"] else 1
+                    if not around[i][1]:
+                        del around[i:]
+                    break
+        if not tag["end"] and name not in VOID and name not in ("html", "body") and not tag["more"].endswith("/"):
             more = tag["more"]
-            if name in LEFT_OUT or "=" in more and _words(more) & LEFT_OUT_WORDS or not rooted and _label(name, more) in menus:
+            doubtful = "=" in more and name not in HEADINGS and _words(more, not inside) & LEFT_OUT_WORDS
+            if rooted and not inside:
+                if name in LEFT_OUT or doubtful:
+                    around.append([name, 1])
+            elif name in LEFT_OUT or doubtful and _label(name, more) not in sections or not rooted and _label(name, more) in menus:
                 skipped, depth = name, 1
     close()
-    return "\n".join(blocks)
+    return "\n".join(found[min((k for k in found if found[k]), default=0)])
 
 
 def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,9 +250,9 @@ def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _host_rules(partial: pa.Table) -> pa.Table:
     wrapper = infer([json.loads(w) for w in partial.column("wrapper").to_pylist()])
-    root, menus = rules(wrapper)
+    root, menus, sections = rules(wrapper)
     return pa.table({"host": partial.column("host")[:1], "wrapper": [json.dumps(wrapper)], "root": [root],
-                     "menus": pa.array([menus], pa.list_(pa.string()))})
+                     "menus": pa.array([menus], pa.list_(pa.string())), "sections": pa.array([sections], pa.list_(pa.string()))})
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
@@ -219,7 +261,8 @@ def wrappers(pages: DataFrame) -> DataFrame:
     Every task aligns the pages it reads, so a host sends one wrapper per task and no page is shuffled.
     """
     partial = pages.select("host", "page").mapInArrow(_partial_wrappers, "host string, wrapper string")
-    return partial.groupBy("host").applyInArrow(_host_rules, "host string, wrapper string, root string, menus array<string>")
+    return partial.groupBy("host").applyInArrow(
+        _host_rules, "host string, wrapper string, root string, menus array<string>, sections array<string>")
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -231,16 +274,16 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
     host = F.coalesce(F.lower(F.regexp_extract(F.col(f"`{url}`"), r"^\s*(?:[^:/?#]+:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(f"`{key}`").alias("key"), F.col(f"`{url}`").alias("url"), host.alias("host"),
                         F.coalesce(F.col(f"`{page}`"), F.lit("")).alias("page"))
-    known = written(wrappers(rows), "wrappers").select("host", "root", "menus")
+    known = written(wrappers(rows), "wrappers").select("host", "root", "menus", "sections")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(p, r or "", frozenset(m or ())) for p, r, m in
-                     zip(*(batch.column(c).to_pylist() for c in ("page", "root", "menus")))]
+            texts = [main_text(p, r or "", frozenset(m or ()), frozenset(s or ())) for p, r, m, s in
+                     zip(*(batch.column(c).to_pylist() for c in ("page", "root", "menus", "sections")))]
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["key", "url", "text"])
 
     schema = T.StructType([T.StructField("key", pages.schema[key].dataType), T.StructField("url", T.StringType()),
                            T.StructField("text", T.StringType())])
-    return (rows.join(known, "host", "left").select("key", "url", "page", "root", "menus").mapInArrow(read, schema)
+    return (rows.join(known, "host", "left").select("key", "url", "page", "root", "menus", "sections").mapInArrow(read, schema)
             .select(F.col("key").alias(key), F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars")))

@@ -220,6 +220,23 @@ def test_page_texts(spark):
     assert page_text.extract(table.limit(0)).count() == 0
 
 
+def page_texts(spark, *pages):
+    """Texts of pages of one host."""
+    rows = [(i, f"https://h.example/{i}", p) for i, p in enumerate(pages)]
+    found = by_id(page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id", "text")
+    return [found[i][0] for i in range(len(pages))]
+
+
+def test_articles_stay_whole_whatever_their_containers_are_called(spark):
+    # Made-up pages.
+    article = ("<article><h1>T</h1><p>one</p><section id='related-work'><h2 id='search'>S</h2><p>two</p></section>"
+               "<div class='comments'><p>me</p></div></article>")
+    teaser = "<div class='sidebar'><article><h2>Teaser</h2><p>t</p></article></div>"
+    assert page_texts(spark, f"<body><div class='layout has-sidebar'>{article}{teaser}</div></body>",
+                      f"<body><form>{article}</form></body>", f"<body>{article}{teaser}</body>") == ["T\none\nS\ntwo"] * 3
+    assert page_texts(spark, "<div class='has-sidebar'><p>a</p><p>b</p><div class='sidebar'>s</div></div>") == ["a\nb"]
+
+
 def test_pipeline_keeps_columns_and_works_stage_by_stage(spark, docs):
     rows = docs.select("doc_id", "text", "lang", "source", "n_chars")
     for name, stage in corpus_pipeline.STAGES[:-1]:
