@@ -124,49 +124,46 @@ def rules(wrapper: list) -> tuple[str, list[str], list[str]]:
     labels that sound like page furniture but hold article text.
 
     The latter hold a heading and text besides it. If all text is in containers that sound so, the one
-    with most of it counts too.
+    with most of it counts too. A label that holds text anywhere in the wrapper is no menu.
     """
-    root, menus, stack = "", set(), []
+    root, iterated, filled, stack = "", set(), set(), []
     texts, headed, free = Counter(), set(), False
 
-    def walk(items: list, repeated: bool) -> None:
+    def walk(items: list, repeated: bool, lowest: int = 0) -> None:
         nonlocal root, free, headed
         for item in items:
             if isinstance(item, list):
-                walk(item[1:], repeated or item[0] == "+")
+                # An end tag that some pages lack at this place closes nothing opened before it.
+                walk(item[1:], repeated or item[0] == "+", len(stack) if item[0] == "?" else lowest)
             elif item in (TEXT, LINK):
-                for holder in stack:
-                    holder[1 if item == TEXT else 2] += 1
-                    holder[3] |= repeated and item == LINK
-                names = {h[0].split()[0] for h in stack}
+                if item == TEXT:
+                    filled.update(stack)
+                elif repeated:
+                    iterated.update(stack)
+                names = {label.split()[0] for label in stack}
                 if item == TEXT and not names & LEFT_OUT:
-                    doubtful = {h[0] for h in stack if _sounds_left_out(h[0])}
+                    doubtful = {label for label in stack if _sounds_left_out(label)}
                     free |= not doubtful
                     if names & HEADINGS:
                         headed |= doubtful
                     else:
                         texts.update(doubtful)
             elif item.startswith("/"):
-                while stack and any(h[0].split()[0] == item[1:] for h in stack):
-                    label, held, links, iterated = stack.pop()
-                    if links and not held and iterated:
-                        menus.add(label)
-                    elif held:
-                        menus.discard(label)
-                    if label.split()[0] == item[1:]:
-                        break
+                same = [i for i in range(lowest, len(stack)) if stack[i].split()[0] == item[1:]]
+                if same:
+                    del stack[same[-1]:]
             elif item not in ("?", "+"):
                 name = item.split()[0]
                 if name in ROOTS and (not root or ROOTS.index(name) < ROOTS.index(root)):
                     root = name
                 if name not in VOID:
-                    stack.append([item, 0, 0, False])
+                    stack.append(item)
 
     walk(wrapper, False)
     sections = headed & set(texts)
     if texts and not free:
         sections.add(max(sorted(texts), key=texts.get))
-    return root, sorted(menus - {"html", "body"}), sorted(sections)
+    return root, sorted(iterated - filled - {"html", "body"}), sorted(sections)
 
 
 def _sounds_left_out(label: str) -> bool:

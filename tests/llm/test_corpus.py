@@ -237,6 +237,14 @@ def test_articles_stay_whole_whatever_their_containers_are_called(spark):
     assert page_texts(spark, "<div class='has-sidebar'><p>a</p><p>b</p><div class='sidebar'>s</div></div>") == ["a\nb"]
 
 
+def test_plain_lists_stay_beside_lists_of_links(spark):
+    # Made-up pages without an article element.
+    menu = "<ul><li><a>x</a></li><li><a>y</a></li></ul><p><a>q</a></p><p><a>r</a></p>"
+    links = "<div class='links'><a>q</a><a>r</a></div>"
+    assert page_texts(spark, f"<ul><li>one</li><li>two</li></ul><p>three</p>{links}<footer>{menu}</footer>",
+                      f"<p>four</p><footer>{menu}</footer>") == ["one\ntwo\nthree", "four"]
+
+
 def test_pipeline_keeps_columns_and_works_stage_by_stage(spark, docs):
     rows = docs.select("doc_id", "text", "lang", "source", "n_chars")
     for name, stage in corpus_pipeline.STAGES[:-1]:
