@@ -4,7 +4,8 @@ Pages of one host come from the same templates. A wrapper is a regular expressio
 their tags: it starts as one page's token stream, and every further page is aligned with it. Where they
 differ, repeated stretches become iterators and one-sided stretches become optional; text is a slot.
 The wrapper tells where the host keeps its articles and which containers only repeat links. Each page is
-then read with its host's rules.
+then read with its host's rules. Blocks that stand on nearly all pages of a host belong to the template,
+wherever they are, and only what varies is kept.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ LEFT_OUT_WORDS = frozenset("""ad ads advert advertisement advertising banner bre
     notices popup promo related search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 ROOTS = ("article", "main")
 TEXT, LINK = "#text", "#link"
+FEW = 5                 # fewer pages of a host may all be versions of one article
 LONGEST_REPEAT = 12     # tokens of one turn of an iterator, before inner iterators are folded
 
 
@@ -262,6 +264,25 @@ def wrappers(pages: DataFrame) -> DataFrame:
         _host_rules, "host string, wrapper string, root string, menus array<string>, sections array<string>")
 
 
+def without_template(texts: DataFrame) -> DataFrame:
+    """``texts`` without the lines that nine in ten different texts of their ``host`` share.
+
+    Where a host has few texts, one that would lose more than half of its lines is taken for a version of
+    another and stays whole.
+    """
+    lines = F.split("text", "\n")
+    held = texts.filter("text <> ''").select("host", F.xxhash64("text").alias("page"), lines.alias("lines"))
+    shared = (held.select("host", "page", F.explode(F.transform("lines", lambda x: F.xxhash64(x))).alias("line"))
+              .groupBy("host", "line").agg(F.count_distinct("page").alias("n")).filter("n > 1"))
+    pages = held.groupBy("host").agg(F.count_distinct("page").alias("n_pages"))
+    template = written(shared.join(pages, "host").filter("10 * n >= 9 * n_pages").groupBy("host", "n_pages")
+                       .agg(F.collect_set("line").alias("template")), "template")
+    own = F.filter(lines, lambda x: ~F.array_contains("template", F.xxhash64(x)))
+    whole = F.col("template").isNull() | (F.col("n_pages") < FEW) & (2 * F.size(own) < F.size(lines))
+    return texts.join(template, "host", "left").withColumn(
+        "text", F.when(whole, F.col("text")).otherwise(F.array_join(own, "\n"))).select(*texts.columns)
+
+
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """``key``, ``url``, the main ``text`` and its length ``n_chars`` (long) for every row of ``pages``.
 
@@ -277,10 +298,11 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
         for batch in batches:
             texts = [main_text(p, r or "", frozenset(m or ()), frozenset(s or ())) for p, r, m, s in
                      zip(*(batch.column(c).to_pylist() for c in ("page", "root", "menus", "sections")))]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), pa.array(texts, pa.string())],
-                                             ["key", "url", "text"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("key", "url", "host")), pa.array(texts, pa.string())],
+                                             ["key", "url", "host", "text"])
 
     schema = T.StructType([T.StructField("key", pages.schema[key].dataType), T.StructField("url", T.StringType()),
-                           T.StructField("text", T.StringType())])
-    return (rows.join(known, "host", "left").select("key", "url", "page", "root", "menus", "sections").mapInArrow(read, schema)
+                           T.StructField("host", T.StringType()), T.StructField("text", T.StringType())])
+    texts = rows.join(known, "host", "left").select("key", "url", "host", "page", "root", "menus", "sections").mapInArrow(read, schema)
+    return (without_template(written(texts, "texts"))
             .select(F.col("key").alias(key), F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars")))

@@ -245,6 +245,14 @@ def test_plain_lists_stay_beside_lists_of_links(spark):
                       f"<p>four</p><footer>{menu}</footer>") == ["one\ntwo\nthree", "four"]
 
 
+def test_template_text_is_left_out_of_articles(spark):
+    # Made-up pages: the last paragraph and the division are the template's.
+    page = "<article><h1>{0}</h1><p>one {0}</p><p>two {0}</p><div>By our <b>team</b></div><p>Read on tomorrow.</p></article>"
+    assert page_texts(spark, *map(page.format, "abb"), "") == [f"{x}\none {x}\ntwo {x}" for x in "abb"] + [""]
+    versions = ["<p>one</p><p>two</p><p>three</p><p>four</p>", "<p>one</p><p>two</p><p>three</p><p>five</p>"]
+    assert page_texts(spark, *versions) == ["one\ntwo\nthree\nfour", "one\ntwo\nthree\nfive"]
+
+
 def test_pipeline_keeps_columns_and_works_stage_by_stage(spark, docs):
     rows = docs.select("doc_id", "text", "lang", "source", "n_chars")
     for name, stage in corpus_pipeline.STAGES[:-1]:
