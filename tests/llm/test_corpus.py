@@ -99,6 +99,20 @@ def test_personal_data(spark, docs):
     assert got[1][0] == "iban:5:32" and got[2][0] == "" and got[3][0] == "email:14:19"
 
 
+def found_spans(spark, texts):
+    """The found strings of each text."""
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [r.text[s.start:s.end] for s in r.findings] for r in personal_data.find(rows).collect()}
+    return [found[i] for i in range(len(texts))]
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    # Account numbers from public format examples, in made-up sentences.
+    british, german = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    assert found_spans(spark, [f"{british} Please pay", f"{german} BIC COBADEFFXXX", f"to {british} {german} 17 A", f"{british}X"]) == [
+        [british], [german], [british, german], []]
+
+
 def test_mix_reaches_its_targets(docs, nothing):
     mixed = source_mix.mix(docs, ["doc_id"])
     rows = mixed.collect()
