@@ -54,7 +54,8 @@ def _mod97(text: Column) -> Column:
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data. ``score`` is what a confirmed match scores by itself; a context word
-    nearby adds 0.3, and spans of under 0.6 are dropped."""
+    nearby adds 0.3, and spans of under 0.6 are dropped. Matches at most CONTEXT_CHARS apart share their
+    context, so one word speaks for a whole list."""
 
     name: str
     pattern: str
@@ -86,22 +87,34 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
     """
     pieces = F.arrays_zip(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("m"),
                           F.split(text, kind.pattern, -1).alias("gap"))
-    none = F.array().cast("array<struct<start:int,order:int,end:int,score:double,m:string>>")
+    none = F.array().cast("array<struct<start:int,order:int,end:int,score:double>>")
+
+    def near(part: Column) -> Column:
+        return F.lower(part).rlike(rf"\b(?:{kind.context})")
+
+    def settled(done: Column, in_context: Column) -> Column:
+        """All spans so far, those of the open list scored."""
+        scored = F.transform(done["open"], lambda s: s.withField("score", s["score"] + F.when(in_context, 0.3).otherwise(0.0)))
+        return F.concat(done["spans"], F.filter(scored, lambda s: s["score"] >= 0.6))
 
     def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
-        end = start + F.length(F.coalesce(piece["m"], F.lit("")))
-        near = F.lower(F.right(piece["gap"], F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{kind.context})")
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"),
-                        (F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0)).alias("score"), piece["m"].alias("m"))
-        found = F.coalesce(piece["m"].isNotNull() & kind.confirmed(piece["m"]) & (span["score"] >= 0.6), F.lit(False))
-        return F.struct(end.alias("at"), F.when(found, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-                        .alias("spans"))
-
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda x: x["spans"])
-    found = F.transform(found, lambda s: s.dropFields("m"))
+        gap, match = piece["gap"], piece["m"]
+        start = done["at"] + F.length(gap)
+        end = start + F.length(F.coalesce(match, F.lit("")))
+        apart = F.length(gap) > CONTEXT_CHARS
+        before = near(F.right(gap, F.lit(CONTEXT_CHARS)))
+        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind.score).alias("score"))
+        new = F.when(match.isNotNull() & kind.confirmed(match), F.array(span)).otherwise(none)
+        return F.struct(
+            end.alias("at"),
+            F.when(apart, settled(done, done["near"] | near(F.left(gap, F.lit(CONTEXT_CHARS))))).otherwise(done["spans"]).alias("spans"),
+            F.concat(F.when(apart, none).otherwise(done["open"]), new).alias("open"),
+            (before | ~apart & done["near"]).alias("near"))
+
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"), none.alias("open"), F.lit(False).alias("near"))
+    found = F.aggregate(pieces, start, add, lambda done: settled(done, done["near"]))
     likely = text.rlike(kind.pattern) if kind.needs is None else text.contains(kind.needs) & text.rlike(kind.pattern)
-    return F.when(likely, found).otherwise(F.array().cast("array<struct<start:int,order:int,end:int,score:double>>"))
+    return F.when(likely, found).otherwise(none)
 
 
 def find(docs: DataFrame, text: str = "text", into: str = "findings") -> DataFrame:

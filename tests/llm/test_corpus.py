@@ -113,6 +113,15 @@ def test_account_numbers_end_where_their_country_says(spark):
         [british], [german], [british, german], []]
 
 
+def test_context_counts_on_both_sides_and_for_whole_lists(spark):
+    # Made-up numbers.
+    one, two, three = "212-555-0100", "212-555-0199", "212-555-0142"
+    far = " and so on" * 9
+    assert found_spans(spark, [f"Call {one} or {two}", f"{one} (phone)", f"{one}, {two}, {three} (fax)", f"{one}, {two}",
+                               f"{one}{far} call {two}{far} {three}", "ssn 123-45-6789, 123-45-6780"]) == [
+        [one, two], [one], [one, two, three], [], [two], ["123-45-6789", "123-45-6780"]]
+
+
 def test_mix_reaches_its_targets(docs, nothing):
     mixed = source_mix.mix(docs, ["doc_id"])
     rows = mixed.collect()
