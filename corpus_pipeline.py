@@ -22,11 +22,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    dropped = written(near_duplicates.find(docs).filter("NOT kept").select("doc_id"), "dropped")
+    """Keep one row of every group of near duplicates, also where document ids repeat or are missing."""
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    dropped = written(near_duplicates.find(rows, key="_row").filter("NOT kept").select("_row"), "dropped")
     if dropped.count() <= near_duplicates.SMALL:
         dropped = F.broadcast(dropped)
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -276,6 +276,14 @@ def test_template_text_is_left_out_of_articles(spark):
     assert page_texts(spark, *versions) == ["one\ntwo\nthree\nfour", "one\ntwo\nthree\nfive"]
 
 
+def test_pipeline_keeps_one_copy_whatever_the_ids(spark):
+    one, two, three = texts()[:3]
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (7, two), (7, three), (8, three), (9, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [r.text for r in corpus_pipeline.drop_near_duplicates(spark, table, "").collect()]
+    assert sorted(left, key=str) == sorted([one, two, three, None], key=str)
+
+
 def test_pipeline_keeps_columns_and_works_stage_by_stage(spark, docs):
     rows = docs.select("doc_id", "text", "lang", "source", "n_chars")
     for name, stage in corpus_pipeline.STAGES[:-1]:
