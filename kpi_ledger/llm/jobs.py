@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpi_ledger.llm import (
+    license_scan,
     near_duplicates,
     packing,
     page_text,
@@ -97,3 +98,18 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def cut_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that occur more than once."""
     return repeated_text.cut(_table(spark, folder, "documents")).drop("kept")
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License labels of every document, and where plain license names stand in it."""
+    found = license_scan.scan(_table(spark, folder, "documents"), ["doc_id"])
+    names = F.filter("places", lambda p: p["template"] < len(license_scan.NAMES))
+    starts = F.transform(names, lambda p: p["start"].cast("long"))
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    return found.select("row.doc_id", "n_words", F.size(names).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(names).alias("base_labels"), labels(F.col("places")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("places", lambda p: p["score"])), F.lit(0.0)).alias("score"))
