@@ -60,15 +60,17 @@ def mix(docs: DataFrame, carry: Sequence[str], key: str = "doc_id", source: str
     ``row`` holds the columns ``carry``; ``size`` counts words, none for a null text. A source's
     documents are all taken floor(target / size) times. For the rest they queue in an order seeded by
     ``key``, and are taken once more until the target is reached; the document whose size best fits
-    what is then missing completes it. Reruns give the same copies. Rows that repeat a key are taken
-    alike. The queue is summed by hash range first, so only one range per source is sorted.
+    what is then missing completes it. Reruns give the same copies. Rows that repeat both key and text are
+    taken alike. The queue is summed by hash range first, so only one range per source is sorted.
+
+    Texts are neither written nor shuffled: the plan has one small row per source and is joined to the documents
+    where they lie. The planner broadcasts it while it is small.
     """
-    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"`{key}`")), 1)
-    rows = written(docs.select(
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"`{key}`"), F.col(f"`{text}`")), 1)
+    rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col(f"`{source}`").cast("string").alias("source"),
         F.size(words(F.col(f"`{text}`"))).cast("long").alias("size"), order.alias("turn"))
-        .withColumn("bucket", F.shiftright("turn", 63 - BUCKET_BITS)), "sizes")
-    narrow = rows.drop("row")
+    narrow = written(rows.drop("row").withColumn("bucket", F.shiftright("turn", 63 - BUCKET_BITS)), "sizes")
     sources = targets(narrow.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(F.lit(0))
     sources = written(sources.withColumn("whole", whole).withColumn(
@@ -98,6 +100,7 @@ def mix(docs: DataFrame, carry: Sequence[str], key: str = "doc_id", source: str
             .select(F.col("source").alias("of"), "source_size", "target", "whole", "missing", "last", "filler"))
     extra = F.when(F.col("last").isNull(), F.lit(False)).otherwise(
         (F.col("turn") <= F.col("last")) | F.coalesce(F.col("turn") == F.col("filler"), F.lit(False)))
+    plan = written(plan, "plan")
     return (rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
             .select("row", "source", "size", "source_size", "target",
                     (F.col("whole") + extra.cast("int")).cast("int").alias("copies")))
