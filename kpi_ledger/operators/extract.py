@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from kpi_ledger.functions import filenames
 from kpi_ledger.functions.text import label_key, label_key_sql
-from kpi_ledger.operators import harvest
+from kpi_ledger.operators import commentary, harvest
 from kpi_ledger.schemas import EXTRACTION_RESPONSE, EXTRACTION_ROW_COLUMNS
 from kpi_ledger.session import written
 
@@ -34,26 +34,9 @@ STATUS_VALID = "valid"
 CURRENCY_CUES = [("GBP", ["£", "Pound"]), ("USD", ["$", "(USD)"])]
 UNKNOWN_CURRENCY = "unknown"
 
-# Commentary is read label by label: an alias, then what the sentence says of it.
 PROSE_NOTE = "stated in commentary, not in a table"
-NUMBER = r"[+\-]?[$£€]?\d[\d,]*(?:\.\d+)?"
-AMOUNT = rf"\({NUMBER}\s?(?:%|bps|[MBkKx])\)|{NUMBER}\s?(?:%|(?:bps|[MBkKx])\b)"
-PEOPLE = r"(?<![\w.,$£€])\d+(?:,\d{3})*(?![\w%]|[.,]\d)"
-# Words before a label that show it is complete ("with revenue of", but not "deferred revenue of").
-BEFORE_LABEL = (r"(?<=^|[.;:,)] |\b(?:a|an|and|had|its|of|our|posted|reported|saw|the|total|while|with) |['’]s )")
-# Words after a label that lead to its figure.
-AFTER_LABEL = (r"(?=[ ,:]+(?:also |now )?(?:amounted|at|came|climbed|closed|declined|decreased|dropped|ended|fell|finished|"
-               r"for|grew|held|hit|improved|increased|is(?! (?:expected|forecast|planned))|landed|moved|of|reached|remained|rose|slipped|stood|to|"
-               r"total+ed|was|were)\b)")
-# Figures of earlier quarters and sizes of changes, cut out before a sentence is read.
-EARLIER_FIGURES = (
-    rf"(?i)\b(?:from|against|versus|vs\.?|than|compared (?:with|to)|by) (?:{AMOUNT}|{PEOPLE})"
-    rf"|(?:{AMOUNT}|{PEOPLE}) (?:(?:in|for|at the end of) (?:Q[1-4] \d{{4}}|the (?:previous|prior))"
-    r"|(?:a|one) (?:year|quarter) (?:ago|before|earlier)|last (?:year|quarter))"
-    rf"|(?<=\b(?:grew|rose|fell|up|down|increased|decreased|declined|climbed|dropped|improved) ){NUMBER}\s?%(?= to\b)")
-# People counted without a label: "we counted 185 employees".
-EMPLOYEES = rf"\b(?:at|counted|employed|had|have|of|to|with) ({PEOPLE}) (?:full-time )?(?:employees|people|staff)\b"
-EMPLOYEES_LABEL, EMPLOYEES_METRIC = "employees", "headcount"
+EMPLOYEES_METRIC = "headcount"
+PERCENT_METRICS = ["gross_margin", "logo_churn", "net_dollar_retention"]    # all others but headcount are money
 
 # Renames: (pattern, group of the old name, group of the new one or None if the company's own is meant).
 WORD = r"[\p{Lu}\p{N}](?:[^\s,;]*[^\s,;.])?"
@@ -286,43 +269,19 @@ def label_pattern(aliases: DataFrame) -> str:
     return "|".join(re.escape(name) for name in sorted(names, key=lambda name: (-len(name), name))) or r"(?!)"
 
 
-def _statements(labels: str) -> Column:
-    """What a document's commentary says of each label: (line_no, before, label, after)."""
-    label = rf"(?i){BEFORE_LABEL}({labels}){AFTER_LABEL}"
-    worth = rf"(?i)\b(?:employees|people|staff)\b|{BEFORE_LABEL}(?:{labels})(?!\w)"
-    sentences = F.flatten(F.transform(
-        F.filter(F.transform("lines", lambda line, i: F.struct(i.alias("line_no"), line.alias("line"))),
-                 lambda x: x["line"].rlike(r" .*\d") & x["line"].rlike(worth)),
-        lambda x: F.transform(F.split(x["line"], r"(?<=[.!?])\s+(?=[\p{Lu}(])"), lambda sentence: F.struct(
-            x["line_no"].alias("line_no"),
-            F.regexp_replace(F.replace(sentence, F.concat(F.lit(" in "), F.col("default_period")), F.lit("")),
-                             EARLIER_FIGURES, "").alias("text")))))
-
-    def of(x: Column) -> Column:
-        # Each match runs from the end of one label to the end of the next.
-        text = x["text"]
-        before = F.regexp_extract_all(text, F.lit(rf"(.*?){label}"), 1)
-        found = F.regexp_extract_all(text, F.lit(rf"(.*?){label}"), 2)
-        rest = F.regexp_replace(text, rf"\A.*{label}", "")
-        labelled = F.transform(found, lambda name, i: F.struct(
-            x["line_no"].alias("line_no"), F.get(before, i).alias("before"), name.alias("label"),
-            F.coalesce(F.get(before, i + 1), rest).alias("after")))
-        counted = F.transform(F.regexp_extract_all(text, F.lit(EMPLOYEES), 1), lambda people: F.struct(
-            x["line_no"].alias("line_no"), F.left(text, F.position(people, text)).alias("before"),
-            F.lit(EMPLOYEES_LABEL).alias("label"), people.alias("after")))
-        return F.concat(labelled, counted)
-
-    return F.flatten(F.transform(sentences, of))
-
-
 def readings(docs: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per readable document, all that extraction needs of it, without its text: companies, pairs, what
     commentary says of each label, and notes. Written once, since several steps read it."""
     sections = F.transform("pairs", lambda p: F.struct(
         p["value_line"].alias("line_no"), F.coalesce(F.col("company"), table_company(p["heading"])).alias("company")))
-    return written(docs.filter(F.col("text").isNotNull()).withColumn("company", own_company()).select(
-        "source_file", "file_company", "file_period", "default_period", "currency", "company", "pairs",
-        sections.alias("sections"), _statements(label_pattern(aliases)).alias("statements"),
+    # Only documents about several companies need to tell them apart.
+    several = F.array_compact(F.array_distinct(F.transform("sections", lambda s: s["company"])))
+    named = F.when(F.col("company").isNull(), several).otherwise(F.array())
+    said = commentary.statements(F.col("lines"), label_pattern(aliases), F.col("default_period"), named)
+    docs = docs.filter(F.col("text").isNotNull()).withColumn("company", own_company()).withColumn("sections", sections)
+    return written(docs.select(
+        "source_file", "file_company", "file_period", "default_period", "currency", "company", "pairs", "sections",
+        said.alias("statements"),
         _entity_notes().alias("entity_notes"), _definition_notes().alias("definition_notes")), "readings")
 
 
@@ -341,18 +300,17 @@ def _prose_metrics(read: DataFrame, aliases: DataFrame, tabled: DataFrame) -> Da
     said = harvest.explode_array(read, "statements", "label", "source_file", "company", "currency", "default_period",
                                  "sections")
     known = aliases.select(label_key(F.col("alias")).alias("_key"), "canonical_metric", "priority", "caveat")
-    uncounted = read.sparkSession.createDataFrame([(EMPLOYEES_LABEL, EMPLOYEES_METRIC, 1 << 30, None)], known.schema)
+    uncounted = read.sparkSession.createDataFrame([(commentary.EMPLOYEES_LABEL, EMPLOYEES_METRIC, 1 << 30, None)],
+                                                  known.schema)
     said = said.join(F.broadcast(known.unionByName(uncounted)), label_key(F.col("label")) == F.col("_key"))
-    people = F.regexp_extract("after", rf"({PEOPLE})", 1)
-    amount = F.regexp_extract("after", rf"({AMOUNT})", 1)
-    value = F.when(F.col("canonical_metric") == EMPLOYEES_METRIC, people).otherwise(amount)
-    # The company named before the label, else the one whose table stands above the sentence.
-    companies = F.array_distinct(F.transform("sections", lambda s: s["company"]))
-    named = F.array_max(F.transform(F.filter(companies, lambda c: F.contains("before", c)),
-                                    lambda c: F.struct(F.length(c), c.alias("name"))))["name"]
+    # A figure of another kind than the metric's tells that the sentence was not about the metric itself.
+    metric, value = F.col("canonical_metric"), F.col("value_raw")
+    fits = (F.when(metric == EMPLOYEES_METRIC, value.rlike(r"\A[\d,]+\z"))
+            .when(metric.isin(PERCENT_METRICS), value.contains("%")).otherwise(value.rlike(r"[MBkK]\)?\z")))
+    # The company named beside the figure, else the one whose table stands above the sentence.
     above = F.element_at(F.filter("sections", lambda s: s["line_no"] < F.col("line_no")), -1)["company"]
-    said = said.withColumn("value_raw", value).filter(F.col("value_raw") != "").withColumn(
-        "company_name", F.coalesce("company", named, F.when(F.size("sections") > 0, above)))
+    said = said.filter(fits).withColumn(
+        "company_name", F.coalesce("company", "named", F.when(F.size("sections") > 0, above)))
     first = F.min(F.struct("priority", "line_no", "label", "value_raw", "caveat")).alias("s")
     once = said.groupBy("source_file", "company_name", "currency", "default_period", "canonical_metric").agg(first)
     prose = once.select("source_file", "company_name", F.col("default_period").alias("period"), "currency",
