@@ -114,8 +114,7 @@ def touched_observations(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse built from rows loaded before the cutoff, then the later rows upserted."""
     t = Tables(spark, folder)
-    return runs.replay_from_cutoff(_warehouse(spark), t.raw_extractions, t.entity_map, t.metric_dictionary,
-                                   CUTOFF, single_batch=True).fact
+    return runs.replay_from_cutoff(_warehouse(spark), t.raw_extractions, t.entity_map, t.metric_dictionary, CUTOFF).fact
 
 
 def late_revision_keys(spark: SparkSession, folder: str) -> DataFrame:

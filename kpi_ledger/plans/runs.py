@@ -23,27 +23,15 @@ def prior_mark(observations: DataFrame, cutoff: dt.datetime):
 
 
 def replay_from_cutoff(wh: Warehouse, raw: DataFrame, entity_map: DataFrame, dictionary: DataFrame,
-                       cutoff: dt.datetime, single_batch: bool = False) -> BuildResult:
-    """Build a warehouse from the rows loaded before ``cutoff``, then load each later batch
-    (one per load stamp, in stamp order) and rebuild the touched fact keys after each.
-
-    Only the list of later load stamps reaches the driver; the rows stay distributed.
-    """
+                       cutoff: dt.datetime) -> BuildResult:
+    """Build a warehouse from the rows loaded before ``cutoff``, then load the later batches and take them
+    all into the fact in one incremental build."""
     before = F.col("loaded_at") < F.lit(cutoff)
     fingerprint = entity_map_fingerprint(entity_map)
     wh.seed_raw(raw.filter(before))
     wh.build_fact(wh.raw(), entity_map, fingerprint=fingerprint)
-    later = raw.filter(~before)
-    if single_batch:
-        batches = [later]
-    else:
-        stamps = [r[0] for r in later.select("loaded_at").distinct().orderBy("loaded_at").collect()]
-        batches = [later.filter(F.col("loaded_at") == F.lit(s)) for s in stamps]
-    for rows in batches:
-        wh.seed_raw(rows)
-        wh.build_fact(wh.raw(), entity_map, fingerprint=fingerprint)
-    # Dimensions, checks and pivot are full rebuilds, so building them once after the last
-    # batch gives the same tables as rebuilding them after every batch.
+    wh.seed_raw(raw.filter(~before))
+    wh.build_fact(wh.raw(), entity_map, fingerprint=fingerprint)
     return wh.build_marts(wh.raw(), entity_map, dictionary, full_rebuild=False)
 
 

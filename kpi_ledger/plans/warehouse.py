@@ -8,42 +8,37 @@ Layout under ``root``:
   stamp adds to them.
 * ``corrected_rows/`` and ``_corrections/``: rows that replace those of a loaded file, and the list of
   files that they stand for. Loads themselves are never rewritten; a file's last correction counts.
-* ``fact/``: the snapshot fact, partitioned by ``period_year`` and ``period_quarter``.
+* ``fact/`` and ``fact_states/``: the fact in versions, see :mod:`kpi_ledger.plans.fact_store`.
 * ``dim_company/``, ``dim_metric/``, ``metric_pivot/``, ``quality_report/``: rebuilt in full.
-* ``_fact_marker/``: the high-water mark and the entity-map fingerprint, written last.
-* ``_staging/fact/`` and ``_fact_swap/``: the last staged partitions, and whether they are in place.
 
-An incremental build rebuilds only the keys touched after the marker's high-water mark. New
-partitions are staged in full before any old one is replaced, and the swap is on record until it
-is complete. A run that stops midway leaves that record; the next one first finishes the swap from
-the staged copy, so no key is lost, and then builds on from the marker.
+The fact keeps a journal of the loads and corrections it was built from. An incremental build rebuilds the keys of
+those that are not in it yet, whatever their stamps, and replaces only the quarters of these keys.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
+import zlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpi_ledger.functions.periods import period_quarter, period_year
 from kpi_ledger.operators import fact as fact_ops
 from kpi_ledger.operators import marts, normalize
+from kpi_ledger.plans.fact_store import FactStore, Quarter, quarter_filter
 from kpi_ledger.plans.models import Models
 from kpi_ledger.schemas import DOCUMENT_NOTES, NOTE_COLUMNS, RAW_COLUMNS, RAW_EXTRACTIONS
 from kpi_ledger.session import checkpointed
 
-FACT_PARTITIONS = ["period_year", "period_quarter"]
 BATCH_COLUMN = "load_batch"
 
 CORRECTIONS_SCHEMA = f"source_file string, number int, {BATCH_COLUMN} string"
-SWAP_SCHEMA = "whole boolean, done boolean"
-MARKER_SCHEMA = T.StructType([T.StructField("high_water_mark", T.TimestampType()),
-                              T.StructField("entity_map_fingerprint", T.StringType())])
 
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -75,23 +70,6 @@ def entity_map_fingerprint(entity_map: DataFrame) -> str:
     return f"{n}:{total}"
 
 
-def partition_filter(parts) -> Column:
-    """Predicate selecting the fact partitions ``(year, quarter)``; None stands for null."""
-    def eq(col: str, value) -> Column:
-        return F.col(col).isNull() if value is None else F.col(col) == value
-
-    cond = F.lit(False)
-    for year, quarter in sorted(parts, key=str):
-        cond = cond | (eq("period_year", year) & eq("period_quarter", quarter))
-    return cond
-
-
-@dataclass
-class Marker:
-    high_water_mark: dt.datetime
-    entity_map_fingerprint: str
-
-
 @dataclass
 class BuildResult:
     fact: DataFrame
@@ -107,6 +85,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.facts = FactStore(spark, self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -130,48 +109,38 @@ class Warehouse:
     def notes_with_batches(self) -> DataFrame:
         return self._read_partitioned("document_notes", DOCUMENT_NOTES) or self._empty(DOCUMENT_NOTES)
 
-    def raw(self) -> DataFrame:
-        """All raw rows in force: of a corrected file, those of its last correction."""
-        rows = self.raw_with_batches().select(*RAW_COLUMNS)
+    def _corrections(self) -> DataFrame:
         try:
-            corrections = self.spark.read.schema(CORRECTIONS_SCHEMA).parquet(self.path("_corrections"))
+            return self.spark.read.schema(CORRECTIONS_SCHEMA).parquet(self.path("_corrections"))
         except AnalysisException:
+            return self.spark.createDataFrame([], CORRECTIONS_SCHEMA)
+
+    def _corrected_rows(self) -> DataFrame:
+        return self._read_partitioned("corrected_rows", RAW_EXTRACTIONS) or self._empty(RAW_EXTRACTIONS)
+
+    def raw(self) -> DataFrame:
+        """All raw rows in force: of a corrected file, those of its last correction."""
+        rows, corrections = self.raw_with_batches().select(*RAW_COLUMNS), self._corrections()
+        if corrections.isEmpty():
             return rows
         last = corrections.groupBy("source_file").agg(F.max(F.struct("number", BATCH_COLUMN)).alias("last")).select(
             "source_file", f"last.{BATCH_COLUMN}")
-        corrected = self._read_partitioned("corrected_rows", RAW_EXTRACTIONS) or self._empty(RAW_EXTRACTIONS)
         return rows.join(last, "source_file", "left_anti").unionByName(
-            corrected.join(last, ["source_file", BATCH_COLUMN], "left_semi").select(*RAW_COLUMNS))
+            self._corrected_rows().join(last, ["source_file", BATCH_COLUMN], "left_semi").select(*RAW_COLUMNS))
 
     def replace_files(self, files: DataFrame, rows: DataFrame, entity_map: DataFrame) -> None:
         """Let ``rows`` stand for all raw rows of ``files``, and revise the fact keys of both.
 
-        The fact comes first and the list of files last: a run that stops in between leaves the old rows in
-        force, and the next one does the same work again.
+        The list of files comes after the rows, and puts them in force. A run that stops before the fact is revised
+        leaves the correction out of the fact's journal, so the next build takes it in.
         """
-        self.finish_swap()
-        raw = self.raw()
-        old = raw.join(files, "source_file", "left_semi")
-        keys = checkpointed(normalize.metric_observations(old.unionByName(rows), entity_map)
-                            .select(*fact_ops.KEY).distinct()).toDF(*fact_ops.KEY)
-        corrected = raw.join(files, "source_file", "left_anti").unionByName(rows)
-        observations = normalize.metric_observations(corrected, entity_map)
-        fact = self.fact()
-        rebuilt = fact_ops.snapshot_fact(observations.join(keys, fact_ops.same_key(observations, keys), "left_semi"))
-        kept = fact.join(keys, fact_ops.same_key(fact, keys), "left_anti")
-        # Staged whole, since a quarter may lose all its rows.
-        self.replace_fact(kept.unionByName(rebuilt), whole=True)
-        self.write_marker(Marker(fact_ops.high_water_mark(self.fact()), entity_map_fingerprint(entity_map)))
         batch = uuid.uuid4().hex
         (rows.select(*RAW_COLUMNS).withColumn(BATCH_COLUMN, F.lit(batch)).write.mode("append")
          .partitionBy(BATCH_COLUMN).parquet(self.path("corrected_rows")))
-        try:
-            made = self.spark.read.schema(CORRECTIONS_SCHEMA).parquet(self.path("_corrections"))
-            number = (made.agg(F.max("number")).first()[0] or 0) + 1
-        except AnalysisException:
-            number = 1
+        number = (self._corrections().agg(F.max("number")).first()[0] or 0) + 1
         (files.select("source_file", F.lit(number).alias("number"), F.lit(batch).alias(BATCH_COLUMN))
          .write.mode("append").parquet(self.path("_corrections")))
+        self.build_fact(self.raw(), entity_map)
 
     def notes(self) -> DataFrame:
         return self.notes_with_batches().select(*DOCUMENT_NOTES.fieldNames())
@@ -225,99 +194,73 @@ class Warehouse:
                                                                    "inserted", "total")
         return audit("raw_extractions", self.raw()).unionByName(audit("document_notes", self.notes()))
 
-    # -- marker ---------------------------------------------------------------------------
+    # -- fact -------------------------------------------------------------------------------
 
-    def read_marker(self) -> Marker | None:
-        try:
-            row = self.spark.read.schema(MARKER_SCHEMA).json(self.path("_fact_marker")).first()
-        except AnalysisException:
-            return None
-        return Marker(row[0], row[1]) if row is not None else None
+    def fact(self) -> DataFrame:
+        return self.facts.read()
 
-    def write_marker(self, marker: Marker) -> None:
-        df = self.spark.createDataFrame([(marker.high_water_mark, marker.entity_map_fingerprint)], MARKER_SCHEMA)
-        df.coalesce(1).write.mode("overwrite").json(self.path("_fact_marker"))
+    def loads(self) -> dict[str, str]:
+        """Every load in the raw table by its entry in the fact's journal.
 
-    # -- fact -------------------------------------------------------------------------------
+        The entry covers the names of the load's files, so a load that was written again counts as new.
+        """
+        files: dict[str, list[str]] = {}
+        for path in self.raw_with_batches().inputFiles():
+            found = re.search(rf"{BATCH_COLUMN}=([^/]+)/([^/]+)$", path)
+            if found:
+                files.setdefault(found[1], []).append(found[2])
+        return {f"{load}:{zlib.crc32(' '.join(sorted(names)).encode()):08x}": load for load, names in files.items()}
 
-    def fact(self) -> DataFrame:
-        return (self.spark.read.schema(fact_ops.FACT_SCHEMA).parquet(self.path("fact"))
-                .select(*fact_ops.FACT_COLUMNS))
-
-    @staticmethod
-    def _by_quarter(rows: DataFrame) -> DataFrame:
-        # Rebalance on the partition columns: AQE merges small quarters and splits large ones,
-        # so each quarter gets a few well-sized files instead of one file per task.
-        return rows.hint("rebalance", *FACT_PARTITIONS)
-
-    def _record_swap(self, whole: bool, done: bool) -> None:
-        self.spark.createDataFrame([(whole, done)], SWAP_SCHEMA).coalesce(1).write.mode("overwrite").json(
-            self.path("_fact_swap"))
-
-    def stage_fact(self, rows: DataFrame, whole: bool) -> None:
-        """Write ``rows`` beside the fact: all of it (``whole``), or every row of the quarters they touch."""
-        (self._by_quarter(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(*FACT_PARTITIONS).parquet(self.path("_staging/fact")))
-        self._record_swap(whole, done=False)
-
-    def finish_swap(self) -> None:
-        """Put the staged partitions in place, unless that is done. Doing it twice changes nothing."""
-        try:
-            swap = self.spark.read.schema(SWAP_SCHEMA).json(self.path("_fact_swap")).first()
-        except AnalysisException:
-            return
-        if swap is None or swap["done"]:
-            return
-        staged = self.spark.read.schema(fact_ops.FACT_SCHEMA).parquet(self.path("_staging/fact"))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "static" if swap["whole"] else "dynamic")
-         .partitionBy(*FACT_PARTITIONS).parquet(self.path("fact")))
-        self._record_swap(swap["whole"], done=True)
-
-    def replace_fact(self, rows: DataFrame, whole: bool) -> None:
-        self.stage_fact(rows, whole)
-        self.finish_swap()
+    def _waiting_keys(self, entity_map: DataFrame, loads: list[str], corrections: list[str]) -> DataFrame:
+        """Fact keys that rows of new loads touch, and those of corrected files, before and after.
+
+        New loads never enter or change keys with a null part; a correction revises those as well.
+        """
+        rows = self.raw_with_batches()
+        new = normalize.metric_observations(rows.filter(F.col(BATCH_COLUMN).isin(loads)).select(*RAW_COLUMNS), entity_map)
+        keys = new.filter(fact_ops.key_not_null(new)).select(*fact_ops.KEY)
+        if corrections:
+            files = self._corrections().filter(F.col(BATCH_COLUMN).isin(corrections)).select("source_file")
+            ever = rows.unionByName(self._corrected_rows()).join(files, "source_file", "left_semi").select(*RAW_COLUMNS)
+            keys = keys.unionByName(normalize.metric_observations(ever, entity_map).select(*fact_ops.KEY))
+        return keys.distinct()
 
     def build_fact(self, raw: DataFrame, entity_map: DataFrame, force_full: bool = False,
                    fingerprint: str | None = None) -> bool:
         """Bring the fact up to date with ``raw``; returns True when it was rebuilt in full.
 
-        Full rebuild when there is no marker, when forced, or when the entity map's
-        fingerprint changed (renames stamp no rows, so an incremental build would keep stale
-        names); otherwise rebuild only the keys touched after the high-water mark.
+        Full rebuild before the first state, when forced, or when the entity map's fingerprint changed
+        (renames stamp no rows, so an incremental build would keep stale names). Otherwise only the keys
+        of loads and corrections outside the fact's journal are rebuilt, all of them in one go.
         """
-        self.finish_swap()
         fingerprint = fingerprint or entity_map_fingerprint(entity_map)
-        marker = self.read_marker()
+        state, loads = self.facts.state(), self.loads()
+        corrections = {f"correction:{r[0]}": r[0] for r in self._corrections().select(BATCH_COLUMN).distinct().collect()}
+        journal = [*loads, *corrections]
         observations = normalize.metric_observations(raw, entity_map)
-        full = force_full or marker is None or marker.entity_map_fingerprint != fingerprint
-        if full:
-            self.replace_fact(fact_ops.snapshot_fact(observations), whole=True)
-        else:
-            self._upsert(observations, marker.high_water_mark)
-        mark = fact_ops.high_water_mark(self.fact())
-        self.write_marker(Marker(mark, fingerprint))
-        return full
-
-    def staged_upsert(self, observations: DataFrame, keys: DataFrame) -> DataFrame:
-        """Rows of every partition holding a key in ``keys`` after rebuilding those keys from
-        all their observations; the partition's other rows are kept as they are.
+        if force_full or state is None or state.entity_map_fingerprint != fingerprint:
+            self.facts.switch(self.facts.write(fact_ops.snapshot_fact(observations)), None, journal, fingerprint)
+            return True
+        new_loads = [load for entry, load in loads.items() if entry not in state.loads]
+        new_corrections = [batch for entry, batch in corrections.items() if entry not in state.loads]
+        if new_loads or new_corrections:
+            rows, quarters = self.updated_quarters(observations, self._waiting_keys(entity_map, new_loads, new_corrections))
+            self.facts.switch(self.facts.write(rows), quarters, journal, fingerprint)
+        return False
+
+    def updated_quarters(self, observations: DataFrame, keys: DataFrame) -> tuple[DataFrame, list[Quarter]]:
+        """Quarters that hold a key in ``keys``, and all their rows with these keys rebuilt from ``observations``.
 
         The touched keys are checkpointed once. Their quarters, at most four for each four-digit year
         and those that name none, become a static filter, so only the partitions concerned are read.
         """
-        keys = checkpointed(keys)
-        parts = keys.select(period_year(F.col("period")), period_quarter(F.col("period"))).distinct().collect()
-        current = self.fact().filter(partition_filter(map(tuple, parts)))
-        rebuilt = fact_ops.snapshot_fact(observations.join(keys, fact_ops.KEY, "left_semi"))
-        kept = current.join(keys, fact_ops.KEY, "left_anti")
-        return kept.unionByName(rebuilt).select(*fact_ops.FACT_COLUMNS)
-
-    def _upsert(self, observations: DataFrame, mark) -> None:
-        self.upsert_keys(observations, fact_ops.touched_keys(observations, mark))
-
-    def upsert_keys(self, observations: DataFrame, keys: DataFrame) -> None:
-        """Rebuild ``keys`` (non-null parts) and swap their year/quarter partitions into the fact."""
-        self.replace_fact(self.staged_upsert(observations, keys), whole=False)
+        keys = checkpointed(keys).toDF(*fact_ops.KEY)
+        quarters = keys.select(period_year(F.col("period")), period_quarter(F.col("period"))).distinct().collect()
+        quarters = [tuple(q) for q in quarters]
+        current = self.fact().filter(quarter_filter(quarters))
+        rebuilt = fact_ops.snapshot_fact(observations.join(keys, fact_ops.same_key(observations, keys), "left_semi"))
+        kept = current.join(keys, fact_ops.same_key(current, keys), "left_anti")
+        return kept.unionByName(rebuilt).select(*fact_ops.FACT_COLUMNS), quarters
 
     # -- dimensions, pivot and checks ------------------------------------------------------
 

@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kpi_ledger.operators import fact as fact_ops
-from kpi_ledger.operators import normalize
-from kpi_ledger.plans.warehouse import BATCH_COLUMN, Marker, Warehouse, entity_map_fingerprint
+from kpi_ledger.plans.warehouse import BATCH_COLUMN, Warehouse
 from kpi_ledger.schemas import RAW_COLUMNS, RAW_EXTRACTIONS
 from kpi_ledger.sources.tables import stream_path
 
@@ -24,17 +22,7 @@ def apply_raw_batch(wh: Warehouse, batch: DataFrame, epoch_id: int, entity_map:
     """Append one micro-batch of raw rows and upsert the fact keys it touches."""
     rows = batch.select(*RAW_COLUMNS).withColumn(BATCH_COLUMN, F.lit(f"stream-{epoch_id:010d}"))
     wh._write_batches("raw_extractions", rows)
-    wh.finish_swap()
-    observations = normalize.metric_observations(wh.raw(), entity_map)
-    marker = wh.read_marker()
-    fingerprint = entity_map_fingerprint(entity_map)
-    if marker is None or marker.entity_map_fingerprint != fingerprint:
-        wh.replace_fact(fact_ops.snapshot_fact(observations), whole=True)
-    else:
-        batch_obs = normalize.metric_observations(batch, entity_map)
-        keys = batch_obs.filter(fact_ops.key_not_null(batch_obs)).select(*fact_ops.KEY).distinct()
-        wh.upsert_keys(observations, keys)
-    wh.write_marker(Marker(fact_ops.high_water_mark(wh.fact()), fingerprint))
+    wh.build_fact(wh.raw(), entity_map)
 
 
 def start_raw_to_fact(spark: SparkSession, source: str, wh: Warehouse, entity_map: DataFrame, checkpoint: str,

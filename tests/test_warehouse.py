@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kpi_ledger.operators import extract, fact, harvest, normalize, reconcile
 from kpi_ledger.plans import runs
-from kpi_ledger.plans.warehouse import FACT_PARTITIONS, Warehouse
+from kpi_ledger.plans.warehouse import Warehouse
 from kpi_ledger.schemas import (DOCUMENT_NOTES, ENTITY_MAP, EXTRACTION_RESULTS, EXTRACTION_ROW_COLUMNS, RAW_EXTRACTIONS,
                                 REPORT_FILES)
 from kpi_ledger.session import written
@@ -32,12 +32,10 @@ def non_null_keys(df):
     return df.filter(fact.key_not_null(df))
 
 
-@pytest.mark.parametrize("cutoff,single", [(dt.datetime(2025, 1, 1, tzinfo=UTC), False),
-                                           (dt.datetime(2023, 6, 1, tzinfo=UTC), True)])
-def test_incremental_equals_full(spark, sf_small, cutoff, single):
+@pytest.mark.parametrize("cutoff", [dt.datetime(2025, 1, 1, tzinfo=UTC), dt.datetime(2023, 6, 1, tzinfo=UTC)])
+def test_incremental_equals_full(spark, sf_small, cutoff):
     t = Tables(spark, sf_small)
-    result = runs.replay_from_cutoff(fresh(spark), t.raw_extractions, t.entity_map, t.metric_dictionary, cutoff,
-                                     single_batch=single)
+    result = runs.replay_from_cutoff(fresh(spark), t.raw_extractions, t.entity_map, t.metric_dictionary, cutoff)
     full = fact.snapshot_fact(normalize.metric_observations(t.raw_extractions, t.entity_map))
     cols = fact.FACT_COLUMNS
     assert rows_of(non_null_keys(result.fact), cols) == rows_of(non_null_keys(full), cols)
@@ -113,28 +111,46 @@ def test_no_notes_needed_for_seed(spark, sf_small):
     assert wh.raw().count() == 0
 
 
-def test_stop_in_the_middle_of_a_swap_loses_no_key(spark, sf_small):
+def test_readers_see_the_old_fact_or_the_new_one(spark, sf_small):
     t = Tables(spark, sf_small)
     wh = fresh(spark)
     before = F.col("loaded_at") < F.lit(dt.datetime(2025, 1, 1, tzinfo=UTC))
     wh.seed_raw(t.raw_extractions.filter(before))
     wh.build_fact(wh.raw(), t.entity_map)
+    started, old = wh.fact(), rows_of(wh.fact(), fact.FACT_COLUMNS)
     wh.seed_raw(t.raw_extractions.filter(~before))
     observations = normalize.metric_observations(wh.raw(), t.entity_map)
-    keys = fact.touched_keys(observations, wh.read_marker().high_water_mark)
-    wh.stage_fact(wh.staged_upsert(observations, keys), whole=False)
-    # The run stops here, with one touched quarter taken away and its new files not yet in place.
-    left = written(wh.fact().filter("NOT (period_year <=> 2024 AND period_quarter <=> 2)"), "left")
-    left.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*FACT_PARTITIONS).parquet(wh.path("fact"))
+    rows, _ = wh.updated_quarters(observations, fact.touched_keys(observations, wh.facts.state().high_water_mark))
+    wh.facts.write(rows)
+    # A run that stops here, with all its files written, has changed nothing.
+    assert rows_of(wh.fact(), fact.FACT_COLUMNS) == old
     wh.build_fact(wh.raw(), t.entity_map)
     full = fact.snapshot_fact(observations)
     assert rows_of(non_null_keys(wh.fact()), fact.FACT_COLUMNS) == rows_of(non_null_keys(full), fact.FACT_COLUMNS)
+    # A query that was planned before the switch still reads the old fact, whole.
+    assert rows_of(started, fact.FACT_COLUMNS) == old
+
+
+def test_every_load_reaches_the_fact_whatever_its_stamp(spark, sf_small):
+    t = Tables(spark, sf_small)
+    stamp = dt.datetime(2026, 2, 1, tzinfo=UTC)
+    rows = written(t.raw_extractions.withColumn("loaded_at", F.lit(stamp)), "rows")
+    part = F.pmod(F.xxhash64("source_file"), F.lit(3))
+    wh = fresh(spark)
+    for i, moved in enumerate([0, 0, -400]):     # twice the same stamp, then an older one
+        wh.seed_raw(rows.filter(part == i).withColumn("loaded_at", F.lit(stamp + dt.timedelta(days=moved))))
+        assert wh.build_fact(wh.raw(), t.entity_map) == (i == 0)
+        full = fact.snapshot_fact(normalize.metric_observations(wh.raw(), t.entity_map))
+        assert rows_of(non_null_keys(wh.fact()), fact.FACT_COLUMNS) == rows_of(non_null_keys(full), fact.FACT_COLUMNS)
+    state = wh.facts.state()
+    wh.build_fact(wh.raw(), t.entity_map)
+    assert wh.facts.state() == state             # nothing waits
 
 
 def test_incremental_build_from_an_empty_fact(spark, sf_small):
     t = Tables(spark, sf_small)
     result = runs.replay_from_cutoff(fresh(spark), t.raw_extractions, t.entity_map, t.metric_dictionary,
-                                     dt.datetime(1990, 1, 1, tzinfo=UTC), single_batch=True)
+                                     dt.datetime(1990, 1, 1, tzinfo=UTC))
     full = fact.snapshot_fact(normalize.metric_observations(t.raw_extractions, t.entity_map))
     assert non_null_keys(result.fact).count() == non_null_keys(full).count()
 
@@ -184,6 +200,11 @@ def test_corrections_replace_rows_of_changed_files(spark, sf_small):
         assert got == expected
         assert wh.raw().count() == 2
     assert wh.spark.read.parquet(wh.path("stale_files")).count() == 0
+    # A load that shares its stamp with the correction still reaches the fact.
+    wh.seed_raw(spark.createDataFrame([("New_Q1_2025.pdf", "New", "Q1 2025", "USD", "arr", "ARR", "$2M", "pair", None, later)],
+                                      RAW_EXTRACTIONS))
+    wh.build_fact(wh.raw(), entity_map)
+    assert sorted(r.value_raw for r in wh.fact().collect()) == ["$2M", "$6M", "9"]
 
 
 def test_folder_of_reports_to_review(spark, sf_small, tmp_path):
