@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpi_ledger.operators import entities, extract, harvest, history, marts, normalize, quality, reconcile
+from kpi_ledger.operators import aliases, entities, extract, harvest, history, marts, normalize, quality, reconcile, resent
 from kpi_ledger.operators import fact as fact_ops
 from kpi_ledger.plans import runs
 from kpi_ledger.plans.models import Models
@@ -188,6 +188,10 @@ def entity_map_audit(spark: SparkSession, folder: str) -> DataFrame:
     return entities.entity_map_audit(t.raw_extractions, t.document_notes, t.entity_map)
 
 
+def definition_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return history.definition_breaks(_models(spark, folder).snapshot_fact, Tables(spark, folder).document_notes)
+
+
 # -- checks ----------------------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,6 +261,10 @@ def harvest_counts(spark: SparkSession, folder: str) -> DataFrame:
     return harvest.harvest_counts(Tables(spark, folder).report_files)
 
 
+def resent_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return resent.resent_reports(Tables(spark, folder).report_files)
+
+
 # -- extraction ------------------------------------------------------------------------------
 
 def _validated(t: Tables) -> DataFrame:
@@ -326,6 +334,12 @@ def unmapped_labels(spark: SparkSession, folder: str) -> DataFrame:
     return marts.unmapped_labels(harvest.harvest_pairs(t.report_files), t.metric_aliases)
 
 
+def alias_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return aliases.alias_proposals(harvest.harvest_pairs(t.report_files), extract.flatten_metrics(_validated(t)),
+                                   t.metric_aliases)
+
+
 # -- reconciliation --------------------------------------------------------------------------
 
 def _graded(t: Tables) -> DataFrame:
@@ -353,6 +367,13 @@ def review_queue(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.review_queue(_graded(Tables(spark, folder)))
 
 
+def rounded_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    pairs = written(harvest.harvest_pairs(t.report_files), "pairs")     # read for the grades and for what is near
+    graded = reconcile.reconcile_candidates(extract.flatten_metrics(_validated(t)), pairs)
+    return reconcile.rounded_evidence(graded, pairs)
+
+
 def extraction_quality_by_document(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     status = extract.extraction_status(t.extraction_results, seeds.metric_names(t.metric_dictionary))

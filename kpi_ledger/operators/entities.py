@@ -19,7 +19,7 @@ def _pieces(text: Column) -> Column:
 
 
 def mentions(notes: DataFrame, names: DataFrame) -> DataFrame:
-    """The ``names`` (``name``) that stand verbatim in each note (``source_file``, ``note``), next to no
+    """The ``names`` (``name``) that stand verbatim in each note (``source_file``, ``note_id``, ``note``), next to no
     letter or digit and not only inside a longer name.
 
     Every run of pieces as long as some name is looked up by equality, so the work grows with the text
@@ -27,10 +27,10 @@ def mentions(notes: DataFrame, names: DataFrame) -> DataFrame:
     """
     # The distinct lengths of names: a few numbers, however many names there are.
     lengths = names.agg(F.array_sort(F.collect_set(F.size(_pieces(F.col("name")))))).first()[0]
-    cut = notes.select("source_file", _pieces(F.col("note")).alias("pieces"))
-    starts = cut.select("source_file", "pieces", F.posexplode("pieces").alias("first", "piece"))
+    cut = notes.select("source_file", "note_id", _pieces(F.col("note")).alias("pieces"))
+    starts = cut.select("source_file", "note_id", "pieces", F.posexplode("pieces").alias("first", "piece"))
     runs = starts.filter(strip_ws(F.col("piece")) != "").select(
-        "source_file", "pieces", "first", F.explode(F.lit(lengths).cast("array<int>")).alias("n"))
+        "source_file", "note_id", "pieces", "first", F.explode(F.lit(lengths).cast("array<int>")).alias("n"))
     after = F.col("first") + F.col("n")
 
     def is_word(position: Column) -> Column:
@@ -38,14 +38,14 @@ def mentions(notes: DataFrame, names: DataFrame) -> DataFrame:
 
     touches_word = is_word(F.col("first") - 1) | is_word(after)
     runs = runs.filter((after <= F.size("pieces")) & ~touches_word).select(
-        "source_file", "first", after.alias("after"),
+        "source_file", "note_id", "first", after.alias("after"),
         F.array_join(F.slice("pieces", F.col("first") + 1, F.col("n")), "").alias("name"))
     found = runs.join(names, "name", "left_semi")
     # A run lies inside a longer one if a run that begins no later reaches its end.
-    earlier = (Window.partitionBy("source_file").orderBy("first", F.desc("after"))
+    earlier = (Window.partitionBy("source_file", "note_id").orderBy("first", F.desc("after"))
                .rowsBetween(Window.unboundedPreceding, -1))
     outer = found.withColumn("_reach", F.coalesce(F.max("after").over(earlier), F.lit(0)))
-    return outer.filter(F.col("_reach") < F.col("after")).select("source_file", "name").distinct()
+    return outer.filter(F.col("_reach") < F.col("after")).select("source_file", "note_id", "name").distinct()
 
 
 def entity_map_audit(raw: DataFrame, notes: DataFrame, entity_map: DataFrame) -> DataFrame:
@@ -57,7 +57,9 @@ def entity_map_audit(raw: DataFrame, notes: DataFrame, entity_map: DataFrame) ->
     rows = (raw.select("source_file", strip_ws(F.col("company_name")).alias("name")).filter(F.col("name") != "")
             .groupBy("source_file", "name").agg(F.count(F.lit(1)).alias("n")))
     counts = rows.groupBy("name").agg(F.sum("n").alias("n_rows"))
-    entity_notes = notes.filter(F.col("note_type") == "entity_notes").select("source_file", "note")
+    # A file may hold several notes, and each stands for itself; repeated rows are one note.
+    entity_notes = notes.filter(F.col("note_type") == "entity_notes").select(
+        "source_file", "note", F.xxhash64("note").alias("note_id"))
     own = rows.select("source_file", "name")
     # Only notes that name a company of their own file can declare anything.
     telling = entity_notes.join(own, (entity_notes["source_file"] == own["source_file"])
@@ -66,9 +68,9 @@ def entity_map_audit(raw: DataFrame, notes: DataFrame, entity_map: DataFrame) ->
     reported = own.withColumn("_own", F.lit(True))
     named = named.join(reported, ["source_file", "name"], "left")
     successors = with_canonical_company(named.filter("_own"), entity_map, "name").select(
-        "source_file", "canonical_company").distinct()
-    declared = (named.filter(F.col("_own").isNull()).select("source_file", F.col("name").alias("reported_name"))
-                .join(successors, "source_file").filter(F.col("reported_name") != F.col("canonical_company"))
+        "source_file", "note_id", "canonical_company").distinct()
+    declared = (named.filter(F.col("_own").isNull()).select("source_file", "note_id", F.col("name").alias("reported_name"))
+                .join(successors, ["source_file", "note_id"]).filter(F.col("reported_name") != F.col("canonical_company"))
                 .groupBy("reported_name", "canonical_company").agg(F.count(F.lit(1)).alias("n_notes")))
     approved = entity_map.select("reported_name", "canonical_company", F.lit(True).alias("_approved"))
     pairs = declared.join(approved, ["reported_name", "canonical_company"], "full")

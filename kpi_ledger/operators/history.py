@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpi_ledger.functions.text import label_key, label_key_sql
 from kpi_ledger.operators import fact as fact_ops
 from kpi_ledger.operators.fact import KEY
 from kpi_ledger.operators.normalize import METRIC_OBSERVATIONS_SQL
@@ -95,6 +96,27 @@ def reporting_gaps(observations: DataFrame) -> DataFrame:
                            ).withColumn("status", status)
 
 
+def definition_breaks(fact: DataFrame, notes: DataFrame) -> DataFrame:
+    """Quarters in which a company began to report a metric under another label, since figures across such a
+    break may not compare. ``declared`` tells whether the report itself announced a change of definitions.
+
+    Only figures from a company's own reports count, in order of quarters, however many lie between.
+    """
+    own = fact.filter((F.col("provenance") == "own_report") & F.col("canonical_company").isNotNull()
+                      & F.col("period").rlike(QUARTER_FORM))
+    # One row per quarter: a company's metric never fills more than its years.
+    in_order = Window.partitionBy("canonical_company", "canonical_metric").orderBy(quarter_index(F.col("period")))
+    rows = own.select("canonical_company", "canonical_metric", "period", "reported_label", "source_file",
+                      F.lag("period").over(in_order).alias("previous_period"),
+                      F.lag("reported_label").over(in_order).alias("previous_label"))
+    changed = ~label_key(F.col("reported_label")).eqNullSafe(label_key(F.col("previous_label")))
+    declaring = notes.filter(F.col("note_type") == "definition_notes").select(
+        "source_file", F.lit(True).alias("declared")).distinct()
+    return (rows.filter(F.col("previous_period").isNotNull() & changed).join(declaring, "source_file", "left")
+            .select("canonical_company", "canonical_metric", "period", "reported_label", "previous_period",
+                    "previous_label", F.coalesce("declared", F.lit(False)).alias("declared")))
+
+
 # ---------------------------------------------------------------------------------------
 # The same results as DuckDB SQL, used to test the Spark plans.
 # ---------------------------------------------------------------------------------------
@@ -151,3 +173,15 @@ counted AS (
 SELECT canonical_company, printf('Q%d %04d', q % 4 + 1, q // 4) AS period, n_own, n_prior, n_snapshot,
        CASE WHEN n_own > 0 THEN 'reported' WHEN n_prior + n_snapshot > 0 THEN 'recovered' ELSE 'missing' END AS status
 FROM counted"""
+
+
+DEFINITION_BREAKS_SQL = f"""
+WITH own AS (
+  SELECT *, lag(period) OVER w AS previous_period, lag(reported_label) OVER w AS previous_label
+  FROM ({fact_ops.SNAPSHOT_FACT_SQL})
+  WHERE provenance = 'own_report' AND canonical_company IS NOT NULL AND regexp_full_match(period, 'Q[1-4] [0-9]{{4}}')
+  WINDOW w AS (PARTITION BY canonical_company, canonical_metric ORDER BY period[4:], period[2]))
+SELECT canonical_company, canonical_metric, period, reported_label, previous_period, previous_label,
+       source_file IN (SELECT source_file FROM document_notes WHERE note_type = 'definition_notes') AS declared
+FROM own WHERE previous_period IS NOT NULL
+  AND {label_key_sql('reported_label')} IS DISTINCT FROM {label_key_sql('previous_label')}"""

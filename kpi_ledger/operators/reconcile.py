@@ -8,14 +8,16 @@ the grading join is a plain left equi-join that can never fan out or drop a cand
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpi_ledger.functions.text import label_key, label_key_sql, value_key, value_key_sql
+from kpi_ledger.functions.values import is_negative, magnitude_text, money_exponent, value_unit
 from kpi_ledger.schemas import EXTRACTION_ROW_COLUMNS
 
 TIERS = ("pair", "value_only", "none")
 GRADED_COLUMNS = EXTRACTION_ROW_COLUMNS
+EXACT = "decimal(28,12)"    # for money in millions, down to single units and cents
 
 
 def comparison_keys_from(pairs: DataFrame) -> DataFrame:
@@ -53,6 +55,43 @@ def reconcile_candidates(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
         "verification", "notes")
 
 
+def _rounding(v: Column) -> Column:
+    """Unit, exact number and step of a value; the step is one in its last digit as written."""
+    decimals = F.length(F.regexp_extract(magnitude_text(v), r"\.([0-9]+)", 1))
+    exponent = F.when(value_unit(v) == "currency_m", money_exponent(v)).otherwise(F.lit("e0"))
+    power = F.substring(exponent, 2, 3).cast("int") - decimals
+    sign = F.when(is_negative(v), "-").otherwise("")
+    return F.struct(value_unit(v).alias("unit"),
+                    F.concat(sign, magnitude_text(v), exponent).try_cast(EXACT).alias("number"),
+                    F.concat(F.lit("1e"), power.cast("string")).try_cast(EXACT).alias("step"))
+
+
+def rounded_evidence(graded: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows that their document does not bear out, with weaker evidence: the same figure rounded or scaled otherwise.
+
+    Two values agree if their units do and they differ by at most half a step of the coarser one. Each row meets
+    the harvested pairs of its own document and quarter as one array, so repeated rows stay as they are.
+    """
+    pair = F.struct(label_key(F.col("label_raw")).alias("label_key"), _rounding(F.col("value_raw")).alias("value"))
+    found = pairs.groupBy("source_file", "period").agg(F.collect_set(pair).alias("_pairs"))
+    rows = graded.filter(F.col("verification") == "none").withColumn("_value", _rounding(F.col("value_raw")))
+    rows = rows.join(found, ["source_file", "period"], "left")
+    own = F.col("_value")
+
+    def agrees(p: Column) -> Column:
+        value = p["value"]
+        apart = F.abs(value["number"] - own["number"]) * F.lit(2).cast("decimal(1,0)")
+        return F.coalesce((value["unit"] == own["unit"]) & (apart <= F.greatest(value["step"], own["step"])), F.lit(False))
+
+    def any_pair(rule) -> Column:
+        return F.coalesce(F.exists("_pairs", rule), F.lit(False))
+
+    evidence = (F.when(any_pair(lambda p: agrees(p) & (p["label_key"] == label_key(F.col("reported_label")))), "rounded_pair")
+                .when(any_pair(agrees), "rounded_value").otherwise("none"))
+    return rows.select("source_file", "company_name", "period", "canonical_metric", "reported_label", "value_raw",
+                       evidence.alias("evidence"))
+
+
 def verification_summary(files: DataFrame, graded: DataFrame) -> DataFrame:
     """Metric count and tier counts per report file; zero for files without graded rows."""
     counts = graded.groupBy("source_file").agg(
@@ -131,6 +170,32 @@ SELECT c.source_file, c.company_name, c.period, c.currency, c.canonical_metric,
 FROM ({_FLAT}) c LEFT JOIN e ON e.source_file = c.source_file AND e.value_key = {value_key_sql('c.value_raw')}
  AND e.period = c.period"""
 
+def _rounding_sql(v: str) -> tuple[str, str, str]:
+    """Unit, exact number and step of a value in DuckDB SQL."""
+    digits = f"replace(nullif(regexp_extract({v}, '[0-9][0-9,]*(\\.[0-9]+)?', 0), ''), ',', '')"
+    unit = (f"CASE WHEN contains({v}, '%') THEN 'pct' WHEN regexp_matches({v}, 'bps\\)?$') THEN 'bps' "
+            f"WHEN regexp_matches({v}, 'x\\)?$') THEN 'ratio_x' WHEN regexp_matches({v}, '[MBkK]\\)?$') THEN 'currency_m' "
+            "ELSE 'count' END")
+    scale = (f"CASE WHEN regexp_matches({v}, 'B\\)?$') THEN 1000 WHEN regexp_matches({v}, '[kK]\\)?$') THEN 0.001 ELSE 1 END")
+    scale = f"CAST({scale} AS DECIMAL(7,3))"
+    negative = f"CASE WHEN {v}[1] IN ('(', '-') THEN -1 ELSE 1 END"
+    decimals = f"length(regexp_extract({digits}, '\\.([0-9]+)', 1))"
+    return unit, f"{negative} * {scale} * TRY_CAST({digits} AS DECIMAL(20,6))", f"{scale} * CAST(10.0 ** -{decimals} AS DECIMAL(20,6))"
+
+
+def _rounded_sql() -> str:
+    (unit, number, step), (p_unit, p_number, p_step) = _rounding_sql("c.value_raw"), _rounding_sql("p.value_raw")
+    agree = f"{unit} = {p_unit} AND abs({number} - {p_number}) * 2 <= greatest({step}, {p_step})"
+    met = f"SELECT 1 FROM ({_PAIRS}) p WHERE p.source_file = c.source_file AND p.period = c.period AND {agree}"
+    return f"""
+SELECT source_file, company_name, period, canonical_metric, reported_label, value_raw,
+       CASE WHEN EXISTS ({met} AND {label_key_sql('p.label_raw')} = {label_key_sql('c.reported_label')}) THEN 'rounded_pair'
+            WHEN EXISTS ({met}) THEN 'rounded_value' ELSE 'none' END AS evidence
+FROM ({RECONCILE_CANDIDATES_SQL}) c WHERE verification = 'none'"""
+
+
+ROUNDED_EVIDENCE_SQL = _rounded_sql()
+
 VERIFICATION_SUMMARY_SQL = f"""
 SELECT f.source_file, CAST(count(g.source_file) AS BIGINT) AS n_metrics,
        CAST(count(g.source_file) FILTER (WHERE g.verification = 'pair') AS BIGINT) AS n_pair,

@@ -3,7 +3,8 @@
 import pytest
 
 from kpi_ledger import jobs
-from kpi_ledger.operators import entities, extract, fact, harvest, history, marts, normalize, quality, reconcile
+from kpi_ledger.operators import (aliases, entities, extract, fact, harvest, history, marts, normalize, quality,
+                                  reconcile, resent)
 from kpi_ledger.plans import runs
 from kpi_ledger.sources import csv_io, seeds
 from tests.frames import assert_same
@@ -78,6 +79,10 @@ CASES = {
     "fact_versions": history.FACT_VERSIONS_SQL,
     "metric_growth": history.METRIC_GROWTH_SQL,
     "reporting_gaps": history.REPORTING_GAPS_SQL,
+    "definition_breaks": history.DEFINITION_BREAKS_SQL,
+    "resent_reports": resent.RESENT_REPORTS_SQL,
+    "alias_proposals": aliases.ALIAS_PROPOSALS_SQL,
+    "rounded_evidence": reconcile.ROUNDED_EVIDENCE_SQL,
     "entity_map_audit": entities.ENTITY_MAP_AUDIT_SQL,
     "snapshot_extraction_agreement": reconcile.EXTRACTION_AGREEMENT_SQL,
 }
