@@ -256,7 +256,8 @@ class TextTokenizer:
 
     The file's rules (composed characters, lower case, its split pattern) turn a text into words;
     each word is encoded once and remembered. The library itself encodes texts that hold one of the
-    file's special strings.
+    file's special strings, or a character that Python's Unicode tables do not know yet, while the
+    library's may.
     """
 
     def __init__(self, path: str):
@@ -270,6 +271,7 @@ class TextTokenizer:
                                 .replace(r"[\p{N}]", r"\d"))
         self.transducer = WordTransducer(spec["model"])
         self.merger = WordMerger(spec["model"])
+        self.assigned: set[str] = set()
         self.counts: dict[str, int] = {}
         self.ids: dict[str, bytes] = {}
 
@@ -279,12 +281,18 @@ class TextTokenizer:
         # For plain Latin text the standard library's classes mean the same, at half the time.
         return (self.split if UNLIKE_LATIN.search(text) else self.latin).findall(text.lower())
 
-    def _has_special(self, text: str) -> bool:
-        return any(s in text for s in self.special)
+    def _needs_library(self, text: str) -> bool:
+        if any(s in text for s in self.special):
+            return True
+        if text.isascii():
+            return False
+        new = set(text) - self.assigned
+        self.assigned.update(c for c in new if unicodedata.category(c) != "Cn")
+        return not new <= self.assigned
 
     def count(self, text: str) -> int:
         """Number of tokens of ``text``."""
-        if self._has_special(text):
+        if self._needs_library(text):
             return len(self.library.encode(text, add_special_tokens=False).ids)
         known = self.counts
         if len(known) > MAX_KNOWN:
@@ -296,19 +304,20 @@ class TextTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit numbers."""
-        known, split = self.ids, []
+        known: dict[str, bytes] = self.ids
+        split: list[list[str] | None] = []
         if len(known) > MAX_KNOWN:
             known.clear()
         new: set[str] = set()
         for text in texts:
-            split.append([] if self._has_special(text) else self._words(text))
-            new.update(set(split[-1]).difference(known))
+            split.append(None if self._needs_library(text) else self._words(text))
+            new.update(set(split[-1] or ()).difference(known))
         words = [(w, w.encode()) for w in new]
         short = [(w, b) for w, b in words if len(b) <= WordMerger.LONGEST]
         if short:
             known.update(zip((w for w, _ in short), self.merger.encode([b for _, b in short])))
         known.update((w, array("I", self.transducer.encode(b)).tobytes()) for w, b in words if len(b) > WordMerger.LONGEST)
-        return [b"".join(map(known.__getitem__, words)) if words or not self._has_special(text)
+        return [b"".join(map(known.__getitem__, words)) if words is not None
                 else array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
                 for text, words in zip(texts, split)]
 

@@ -9,6 +9,7 @@ within the radius. What is found is ranked by the cosine of the original vectors
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -106,7 +107,8 @@ def neighbours(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_
     """The ``k`` nearest other rows of every row for which ``queries`` holds, by cosine.
 
     Columns: query_id, rank from 1, vec_id, score; ties go to the smaller id. Vectors that are null, all
-    zero, of unusual length, or that hold null or non-finite numbers take no part. Of equal vectors only
+    zero, or that hold null or non-finite numbers take no part. Vectors of different lengths lie in different
+    spaces, so each length is searched by itself, one after another. Of equal vectors only
     the k + 1 smallest ids can be answers, so each vector is searched once, however often it occurs.
     """
     v = F.col("vector")
@@ -114,11 +116,15 @@ def neighbours(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_
     rows = (vectors.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{vector}`").cast("array<double>").alias("vector"),
                            F.coalesce(queries, F.lit(False)).alias("query"))
             .filter(F.col("id").isNotNull() & v.isNotNull()).filter(finite & F.exists(v, lambda x: x != 0)))
-    usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
+    lengths = sorted(r[0] for r in rows.select(F.size("vector")).distinct().collect())
+    if not lengths:
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"),
                            F.lit(0.0).alias("score"))
-    rows = rows.filter(F.size("vector") == usual["n"])
+    return reduce(DataFrame.unionByName, [_nearest(rows.filter(F.size("vector") == n), k) for n in lengths])
+
+
+def _nearest(rows: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest rows of every query among ``rows`` (id, vector, query), whose vectors have one length."""
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"]
     codes = learn(np.stack(sample.to_numpy()), k)
 

@@ -149,6 +149,18 @@ def test_shards_fit_and_split_only_when_too_large(docs, nothing):
     assert sharding.shard(nothing, ["doc_id"], limit).count() == 0
 
 
+def test_tokens_of_every_character():
+    """All code points but the inside of the large uniform blocks and the private and unused planes."""
+    blocks = [range(0x4E10, 0x9FE0), range(0xAC10, 0xD790), range(0xD800, 0xF900), range(0x20010, 0x2A000),
+              range(0x33500, 0x3CFF0), range(0x3FD00, 0xE0000), range(0xE0200, 0x110000)]
+    characters = [chr(c) for c in range(0x110000) if not any(c in block for block in blocks)]
+    tokens = tokenizer.load(FILE)
+    texts = [f"a{c}b 1{c} {c}{c}!{c}" for c in characters]
+    expected = [np.array(e.ids, "<u4").tobytes() for e in tokens.library.encode_batch(texts, add_special_tokens=False)]
+    assert [c for c, own, right in zip(characters, tokens.encode(texts), expected) if own != right] == []
+    assert [c for c, text, right in zip(characters, texts, expected) if 4 * token_counts.count(text, tokens) != len(right)] == []
+
+
 def test_tokens_are_those_of_the_library(docs, nothing):
     library = Tokenizer.from_file(FILE)
     ids = [library.encode(t or "", add_special_tokens=False).ids for t in texts()]
@@ -226,6 +238,10 @@ def test_neighbours(spark):
         assert [r["rank"] for r in own] == [1, 2, 3, 4, 5] and [r.score for r in own] == sorted((r.score for r in own), reverse=True)
         hits += len({r.vec_id for r in own} & set(best))
     assert hits >= 0.9 * 5 * 12
+    # Vectors of another length are searched among themselves.
+    few = table.unionByName(spark.createDataFrame([(950, [1.0, 2.0]), (951, [2.0, 1.0]), (952, [-1.0, 0.5])], table.schema))
+    few = [(r.vec_id, round(r.score, 9)) for r in vector_search.neighbours(few, F.col("vec_id") == 950).collect()]
+    assert few == [(951, 0.8), (952, 0.0)]
     assert vector_search.neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
