@@ -4,8 +4,8 @@ Pages of one host come from the same templates. A wrapper is a regular expressio
 their tags: it starts as one page's token stream, and every further page is aligned with it. Where they
 differ, repeated stretches become iterators and one-sided stretches become optional; text is a slot.
 The wrapper tells where the host keeps its articles and which containers only repeat links. Each page is
-then read with its host's rules. Blocks that stand on nearly all pages of a host belong to the template,
-wherever they are, and only what varies is kept.
+then read with its host's rules. Blocks that stand on nearly all pages of a host belong to the template where they
+come before or after all that varies.
 """
 
 from __future__ import annotations
@@ -265,10 +265,11 @@ def wrappers(pages: DataFrame) -> DataFrame:
 
 
 def without_template(texts: DataFrame) -> DataFrame:
-    """``texts`` without the lines that nine in ten different texts of their ``host`` share.
+    """``texts`` without the template lines around them, which nine in ten different texts of their ``host`` share.
 
-    Where a host has few texts, one that would lose more than half of its lines is taken for a version of
-    another and stays whole.
+    Shared lines between lines of the text's own stay, and so does the one that introduces the first of these: they
+    are headings of the article, like "Ingredients" in recipes. Where a host has few texts, one that shares more
+    than half of its lines is taken for a version of another and stays whole.
     """
     lines = F.split("text", "\n")
     held = texts.filter("text <> ''").select("host", F.xxhash64("text").alias("page"), lines.alias("lines"))
@@ -277,10 +278,14 @@ def without_template(texts: DataFrame) -> DataFrame:
     pages = held.groupBy("host").agg(F.count_distinct("page").alias("n_pages"))
     template = written(shared.join(pages, "host").filter("10 * n >= 9 * n_pages").groupBy("host", "n_pages")
                        .agg(F.collect_set("line").alias("template")), "template")
-    own = F.filter(lines, lambda x: ~F.array_contains("template", F.xxhash64(x)))
-    whole = F.col("template").isNull() | (F.col("n_pages") < FEW) & (2 * F.size(own) < F.size(lines))
-    return texts.join(template, "host", "left").withColumn(
-        "text", F.when(whole, F.col("text")).otherwise(F.array_join(own, "\n"))).select(*texts.columns)
+    own = F.transform(lines, lambda x: ~F.array_contains("template", F.xxhash64(x)))
+    first = F.greatest(F.array_position("own", True) - 1, F.lit(1))
+    last = F.size("own") + 1 - F.array_position(F.reverse("own"), True)
+    kept = F.when(F.array_contains("own", True), F.slice(lines, first.cast("int"), (last - first + 1).cast("int")))
+    n_own = F.size(F.filter("own", lambda x: x))
+    whole = F.col("template").isNull() | (F.col("n_pages") < FEW) & (2 * n_own < F.size(lines))
+    return texts.join(template, "host", "left").withColumn("own", own).withColumn(
+        "text", F.when(whole, F.col("text")).otherwise(F.coalesce(F.array_join(kept, "\n"), F.lit("")))).select(*texts.columns)
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

@@ -292,6 +292,16 @@ def test_template_text_is_left_out_of_articles(spark):
     assert page_texts(spark, *versions) == ["one\ntwo\nthree\nfour", "one\ntwo\nthree\nfive"]
 
 
+def test_headings_that_all_articles_share_stay(spark):
+    # Made-up recipes: all have the same headings and the same last line.
+    page = ("<article>{2}<h2>Ingredients</h2><ul><li>{0} eggs</ul><h2>Method</h2><p>Boil for {1} minutes.</p><p>Serve.</p>"
+            "<p>Season with {0} grains.</p><p>More recipes on Sunday.</p></article>")
+    for top in ("", "<p>Free for all.</p>"):
+        got = page_texts(spark, *[page.format(i, i + 20, top) for i in range(1, 8)])
+        assert got == [f"Ingredients\n{i} eggs\nMethod\nBoil for {i + 20} minutes.\nServe.\nSeason with {i} grains."
+                       for i in range(1, 8)]
+
+
 def test_pipeline_keeps_one_copy_whatever_the_ids(spark):
     one, two, three = texts()[:3]
     rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (7, two), (7, three), (8, three), (9, None)]
