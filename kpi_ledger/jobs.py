@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kpi_ledger.operators import aliases, entities, extract, harvest, history, marts, normalize, quality, reconcile, resent
 from kpi_ledger.operators import fact as fact_ops
 from kpi_ledger.plans import runs
+from kpi_ledger.plans.fact_store import FactStore
 from kpi_ledger.plans.models import Models
 from kpi_ledger.plans.warehouse import Warehouse
 from kpi_ledger.session import run_folder, written
@@ -494,6 +495,17 @@ def streaming_raw_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     return wh.fact().filter(fact_ops.key_not_null(wh.fact())).select(*BUILD_COLUMNS)
 
 
+def streaming_keyed_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact from the raw table read as a file stream, with running aggregates per key as its state."""
+    from kpi_ledger.streaming.keyed_fact import start_keyed_fact
+
+    root = run_folder(spark, "keyed-fact")
+    store = FactStore(spark, root)
+    start_keyed_fact(spark, table_path(folder, "raw_extractions"), store, Tables(spark, folder).entity_map,
+                     f"{root}/_checkpoint").awaitTermination()
+    return store.read().select(*BUILD_COLUMNS)
+
+
 def streaming_document_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the report files as a file stream; returns the rows appended with the batch stamp."""
     from kpi_ledger.streaming.document_ingest import start_document_ingest

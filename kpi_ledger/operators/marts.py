@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpi_ledger.functions.periods import period_quarter, period_sort, period_year
 from kpi_ledger.functions.text import label_key, label_key_sql
 from kpi_ledger.operators.fact import KEY, same_key
+from kpi_ledger.operators.normalize import with_canonical_company
 
 # Pivot column for each canonical metric, in published order.
 PIVOT_COLUMNS = {
@@ -38,6 +40,29 @@ def dim_company(typed: DataFrame) -> DataFrame:
     )
 
 
+COMPANY_REPORTS_SCHEMA = """source_file string, company_name string, reporting_currency string, first_period_sort double,
+    last_period_sort double"""
+
+
+def company_reports(raw: DataFrame, *more: str) -> DataFrame:
+    """What ``dim_company`` needs to know of each file and reported company (and the columns ``more``)."""
+    sort = period_sort(period_year(F.col("period")), period_quarter(F.col("period")))
+    return raw.groupBy("source_file", "company_name", *more).agg(
+        F.max(F.when(F.col("currency") != "unknown", F.col("currency"))).alias("reporting_currency"),
+        F.min(sort).alias("first_period_sort"), F.max(sort).alias("last_period_sort"))
+
+
+def dim_company_from_reports(reports: DataFrame, entity_map: DataFrame) -> DataFrame:
+    """``dim_company`` from ``company_reports``. Names are resolved here, so reports outlive changes of the map."""
+    other = F.when(F.col("company_name") != F.col("canonical_company"), F.col("company_name"))
+    names = F.array_sort(F.collect_set(other))
+    return with_canonical_company(reports, entity_map).groupBy("canonical_company").agg(
+        F.when(F.size(names) > 0, F.array_join(names, "; ")).alias("former_names"),
+        F.max("reporting_currency").alias("reporting_currency"),
+        F.count_distinct("source_file").alias("n_source_documents"),
+        F.min("first_period_sort").alias("first_period_sort"), F.max("last_period_sort").alias("last_period_sort"))
+
+
 def dim_metric(dictionary: DataFrame) -> DataFrame:
     """The metric dictionary as a dimension."""
     return dictionary.select("canonical_metric", "metric_type", "expected_unit")
@@ -53,17 +78,21 @@ def _counters() -> list[Column]:
     ]
 
 
-def _pivot(fact: DataFrame, with_sort: bool = False) -> DataFrame:
+def _pivot(fact: DataFrame, *more: str, with_sort: bool = False) -> DataFrame:
     # Conditional aggregates keep the pivot to one exchange; units are deliberately ignored.
     metric_cols = [F.max(F.when(F.col("canonical_metric") == m, F.col("value_num"))).alias(c)
                    for m, c in PIVOT_COLUMNS.items()]
     extra = [F.max("period_sort").alias("_group_sort")] if with_sort else []
-    return fact.groupBy(*PIVOT_KEY).agg(F.max("currency").alias("currency"), *metric_cols, *_counters(), *extra)
+    return fact.groupBy(*PIVOT_KEY, *more).agg(F.max("currency").alias("currency"), *metric_cols, *_counters(), *extra)
+
+
+PIVOT_SCHEMA = ", ".join(["canonical_company string, period string, currency string",
+                          *[f"{c} double" for c in PIVOT_COLUMNS.values()], *[f"{c} bigint" for c in COUNTERS]])
 
 
-def metric_pivot(fact: DataFrame) -> DataFrame:
-    """One row per company and quarter: currency, nine metric values and five quality counters."""
-    return _pivot(fact)
+def metric_pivot(fact: DataFrame, *more: str) -> DataFrame:
+    """One row per company and quarter (and ``more``): currency, nine metric values and five quality counters."""
+    return _pivot(fact, *more)
 
 
 def quality_counters(fact: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpi_ledger.operators import fact as fact_ops
+from kpi_ledger.session import checkpointed
 
 FACT_PARTITIONS = ["period_year", "period_quarter"]
 VERSION = "version"
@@ -78,6 +79,10 @@ class FactStore:
             cond = cond | ((F.col(VERSION) == version) & quarter_filter(own))
         return self._all_versions().filter(cond).select(*fact_ops.FACT_COLUMNS)
 
+    def version_rows(self, versions: list[str]) -> DataFrame:
+        """All rows of ``versions`` with the column ``version``, whether or not they are in force."""
+        return self._all_versions().filter(F.col(VERSION).isin(versions))
+
     def write(self, rows: DataFrame) -> str:
         """Write ``rows`` as a new version, which nobody reads yet; returns its name."""
         version = uuid.uuid4().hex
@@ -96,3 +101,15 @@ class FactStore:
         mark = fact_ops.high_water_mark(self.read(after))
         row = (after.number, mark, fingerprint, sorted(after.loads), [(*q, v) for q, v in quarters.items()])
         self.spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(self.states)
+
+    def merge(self, rows: DataFrame, load: str, fingerprint: str) -> None:
+        """Put fact ``rows`` in place of those with the same keys; only the quarters concerned are written.
+
+        Merging the same rows again changes nothing, so a load that is repeated after a stop does no harm.
+        """
+        rows = checkpointed(rows)
+        quarters = [tuple(q) for q in rows.select(*FACT_PARTITIONS).distinct().collect()]
+        state = self.state() or FactState()
+        current = self.read(state).filter(quarter_filter(quarters))
+        kept = current.join(rows, fact_ops.same_key(current, rows), "left_anti")
+        self.switch(self.write(kept.unionByName(rows)), quarters, state.loads | {load}, fingerprint)

@@ -32,7 +32,7 @@ def replay_from_cutoff(wh: Warehouse, raw: DataFrame, entity_map: DataFrame, dic
     wh.build_fact(wh.raw(), entity_map, fingerprint=fingerprint)
     wh.seed_raw(raw.filter(~before))
     wh.build_fact(wh.raw(), entity_map, fingerprint=fingerprint)
-    return wh.build_marts(wh.raw(), entity_map, dictionary, full_rebuild=False)
+    return wh.build_marts(wh.raw(), entity_map, dictionary, False, wh.company_dimension(entity_map))
 
 
 def export_extractions(spark: SparkSession, graded: DataFrame, notes: DataFrame, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def correct_loaded_files(wh: Warehouse, report_files: DataFrame, extraction_resu
                 .withColumn("notes", F.nullif(F.col("notes"), F.lit("")))
                 .withColumn("loaded_at", F.lit(batch_at).cast("timestamp")).select(*RAW_COLUMNS))
         wh.replace_files(files, rows, entity_map)
-    return wh.build_marts(wh.raw(), entity_map, dictionary, full_rebuild=False)
+    return wh.build_marts(wh.raw(), entity_map, dictionary, False, wh.company_dimension(entity_map))
 
 
 def report_folder_to_review(wh: Warehouse, folder: str, entity_map: DataFrame, dictionary: DataFrame,

@@ -9,7 +9,9 @@ Layout under ``root``:
 * ``corrected_rows/`` and ``_corrections/``: rows that replace those of a loaded file, and the list of
   files that they stand for. Loads themselves are never rewritten; a file's last correction counts.
 * ``fact/`` and ``fact_states/``: the fact in versions, see :mod:`kpi_ledger.plans.fact_store`.
-* ``dim_company/``, ``dim_metric/``, ``metric_pivot/``, ``quality_report/``: rebuilt in full.
+* ``dim_company/``, ``dim_metric/``, ``metric_pivot/``, ``quality_report/``: plain tables, written anew by each build.
+* ``_summaries/``: what the company dimension and the pivot need from each load, correction and fact version, see
+  :mod:`kpi_ledger.plans.summaries`.
 
 The fact keeps a journal of the loads and corrections it was built from. An incremental build rebuilds the keys of
 those that are not in it yet, whatever their stamps, and replaces only the quarters of these keys.
@@ -31,8 +33,9 @@ from pyspark.sql import types as T
 from kpi_ledger.functions.periods import period_quarter, period_year
 from kpi_ledger.operators import fact as fact_ops
 from kpi_ledger.operators import marts, normalize
-from kpi_ledger.plans.fact_store import FactStore, Quarter, quarter_filter
+from kpi_ledger.plans.fact_store import VERSION, FactStore, Quarter, quarter_filter
 from kpi_ledger.plans.models import Models
+from kpi_ledger.plans.summaries import PIECE, Summaries
 from kpi_ledger.schemas import DOCUMENT_NOTES, NOTE_COLUMNS, RAW_COLUMNS, RAW_EXTRACTIONS
 from kpi_ledger.session import checkpointed
 
@@ -120,13 +123,17 @@ class Warehouse:
 
     def raw(self) -> DataFrame:
         """All raw rows in force: of a corrected file, those of its last correction."""
-        rows, corrections = self.raw_with_batches().select(*RAW_COLUMNS), self._corrections()
+        return self._in_force(self.raw_with_batches(), self._corrected_rows()).select(*RAW_COLUMNS)
+
+    def _in_force(self, rows: DataFrame, corrected: DataFrame) -> DataFrame:
+        """``rows`` of files that were never corrected, and the ``corrected`` ones of each other file's last correction."""
+        corrections = self._corrections()
         if corrections.isEmpty():
             return rows
         last = corrections.groupBy("source_file").agg(F.max(F.struct("number", BATCH_COLUMN)).alias("last")).select(
             "source_file", f"last.{BATCH_COLUMN}")
         return rows.join(last, "source_file", "left_anti").unionByName(
-            self._corrected_rows().join(last, ["source_file", BATCH_COLUMN], "left_semi").select(*RAW_COLUMNS))
+            corrected.join(last, ["source_file", BATCH_COLUMN], "left_semi").select(rows.columns))
 
     def replace_files(self, files: DataFrame, rows: DataFrame, entity_map: DataFrame) -> None:
         """Let ``rows`` stand for all raw rows of ``files``, and revise the fact keys of both.
@@ -268,16 +275,58 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
-    def build_marts(self, raw: DataFrame, entity_map: DataFrame, dictionary: DataFrame,
-                    full_rebuild: bool) -> BuildResult:
-        """Rebuild dimensions in full, run the checks, and publish the pivot only if no error fails."""
+    def company_dimension(self, entity_map: DataFrame) -> DataFrame:
+        """``dim_company`` over the raw table; only loads and corrections that are new since the last call are read."""
+        loads = self.loads()
+
+        def of_loads(entries: list[str]) -> DataFrame:
+            names = self.spark.createDataFrame([(e, loads[e]) for e in entries], f"{PIECE} string, {BATCH_COLUMN} string")
+            rows = self.raw_with_batches().filter(F.col(BATCH_COLUMN).isin([loads[e] for e in entries]))
+            return marts.company_reports(rows, BATCH_COLUMN).join(F.broadcast(names), BATCH_COLUMN).drop(BATCH_COLUMN)
+
+        def of_corrections(batches: list[str]) -> DataFrame:
+            rows = self._corrected_rows().filter(F.col(BATCH_COLUMN).isin(batches))
+            return marts.company_reports(rows, BATCH_COLUMN).withColumnRenamed(BATCH_COLUMN, PIECE)
+
+        corrections = [r[0] for r in self._corrections().select(BATCH_COLUMN).distinct().collect()]
+        loaded, corrected = (
+            Summaries(self.spark, self.path(f"_summaries/{name}"), marts.COMPANY_REPORTS_SCHEMA).of(pieces, summarise)
+            .withColumnRenamed(PIECE, BATCH_COLUMN)
+            for name, pieces, summarise in (("loads", loads, of_loads), ("corrections", corrections, of_corrections)))
+        return marts.dim_company_from_reports(self._in_force(loaded, corrected), entity_map)
+
+    def review_pivot(self) -> DataFrame:
+        """The pivot of the fact in force; only quarters that changed since the last call are aggregated.
+
+        A company's quarter lies in one quarter of the fact, so the pivot rows of a fact version never change.
+        """
+        state = self.facts.state()
+        in_force = state.quarters if state else {}
+
+        def of_versions(versions: list[str]) -> DataFrame:
+            rows = self.facts.version_rows(versions)
+            return marts.metric_pivot(rows, VERSION).withColumnRenamed(VERSION, PIECE)
+
+        rows = Summaries(self.spark, self.path("_summaries/pivot"), marts.PIVOT_SCHEMA).of(set(in_force.values()), of_versions)
+        year, quarter = period_year(F.col("period")), period_quarter(F.col("period"))
+        known = self.spark.createDataFrame([(*q, v) for q, v in in_force.items()], "_year int, _quarter int, _version string")
+        # A few rows for each year of reports.
+        return rows.join(F.broadcast(known), (F.col(PIECE) == known["_version"]) & year.eqNullSafe(known["_year"])
+                         & quarter.eqNullSafe(known["_quarter"]), "left_semi").drop(PIECE)
+
+    def build_marts(self, raw: DataFrame, entity_map: DataFrame, dictionary: DataFrame, full_rebuild: bool,
+                    dim_company: DataFrame | None = None) -> BuildResult:
+        """Write the dimensions, run the checks, and publish the pivot only if no error fails.
+
+        ``dim_company`` is worked out from ``raw`` if it isn't given.
+        """
         models = Models(raw, entity_map, dictionary)
         fact = self.fact()
-        dim_company = self.write_table("dim_company", models.dim_company)
+        dim_company = self.write_table("dim_company", models.dim_company if dim_company is None else dim_company)
         dim_metric = self.write_table("dim_metric", models.dim_metric)
         report = self.write_table("quality_report", models.quality_report(fact, dim_company))
         errors = report.filter((F.col("severity") == "error") & (F.col("status") == "fail")).limit(1).count()
-        pivot = marts.metric_pivot(fact)
+        pivot = self.review_pivot()
         published = errors == 0
         if published:
             pivot = self.write_table("metric_pivot", pivot)
@@ -287,4 +336,4 @@ class Warehouse:
         """Fact (incremental where possible), then dimensions, checks and pivot from the raw table."""
         raw = self.raw()
         full = self.build_fact(raw, entity_map, force_full=force_full)
-        return self.build_marts(raw, entity_map, dictionary, full)
+        return self.build_marts(raw, entity_map, dictionary, full, self.company_dimension(entity_map))

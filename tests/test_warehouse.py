@@ -7,14 +7,16 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from kpi_ledger.operators import extract, fact, harvest, normalize, reconcile
+from kpi_ledger.operators import extract, fact, harvest, marts, normalize, reconcile
 from kpi_ledger.plans import runs
+from kpi_ledger.plans.fact_store import FactStore
 from kpi_ledger.plans.warehouse import Warehouse
 from kpi_ledger.schemas import (DOCUMENT_NOTES, ENTITY_MAP, EXTRACTION_RESULTS, EXTRACTION_ROW_COLUMNS, RAW_EXTRACTIONS,
                                 REPORT_FILES)
 from kpi_ledger.session import written
 from kpi_ledger.sources import csv_io, seeds
 from kpi_ledger.sources.tables import Tables
+from kpi_ledger.streaming.keyed_fact import start_keyed_fact
 from kpi_ledger.streaming.raw_to_fact import start_raw_to_fact
 
 UTC = dt.timezone.utc
@@ -104,6 +106,30 @@ def test_stream_in_several_epochs_builds_the_fact(spark, sf_small):
     assert wh.raw().count() == raw.count()
 
 
+def test_stream_with_running_aggregates_builds_the_fact(spark, sf_small):
+    t = Tables(spark, sf_small)
+    landing, root = (tempfile.mkdtemp(prefix=f"{name}-", dir="/tmp") for name in ("landing", "keyed"))
+    store = FactStore(spark, root)
+    part = F.pmod(F.xxhash64("source_file", "canonical_metric"), F.lit(3))
+
+    def run(entity_map=t.entity_map):
+        start_keyed_fact(spark, landing, store, entity_map, f"{root}/_checkpoint", max_files_per_trigger=1).awaitTermination()
+        return rows_of(store.read(), fact.FACT_COLUMNS)
+
+    # Two files, then a stop, then a third one: keys get rows from all of them.
+    for parts in ([0, 1], [2]):
+        for i in parts:
+            t.raw_extractions.filter(part == i).coalesce(1).write.mode("append").parquet(landing)
+        so_far = normalize.metric_observations(t.raw_extractions.filter(part <= parts[-1]), t.entity_map)
+        assert run() == rows_of(fact.snapshot_fact(non_null_keys(so_far)), fact.FACT_COLUMNS)
+    state, rows = store.state(), rows_of(store.read(), fact.FACT_COLUMNS)
+    assert run() == rows and store.state() == state       # nothing new
+    store.merge(store.read().limit(5), "again", state.entity_map_fingerprint)
+    assert rows_of(store.read(), fact.FACT_COLUMNS) == rows
+    with pytest.raises(ValueError, match="entity map"):
+        run(t.entity_map.limit(1))
+
+
 def test_no_notes_needed_for_seed(spark, sf_small):
     t = Tables(spark, sf_small)
     wh = fresh(spark)
@@ -207,6 +233,37 @@ def test_corrections_replace_rows_of_changed_files(spark, sf_small):
     assert sorted(r.value_raw for r in wh.fact().collect()) == ["$2M", "$6M", "9"]
 
 
+def test_marts_kept_from_summaries_equal_full_ones(spark, sf_small):
+    t = Tables(spark, sf_small)
+    wh = fresh(spark)
+    part = F.pmod(F.xxhash64("source_file"), F.lit(3))
+
+    def check(entity_map=t.entity_map):
+        wh.build_fact(wh.raw(), entity_map)
+        companies = marts.dim_company(normalize.typed_extractions(wh.raw(), entity_map))
+        for kept, full in ((wh.company_dimension(entity_map), companies), (wh.review_pivot(), marts.metric_pivot(wh.fact()))):
+            assert kept.columns == full.columns and rows_of(kept, full.columns) == rows_of(full, full.columns)
+
+    def correct(rows, *files):
+        wh.replace_files(spark.createDataFrame([(f,) for f in files], "source_file string"), rows, t.entity_map)
+
+    wh.seed_raw(t.raw_extractions.filter(part == 0))
+    check()
+    wh.seed_raw(t.raw_extractions.filter(part == 1))
+    check()
+    # Corrections: one file gets rows of another one's company, a second one loses all rows, then the first is restored.
+    first, second = (r[0] for r in wh.raw().select("source_file").distinct().orderBy("source_file").limit(2).collect())
+    own = written(wh.raw().filter(F.col("source_file") == first), "own")
+    correct(own.withColumn("company_name", F.lit("Made-up Ltd")).withColumn("currency", F.lit("GBP")), first, second)
+    assert wh.company_dimension(t.entity_map).filter("canonical_company = 'Made-up Ltd'").count() == 1
+    check()
+    correct(own, first)
+    check()
+    wh.seed_raw(t.raw_extractions.filter(part == 2))
+    check()
+    check(t.entity_map.limit(1))
+
+
 def test_folder_of_reports_to_review(spark, sf_small, tmp_path):
     t = Tables(spark, sf_small)
     # Made-up reports, one of them not readable as text.
