@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpi_ledger.functions import filenames, periods
 from kpi_ledger.functions.text import WS_RE2, strip_ws
 from kpi_ledger.operators.normalize import with_canonical_company
 
@@ -48,6 +49,31 @@ def mentions(notes: DataFrame, names: DataFrame) -> DataFrame:
     return outer.filter(F.col("_reach") < F.col("after")).select("source_file", "note_id", "name").distinct()
 
 
+DATED_MAP_SCHEMA = "reported_name string, canonical_company string, valid_from double"
+
+
+def resolve_as_of(raw: DataFrame, dated_map: DataFrame) -> DataFrame:
+    """Canonical company of each distinct ``source_file`` and ``company_name``, as names stood when the file was written.
+
+    An entry of ``dated_map`` holds from the quarter ``valid_from`` (2025.25 is Q2 2025; null: ever since) until the
+    name's next entry, so a name that another company takes over stands for the old one in old files. Of several
+    entries for one quarter the greatest company counts. Names without an entry stand for themselves, and in
+    files without a quarter only entries without one hold.
+
+    The entries of a name, at most a few per quarter, are one array, so rows are joined once by name and never sorted.
+    """
+    entry = F.struct(F.col("valid_from"), F.col("canonical_company"))
+    entries = dated_map.groupBy(F.col("reported_name").alias("company_name")).agg(
+        F.sort_array(F.collect_set(entry)).alias("entries"))
+    written_in = filenames.doc_period(F.col("source_file"))
+    quarter = periods.period_sort(periods.period_year(written_in), periods.period_quarter(written_in))
+    rows = raw.select("source_file", "company_name").distinct().withColumn("quarter", quarter)
+    in_force = F.filter("entries", lambda e: e["valid_from"].isNull() | (e["valid_from"] <= F.col("quarter")))
+    return rows.join(entries, "company_name", "left").select(
+        "source_file", "company_name",
+        F.coalesce(F.try_element_at(in_force, F.lit(-1))["canonical_company"], "company_name").alias("canonical_company"))
+
+
 def entity_map_audit(raw: DataFrame, notes: DataFrame, entity_map: DataFrame) -> DataFrame:
     """Renames that the map holds or a document declares, and which of the two is missing.
 
