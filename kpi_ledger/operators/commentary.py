@@ -6,6 +6,8 @@ which. Clauses about plans, other companies or a whole sector are passed over, a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,21 +65,32 @@ def _tokens(clause: Column) -> Column:
     return F.regexp_extract_all(clause, F.lit(rf"({marked}|{AMOUNT}|{PEOPLE})"), 1)
 
 
-def _aligned(tokens: Column) -> Column:
-    """(label, value_raw, company) of a clause; none where the reading is in doubt."""
+def _parts(line_no: Column, tokens: Column) -> Column:
+    """Labels, figures and companies of a clause, each in order, and the order of all."""
     def kept(mark: str) -> Column:
         return F.transform(F.filter(tokens, lambda t: t.startswith(mark)), lambda t: F.substring(t, 2, F.length(t) - 2))
 
-    labels, companies = kept(LABEL), kept(COMPANY)
-    figures = F.filter(tokens, lambda t: ~t.startswith(LABEL) & ~t.startswith(COMPANY))
     order = F.array_join(F.transform(tokens, lambda t: F.when(t.startswith(LABEL), "L").when(
         t.startswith(COMPANY), "C").otherwise("N")), "")
-    by_company = order.rlike(PER_COMPANY)
-    clear = (F.size(labels) == F.size(figures)) & F.replace(order, F.lit("C"), F.lit("")).rlike(IN_ORDER) & (
-        F.size(companies).isin(0, 1) | (F.size(companies) == F.size(figures)))
-    return F.when(by_company | clear, F.transform(figures, lambda figure, i: F.struct(
-        F.get(labels, F.when(by_company, 0).otherwise(i)).alias("label"), figure.alias("value_raw"),
-        F.get(companies, F.when(F.size(companies) == 1, 0).otherwise(i)).alias("company"))))
+    return F.struct(
+        line_no.alias("line_no"), kept(LABEL).alias("labels"), kept(COMPANY).alias("companies"),
+        F.filter(tokens, lambda t: ~t.startswith(LABEL) & ~t.startswith(COMPANY)).alias("figures"), order.alias("order"))
+
+
+def _is_clear(x: Column) -> Column:
+    """Whether the parts of a clause leave no doubt which figure belongs to which label."""
+    n_companies = F.size(x["companies"])
+    return x["order"].rlike(PER_COMPANY) | (
+        (F.size(x["labels"]) == F.size(x["figures"])) & F.replace(x["order"], F.lit("C"), F.lit("")).rlike(IN_ORDER)
+        & (n_companies.isin(0, 1) | (n_companies == F.size(x["figures"]))))
+
+
+def _aligned(x: Column) -> Column:
+    """(line_no, label, value_raw, named) for each figure of a clear clause."""
+    return F.transform(x["figures"], lambda figure, i: F.struct(
+        x["line_no"].alias("line_no"),
+        F.get(x["labels"], F.when(x["order"].rlike(PER_COMPANY), 0).otherwise(i)).alias("label"), figure.alias("value_raw"),
+        F.get(x["companies"], F.when(F.size(x["companies"]) == 1, 0).otherwise(i)).alias("named")))
 
 
 def statements(lines: Column, labels: str, period: Column, companies: Column) -> Column:
@@ -99,16 +112,16 @@ def statements(lines: Column, labels: str, period: Column, companies: Column) ->
         return F.transform(F.flatten(F.transform(F.split(text, SENTENCE_END), lambda s: F.split(s, r";\s"))),
                            lambda clause: F.struct(x["line_no"].alias("line_no"), clause.alias("text")))
 
-    def read(x: Column) -> Column:
-        text = F.regexp_replace(x["text"], EARLIER, "")
-        # Employees are a label of their own where the clause has no other.
-        text = F.when(F.contains(text, F.lit(LABEL)), text).otherwise(
-            F.regexp_replace(text, EMPLOYEES, f"$1 {LABEL}{EMPLOYEES_LABEL}{LABEL_END}"))
-        # A quarter that is still there is another one than the document's.
-        said = F.when(~text.rlike(QUARTER), _aligned(_tokens(text)))
-        return F.transform(F.coalesce(said, F.array()), lambda s: F.struct(
-            x["line_no"].alias("line_no"), s["label"].alias("label"), s["value_raw"].alias("value_raw"),
-            s["company"].alias("named")))
+    def edited(clauses: Column, edit: Callable[[Column], Column]) -> Column:
+        return F.transform(clauses, lambda x: F.struct(x["line_no"].alias("line_no"), edit(x["text"]).alias("text")))
 
+    # Each step is an array of its own: an expression that several others use would be worked out for each of them.
     current = F.filter(F.flatten(F.transform(relevant, clauses)), lambda x: ~x["text"].rlike(NOT_CURRENT))
-    return F.flatten(F.transform(current, read))
+    current = edited(current, lambda text: F.regexp_replace(text, EARLIER, ""))
+    # Employees are a label of their own where the clause has no other.
+    current = edited(current, lambda text: F.when(F.contains(text, F.lit(LABEL)), text).otherwise(
+        F.regexp_replace(text, EMPLOYEES, f"$1 {LABEL}{EMPLOYEES_LABEL}{LABEL_END}")))
+    # A quarter that is still there is another one than the document's.
+    current = edited(F.filter(current, lambda x: ~x["text"].rlike(QUARTER)), _tokens)
+    parts = F.transform(current, lambda x: _parts(x["line_no"], x["text"]))
+    return F.flatten(F.transform(F.filter(parts, _is_clear), _aligned))

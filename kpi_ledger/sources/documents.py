@@ -18,6 +18,7 @@ from kpi_ledger.session import checkpointed
 from kpi_ledger.schemas import REPORT_FILES
 
 Decoder = Callable[[bytes], list[str]]
+PARTS_PER_CORE = 4
 
 
 def text_pages(content: bytes) -> list[str]:
@@ -34,7 +35,11 @@ def list_report_files(spark: SparkSession, folder: str, pattern: str = "*.pdf")
 
 
 def decode_report_files(files: DataFrame, decoder: Decoder = text_pages) -> DataFrame:
-    """Decode each file's bytes to page texts; a file the decoder rejects gets null pages."""
+    """Decode each file's bytes to page texts; a file the decoder rejects gets null pages.
+
+    Spark puts only a few dozen files in a partition, however small they are. They are merged to a few
+    partitions per core, since each costs the start of a decoder.
+    """
     def run(batches: Iterator) -> Iterable:
         import pandas as pd
         for pdf in batches:
@@ -47,7 +52,9 @@ def decode_report_files(files: DataFrame, decoder: Decoder = text_pages) -> Data
             yield pd.DataFrame({"source_file": pdf["source_file"], "received_at": pdf["received_at"],
                                 "pages": pages})
 
-    return files.select("source_file", "received_at", "content").mapInPandas(run, REPORT_FILES)
+    parts = PARTS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    merged = files.select("source_file", "received_at", "content").coalesce(parts)
+    return merged.mapInPandas(run, REPORT_FILES)
 
 
 def scan_documents(report_files: DataFrame) -> DataFrame:

@@ -33,6 +33,17 @@ def test_list_and_decode_report_files(spark):
     assert numbered == [(1, "Acme_Q2_2025.pdf"), (2, "Broken_Q2_2025.pdf")]
 
 
+def test_small_files_share_a_decoder(spark):
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.range(0, 40 * cores, 1, 20 * cores).select(
+        F.concat("id", F.lit(".pdf")).alias("source_file"), F.current_timestamp().alias("received_at"),
+        F.encode(F.lit("ARR"), "utf-8").alias("content"))
+    decoded = documents.decode_report_files(files)
+    parts = decoded.select(F.spark_partition_id().alias("part"), "pages").collect()
+    assert [r.pages for r in parts] == [["ARR"]] * (40 * cores)
+    assert len({r.part for r in parts}) <= 4 * cores
+
+
 def test_model_extraction_keeps_failures_per_document(spark):
     docs = spark.createDataFrame([("a.pdf", "ARR $5M"), ("b.pdf", "boom"), ("c.pdf", None)],
                                  "source_file string, text string")
