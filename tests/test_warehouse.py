@@ -194,6 +194,20 @@ def test_loads_with_one_stamp_keep_each_other(spark):
     assert wh.load_audit(stamp).first()["inserted"] == 2
 
 
+def test_rows_of_many_stamps_are_one_load(spark):
+    # Made-up rows of one file, each with a stamp of its own.
+    rows = spark.createDataFrame([("a.pdf", "Acme", "Q2 2025", "USD", "arr", "ARR", f"${i}M", "pair", None,
+                                   dt.datetime(2025, 5, 1 + i, tzinfo=UTC)) for i in range(9)], RAW_EXTRACTIONS)
+    wh = fresh(spark)
+    for _ in range(2):      # the same rows replace themselves
+        wh.seed_raw(rows)
+        assert len(wh.loads()) == 1
+        assert wh.raw().count() == 9
+    wh.seed_raw(rows.withColumn("loaded_at", F.lit(dt.datetime(2026, 2, 1, tzinfo=UTC))))
+    assert len(wh.loads()) == 2
+    assert wh.raw().count() == 18
+
+
 def acme_response(**values):
     """A response for Acme, Q1 2025, made up for the test: metric name to value."""
     metrics = [{"canonical_metric": m, "period": "Q1 2025", "reported_label": m.upper(), "value_raw": v, "notes": ""}
