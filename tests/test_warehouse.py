@@ -208,6 +208,21 @@ def test_rows_of_many_stamps_are_one_load(spark):
     assert wh.raw().count() == 18
 
 
+def test_rows_to_append_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def name(i):
+        seen.add(1)
+        return f"{i}.pdf"
+
+    columns = [F.lit("x").alias(c) for c in EXTRACTION_ROW_COLUMNS if c != "source_file"]
+    graded = spark.range(20).select(name("id").alias("source_file"), *columns)
+    notes = spark.createDataFrame([], DOCUMENT_NOTES)
+    assert fresh(spark).append_new_files(graded, notes, dt.datetime(2026, 2, 1, tzinfo=UTC)).count() == 20
+    assert seen.value == 20
+
+
 def acme_response(**values):
     """A response for Acme, Q1 2025, made up for the test: metric name to value."""
     metrics = [{"canonical_metric": m, "period": "Q1 2025", "reported_label": m.upper(), "value_raw": v, "notes": ""}
