@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -316,3 +317,10 @@ def test_pipeline_keeps_columns_and_works_stage_by_stage(spark, docs):
         rows = spark.createDataFrame(stage(spark, rows, "").collect(), rows.schema)
         assert rows.columns == ["doc_id", "text", "lang", "source", "n_chars"] and rows.count() > 0, name
     assert corpus_pipeline.STAGES[-1][1](spark, rows, "").count() > 0
+
+
+def test_near_duplicates_hold_few_texts_at_once():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": ["one two three four five six"] * 999 + [None]})
+    parts = list(near_duplicates._signatures(iter([batch])))
+    assert sum(p.num_rows for p in parts) == 1000
+    assert max(p.num_rows for p in parts) <= near_duplicates.SLICE
