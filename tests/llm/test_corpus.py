@@ -223,6 +223,21 @@ def test_repeated_text(docs, nothing):
     assert repeated_text.cut(nothing).count() == 0
 
 
+def test_common_text_does_not_fill_one_group(spark):
+    line = b"the same made-up line\n" * 200
+    rank, whole, _, _ = (np.tile(x, 50) for x in repeated_text.anchors(line))
+    ranks, copies = repeated_text.gathered(rank, whole, np.arange(len(rank)))
+    assert copies.sum() == len(rank) and np.count_nonzero(copies) == len(set(zip(rank, whole)))
+    assert np.unique(ranks, return_counts=True)[1].max() <= len(set(whole))
+    assert set(ranks[copies > 0]) == set(rank)
+
+    # Copies in every partition and one text that occurs once; all made up.
+    text, alone = line.decode(), " ".join(map(str, range(1000)))
+    rows = [(i, alone if i == 30 else text) for i in range(60)]
+    found = repeated_text.cut(spark.createDataFrame(rows, "doc_id long, text string").repartition(6))
+    assert by_id(found, "doc_id", "n_removed", "n_spans") == {i: (0, 0) if t == alone else (len(t), 1) for i, t in rows}
+
+
 def test_neighbours(spark):
     random_numbers = np.random.default_rng(1)
     points = random_numbers.standard_normal((600, 16))
